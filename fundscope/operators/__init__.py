@@ -1 +1,19 @@
 """DataFrame-in, DataFrame-out operators of the funding analyses."""
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str):
+    """Plain SQL stating what query `name` returns over the stored tables, or None.
+
+    The files sit beside the operators; tests run them on DuckDB over the same
+    Parquet tables and compare the rows with the Spark result.
+    """
+    path = _HERE / f"{name}.sql"
+    return path.read_text() if path.exists() else None
+
+
+def reference_sql_names():
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
