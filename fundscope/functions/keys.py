@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from fundscope.functions.portable import ship_by_value
 
@@ -25,7 +26,7 @@ def _nfc_value(value):
     return unicodedata.normalize("NFC", value)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each string; NULL stays NULL."""
     return values.map(_nfc_value, na_action="ignore")
