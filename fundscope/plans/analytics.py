@@ -4,7 +4,7 @@ territories and dashboard tables.  Each takes (spark, folder) and returns a Data
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope import AS_OF
-from fundscope.operators import covid, current, dashboard, finance, phases, territory
+from fundscope.operators import covid, current, dashboard, finance, phases, quality, territory
 from fundscope.sources.tables import Tables
 
 
@@ -146,3 +146,12 @@ def classifier_breakdown(spark, folder):
 
 def subject_profile(spark, folder):
     return dashboard.subject_profile(_current(spark, folder))
+
+
+def project_quality_report(spark, folder):
+    t = Tables(spark, folder)
+    return quality.project_quality_report(t.projects, t.areas, t.population)
+
+
+def snapshot_changes(spark, folder):
+    return quality.snapshot_changes(Tables(spark, folder).projects)
