@@ -3,6 +3,7 @@
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
 def reference_sql(name: str):
@@ -11,9 +12,12 @@ def reference_sql(name: str):
     The files sit beside the operators; tests run them on DuckDB over the same
     Parquet tables and compare the rows with the Spark result.
     """
-    path = _HERE / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    return None
 
 
 def reference_sql_names():
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

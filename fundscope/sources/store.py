@@ -102,3 +102,41 @@ def store_partitioned(df: DataFrame, table_dir: str, by: str, replace=None) -> s
     write_snapshot(out, version, [by])
     mark_committed(spark, version)
     return version
+
+
+def _list_dirs(spark: SparkSession, path: str):
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def batch_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    prefix = f"batch_{batch_id:012d}_"
+    return any(is_committed(spark, f"{table_dir}/{n}")
+               for n in _list_dirs(spark, table_dir) if n.startswith(prefix))
+
+
+def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Append `df` as micro-batch `batch_id` of `table_dir`, exactly once.
+
+    A batch already committed is skipped (a replay after restart); an attempt
+    that stopped before its marker is ignored by readers and written afresh.
+    """
+    spark = df.sparkSession
+    if batch_committed(spark, table_dir, batch_id):
+        return
+    path = f"{table_dir}/batch_{batch_id:012d}_{uuid.uuid4().hex[:8]}"
+    write_snapshot(df, path)
+    mark_committed(spark, path)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """All committed batches of `table_dir` (one attempt per batch id)."""
+    chosen = {}
+    for n in _list_dirs(spark, table_dir):
+        if n.startswith("batch_") and is_committed(spark, f"{table_dir}/{n}"):
+            chosen.setdefault(n[:18], f"{table_dir}/{n}")
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(chosen.values()))
