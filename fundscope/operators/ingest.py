@@ -1,73 +1,115 @@
 """Typed project rows from the CSV files inside accepted archives.
 
-Records are split in Python (quotes may hold ';' and line breaks); every
-field rule runs as a Spark expression: trimming, '' as NULL, amounts with
-'.' thousands groups and ',' decimals, yyyyMMdd calendar dates, and the first
-reason a record fails.
+Records are split where the archive is read (quotes may hold ';' and line
+breaks), and each field is typed in the same pass: trimmed, '' as NULL,
+amounts with optional '-', '.' thousands groups and ',' decimals, yyyyMMdd
+calendar dates.  The first rule a record fails becomes its `reason`.
+Typing beside the split keeps one pass over the bytes and hands Spark plain
+typed columns.
 """
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundscope import schema
+from fundscope.functions.portable import ship_by_value
 from fundscope.sources import archives as arc
 
-CSV_COLUMNS = ["project_id"] + [n for n, _ in schema.PROJECT_BODY]
-AMOUNTS = schema.AMOUNT_COLUMNS
-DATES = ["start_date"] + schema.PHASE_DATE_COLUMNS
-AMOUNT_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$"
-
+ship_by_value(__name__)
 
-def csv_records(archives: DataFrame) -> DataFrame:
-    """Raw records of the '.csv' entries of accepted archives: one row per record."""
-    return (arc.accepted_archives(archives).select("path", "content")
-            .mapInPandas(arc.records_reader(CSV_COLUMNS), arc.RECORD_SCHEMA))
+CSV_COLUMNS = ["project_id"] + [n for n, _ in schema.PROJECT_BODY]
+AMOUNTS = frozenset(schema.AMOUNT_COLUMNS)
+DATES = frozenset(["start_date"] + schema.PHASE_DATE_COLUMNS)
+AMOUNT_PATTERN = re.compile(r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$")
+DATE_PATTERN = re.compile(r"^[0-9]{8}$")
+CENT = Decimal("0.01")
+AMOUNT_LIMIT = Decimal(10) ** 16  # decimal(18,2) holds 16 integer digits
 
 
 def parse_amount(text):
-    return F.when(text.rlike(AMOUNT_PATTERN),
-                  F.regexp_replace(F.regexp_replace(text, r"\.", ""), ",", ".")
-                  .try_cast("decimal(18,2)"))
+    """'1.234,56' -> Decimal('1234.56'); None when the text is not an amount."""
+    if not AMOUNT_PATTERN.match(text):
+        return None
+    value = Decimal(text.replace(".", "").replace(",", ".")).quantize(CENT, ROUND_HALF_UP)
+    return value if abs(value) < AMOUNT_LIMIT else None
 
 
 def parse_date(text):
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
-
-
-def typed_records(records: DataFrame, keep=()) -> DataFrame:
-    """Typed columns plus `reason` (NULL for a valid record); `keep` columns pass through."""
-    raw = {c: F.nullif(F.trim(F.col("fields")[i]), F.lit("")) for i, c in enumerate(CSV_COLUMNS)}
-    typed = {}
-    for name, dtype in [("project_id", schema.S)] + schema.PROJECT_BODY:
-        if name in AMOUNTS:
-            typed[name] = parse_amount(raw[name])
+    """'20210228' -> date; None for other shapes or days not in the calendar."""
+    if not DATE_PATTERN.match(text):
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
+    except ValueError:
+        return None
+
+
+def type_record(values, n_fields, n_header):
+    """Typed values in CSV_COLUMNS order, then the first failing reason (None when valid)."""
+    out = []
+    bad_amount = bad_date = False
+    for name, raw in zip(CSV_COLUMNS, values):
+        text = raw.strip() if raw is not None else None
+        if not text:
+            out.append(None)
+        elif name in AMOUNTS:
+            v = parse_amount(text)
+            bad_amount |= v is None
+            out.append(v)
         elif name in DATES:
-            typed[name] = parse_date(raw[name])
+            v = parse_date(text)
+            bad_date |= v is None
+            out.append(v)
         else:
-            typed[name] = raw[name]
-    bad_amount = F.lit(False)
-    for c in AMOUNTS:
-        bad_amount = bad_amount | (raw[c].isNotNull() & typed[c].isNull())
-    bad_date = F.lit(False)
-    for c in DATES:
-        bad_date = bad_date | (raw[c].isNotNull() & typed[c].isNull())
-    reason = (F.when(F.col("n_fields") != F.col("n_header"), "field_count")
-              .when(raw["project_id"].isNull(), "missing_id")
-              .when(bad_amount, "bad_amount")
-              .when(bad_date, "bad_date"))
-    return records.select(*keep, "path", "entry", "record_no", "n_fields",
-                          *[typed[c].alias(c) for c in CSV_COLUMNS], reason.alias("reason"))
+            out.append(text)
+    if n_fields != n_header:
+        reason = "field_count"
+    elif out[0] is None:
+        reason = "missing_id"
+    elif bad_amount:
+        reason = "bad_amount"
+    elif bad_date:
+        reason = "bad_date"
+    else:
+        reason = None
+    return (*out, reason)
+
+
+def typed_schema(passthrough=()):
+    fields = dict(schema.PROJECT_BODY)
+    return T.StructType(arc.RECORD_HEAD
+                        + [T.StructField("project_id", T.StringType())]
+                        + [T.StructField(n, fields[n]) for n in CSV_COLUMNS[1:]]
+                        + [T.StructField("reason", T.StringType())]
+                        + [T.StructField(c, T.StringType()) for c in passthrough])
+
+
+def typed_records(accepted: DataFrame, passthrough=()) -> DataFrame:
+    """Every non-empty, non-header record of the accepted archives' '.csv' entries, typed."""
+    cols = ["path", "content", *passthrough]
+    return accepted.select(*cols).mapInPandas(
+        arc.records_reader(CSV_COLUMNS, type_record, typed_schema(passthrough), passthrough),
+        typed_schema(passthrough))
+
+
+def csv_records(archives: DataFrame) -> DataFrame:
+    return typed_records(arc.accepted_archives(archives))
 
 
 LOADED_COLUMNS = ["path", "entry", "record_no"] + CSV_COLUMNS
 
 
 def project_load(archives: DataFrame) -> DataFrame:
-    return typed_records(csv_records(archives)).filter(F.col("reason").isNull()).select(*LOADED_COLUMNS)
+    return csv_records(archives).filter(F.col("reason").isNull()).select(*LOADED_COLUMNS)
 
 
 def project_rejects(archives: DataFrame) -> DataFrame:
-    return (typed_records(csv_records(archives)).filter(F.col("reason").isNotNull())
+    return (csv_records(archives).filter(F.col("reason").isNotNull())
             .select("path", "entry", "record_no", "n_fields", "reason"))
 
 

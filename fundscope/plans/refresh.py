@@ -108,9 +108,7 @@ def load_archives(spark: SparkSession, chosen: DataFrame, out_dir: str) -> DataF
     """
     audited = arc.with_audit(chosen)
     accepted = audited.filter("accepted").select("source_url", "path", "content")
-    records = accepted.mapInPandas(arc.records_reader(ingest.CSV_COLUMNS, ["source_url"]),
-                                   arc.record_schema(["source_url"]))
-    typed = ingest.typed_records(records, keep=["source_url"])
+    typed = ingest.typed_records(accepted, ["source_url"])
     staged = f"{out_dir}/records"
     store.write_snapshot(typed.withColumn("source_key", store.source_key()), staged)
     all_records = spark.read.parquet(staged)

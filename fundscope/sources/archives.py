@@ -118,11 +118,10 @@ def archive_explode(archives: DataFrame) -> DataFrame:
 
 # ---- CSV records -------------------------------------------------------------------------
 
-RECORD_SCHEMA = T.StructType([
+RECORD_HEAD = [
     T.StructField("path", T.StringType()), T.StructField("entry", T.StringType()),
-    T.StructField("record_no", T.IntegerType()), T.StructField("n_fields", T.IntegerType()),
-    T.StructField("n_header", T.IntegerType()),
-    T.StructField("fields", T.ArrayType(T.StringType()))])
+    T.StructField("record_no", T.IntegerType()), T.StructField("n_fields", T.IntegerType())]
+
 
 # Header names that do not map to a column by lower-casing.
 HEADER_RENAMES = {
@@ -137,19 +136,15 @@ def column_for_header(name: str) -> str:
     return HEADER_RENAMES.get(name, name.lower())
 
 
-def record_schema(passthrough=()):
-    return T.StructType(list(RECORD_SCHEMA.fields)
-                        + [T.StructField(c, T.StringType()) for c in passthrough])
-
-
-def records_reader(columns, passthrough=()):
+def records_reader(columns, convert, out_schema, passthrough=()):
     """mapInPandas body: split the '.csv' entries of archives into records.
 
-    `fields` holds the raw values in the order of `columns` (NULL where the
-    header lacks a column), so typing happens in Spark.  String columns named
-    in `passthrough` are copied from the archive row to each of its records.
+    For each record, `convert(values, n_fields, n_header)` receives the raw
+    strings in the order of `columns` (None where the header lacks a column)
+    and returns the record's output values after path, entry, record_no and
+    n_fields.  Columns named in `passthrough` are copied from the archive row.
     """
-    names = RECORD_SCHEMA.fieldNames() + list(passthrough)
+    names = out_schema.fieldNames()
 
     def read(batches):
         out = []
@@ -176,8 +171,8 @@ def records_reader(columns, passthrough=()):
                                 no += 1
                                 vals = [rec[pos[c]] if c in pos and pos[c] < len(rec) else None
                                         for c in columns]
-                                out.append((path, info.filename, no, len(rec), len(header), vals,
-                                            *extra))
+                                out.append((path, info.filename, no, len(rec),
+                                            *convert(vals, len(rec), len(header)), *extra))
                                 if len(out) >= CHUNK_ROWS:
                                     yield pd.DataFrame(out, columns=names)
                                     out = []

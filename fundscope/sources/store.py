@@ -31,6 +31,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/fundscope/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version(table_dir: str) -> str:
+    """Path of a new, time-ordered version folder under `table_dir`."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_dir.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,7 +93,7 @@ def store_partitioned(df: DataFrame, table_dir: str, by: str, replace=None) -> s
     version are carried over unchanged.  Returns the committed version path.
     """
     spark = df.sparkSession
-    version = f"{table_dir}/{new_run_dir(spark, 'v').rsplit('/', 1)[-1]}"
+    version = new_version(table_dir)
     out = df
     if replace is not None:
         prev = latest_committed(spark, table_dir)

@@ -16,6 +16,7 @@ def folder(name: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("fundscope-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
