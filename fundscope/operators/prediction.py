@@ -8,6 +8,7 @@ outcome.  Every preparation step (category indexes, imputed medians, scaling)
 is fitted on the training rows of the model's own period only.
 """
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -93,7 +94,12 @@ def fit_period(features: DataFrame, train_period: str):
 
 
 def delay_predict(features: DataFrame) -> DataFrame:
-    """Test rows of each period scored by that period's own model."""
+    """Test rows of each period scored by that period's own model.
+
+    The examples are persisted (memory and disk) for the fits, each of
+    which scans them several times.
+    """
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     scored = None
     for p in [p for p in PERIODS if p in _trainable_periods(features)]:
         model = fit_period(features, p)
@@ -160,6 +166,7 @@ def delay_cross_period_eval(features: DataFrame, train_period: str = "PRE") -> D
                                         F.lit(0).cast("bigint").alias("n_test"),
                                         F.lit(0).cast("bigint").alias("n_late"),
                                         F.lit(None).cast("double").alias("auc"))
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_period(features, train_period)
     test = _prepared(features).filter(F.col("split") == "test")
     scored = _score(model, test).select(F.col("period").alias("test_period"), "label", "probability")
