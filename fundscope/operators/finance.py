@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.delays import completed
 from fundscope.functions.money import decimal_lit, ratio, sum_or_zero
+from fundscope.functions.quantiles import exact_quantiles
 
 
 def financial_variance(current: DataFrame) -> DataFrame:
@@ -86,14 +87,14 @@ def _funding_values(current: DataFrame) -> DataFrame:
 def peer_anomalies(current: DataFrame) -> DataFrame:
     """Projects outside Q1 - 1.5 IQR .. Q3 + 1.5 IQR of their sector, exact quartiles.
 
-    `percentile` interpolates linearly at position p x (n - 1); its partial
-    state is a value -> count map, merged across partitions.
+    Quartiles come from `exact_quantiles`, which ranks values across balanced
+    range partitions, so a sector holding most projects never lands in one task.
     """
     values = _funding_values(current)
-    q = (values.groupBy(F.col("sector").alias("_sector"))
-         .agg(F.percentile(F.col("value").cast("double"), [0.25, 0.75]).alias("_q")))
-    low, high = _iqr_band(F.col("_q")[0], F.col("_q")[1])
-    return _outliers(values, q.select("_sector", low.alias("low"), high.alias("high")))
+    q = exact_quantiles(values, "sector", "value", [0.25, 0.75])
+    low, high = _iqr_band(F.col("q0"), F.col("q1"))
+    return _outliers(values, q.select(F.col("sector").alias("_sector"), low.alias("low"),
+                                      high.alias("high")))
 
 
 def peer_anomalies_approx(current: DataFrame, accuracy: int = 10000) -> DataFrame:
