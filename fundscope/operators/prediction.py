@@ -11,7 +11,7 @@ is fitted on the training rows of the model's own period only.
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,10 +67,10 @@ def delay_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
         Imputer(inputCols=[f"_{c}" for c in NUMERIC], outputCols=imp, strategy="median"),
-        VectorAssembler(inputCols=vec + imp + [f"_{c}_missing" for c in NUMERIC], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=0.01,
-                           elasticNetParam=0.0, probabilityCol="_probability"),
+        VectorAssembler(inputCols=vec + imp + [f"_{c}_missing" for c in NUMERIC], outputCol="_features"),
+        # Features are standardised inside the solver (standardization=True).
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01,
+                           elasticNetParam=0.0, standardization=True, probabilityCol="_probability"),
     ])
 
 
