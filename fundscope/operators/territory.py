@@ -57,29 +57,47 @@ def territory_comparison(current: DataFrame, areas: DataFrame, as_of) -> DataFra
                                       "n_assessed", "n_late", "late_rate", "intensity")
 
 
-def regional_delays(current: DataFrame, as_of) -> DataFrame:
-    rows = dl.with_project_delay(current.select("region", *PHASE_DATES), as_of)
-    out = rows.groupBy("region").agg(F.count("*").alias("n_projects"), *delay_aggs())
-    return with_late_rate(out).select("region", "n_projects", "n_assessed", "n_late",
+def delays_by(current: DataFrame, as_of, *keys: str) -> DataFrame:
+    """Delay frequency and intensity per group of `keys` (values as written, NULL a group)."""
+    rows = dl.with_project_delay(current.select(*keys, *PHASE_DATES), as_of)
+    out = rows.groupBy(*keys).agg(F.count("*").alias("n_projects"), *delay_aggs())
+    return with_late_rate(out).select(*keys, "n_projects", "n_assessed", "n_late",
                                       "late_rate", "intensity")
 
 
-def implementer_delay_ranking(current: DataFrame, as_of, k: int = 20) -> DataFrame:
-    """Top-k implementers by late projects (then late rate, then key).
+def regional_delays(current: DataFrame, as_of) -> DataFrame:
+    return delays_by(current, as_of, "region")
+
+
+def province_delays(current: DataFrame, as_of) -> DataFrame:
+    """Delays per region and province, the map's drill-down below regions."""
+    return delays_by(current, as_of, "region", "province")
+
+
+def subject_delay_ranking(current: DataFrame, as_of, subject: str, key_name: str,
+                          k: int = 20) -> DataFrame:
+    """Top-k subjects (by normalised name) by late projects, then late rate, then key.
 
     The global top-k runs as a per-partition top-k and a merge of k rows per
     partition, never a sort of all groups in one task.
     """
-    rows = (dl.with_project_delay(current.select("implementer", *PHASE_DATES), as_of)
-            .withColumn("implementer_key", name_key("implementer"))
-            .filter(F.col("implementer_key").isNotNull() & (F.col("implementer_key") != "")))
-    agg = with_late_rate(rows.groupBy("implementer_key").agg(
+    rows = (dl.with_project_delay(current.select(subject, *PHASE_DATES), as_of)
+            .withColumn(key_name, name_key(subject))
+            .filter(F.col(key_name).isNotNull() & (F.col(key_name) != "")))
+    agg = with_late_rate(rows.groupBy(key_name).agg(
         F.count("*").alias("n_projects"), *delay_aggs()[:2]))
-    order = [F.col("n_late").desc(), F.col("late_rate").desc_nulls_last(),
-             F.col("implementer_key").asc()]
+    order = [F.col("n_late").desc(), F.col("late_rate").desc_nulls_last(), F.col(key_name).asc()]
     top = agg.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "implementer_key", "n_projects", "n_assessed", "n_late", "late_rate")
+                      key_name, "n_projects", "n_assessed", "n_late", "late_rate")
+
+
+def implementer_delay_ranking(current: DataFrame, as_of, k: int = 20) -> DataFrame:
+    return subject_delay_ranking(current, as_of, "implementer", "implementer_key", k)
+
+
+def beneficiary_delay_ranking(current: DataFrame, as_of, k: int = 20) -> DataFrame:
+    return subject_delay_ranking(current, as_of, "beneficiary", "beneficiary_key", k)
 
 
 def funding_per_capita(current: DataFrame, population: DataFrame) -> DataFrame:

@@ -58,6 +58,14 @@ def implementer_delay_ranking(spark, folder):
     return territory.implementer_delay_ranking(_current(spark, folder), AS_OF)
 
 
+def beneficiary_delay_ranking(spark, folder):
+    return territory.beneficiary_delay_ranking(_current(spark, folder), AS_OF)
+
+
+def province_delays(spark, folder):
+    return territory.province_delays(_current(spark, folder), AS_OF)
+
+
 def funding_per_capita(spark, folder):
     t = Tables(spark, folder)
     return territory.funding_per_capita(current.current_rows(t.projects), t.population)

@@ -19,7 +19,8 @@ def spark():
                .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20)))
     if not SparkConf().get("spark.checkpoint.dir", None):
         builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.getOrCreate()
