@@ -27,11 +27,16 @@ def _nfc_value(value):
 
 
 @pandas_udf(StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string; NULL stays NULL."""
+def _nfc(values: pd.Series) -> pd.Series:
     return values.map(_nfc_value, na_action="ignore")
 
 
+# Marked non-deterministic only so that the optimizer never copies the call into a
+# pushed-down filter: the key is computed once per row, then filtered and grouped.
+nfc = _nfc.asNondeterministic()
+nfc.__doc__ = "Unicode NFC form of each string; NULL stays NULL."
+
+
 def name_key(col) -> Column:
     """NFC, whitespace runs as one space, trimmed, upper-cased ('' stays '')."""
     c = F.col(col) if isinstance(col, str) else col

@@ -35,9 +35,8 @@ def filtered_kpis(current: DataFrame, as_of, categories=(), territories=(),
                   subject: str = "") -> DataFrame:
     rows = (current.filter(kpi_filter(categories, territories, subject))
             .select("beneficiary", "public_funding", "payments", "public_savings", *PHASE_DATES))
-    rows = dl.with_project_delay(rows, as_of)
-    key = name_key("beneficiary")
-    d = F.col("delay_days")
+    rows = dl.with_project_delay(rows, as_of).withColumn("_key", name_key("beneficiary"))
+    d, key = F.col("delay_days"), F.col("_key")
     out = rows.agg(
         F.count("*").alias("n_projects"),
         F.count_distinct(F.when(key != "", key)).alias("n_beneficiaries"),
