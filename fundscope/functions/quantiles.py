@@ -12,19 +12,18 @@ between order statistics at position p x (n - 1), 0-based.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.functions.lineage import cut_lineage
+
 
 def exact_quantiles(df: DataFrame, key: str, value: str, probs, partitions: int = None) -> DataFrame:
     """One row per key value (NULL is a group): key, q0, q1, ... as doubles."""
     spark = df.sparkSession
-    from fundscope.operators.graph import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(key, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_c")))
     # Reliable checkpoint: both uses below must see the same range partitions.
-    ranged = (counts.repartitionByRange(n_parts, F.col(key).asc_nulls_first(), F.col("_v"))
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = cut_lineage(counts.repartitionByRange(n_parts, F.col(key).asc_nulls_first(), F.col("_v"))
+                         .withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid", F.col(key).alias("_key")).agg(F.sum("_c").alias("_tot"))
     offsets = totals.select(
         F.col("_pid").alias("_opid"), "_key",

@@ -12,20 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.keys import name_key
+from fundscope.functions.lineage import cut_lineage
 
 ROLES = ("BENEFICIARY", "IMPLEMENTER")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's shared checkpoint folder for `DataFrame.checkpoint`."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        sc.setCheckpointDir(root)
-
-
 def members(project_subjects: DataFrame) -> DataFrame:
     """Distinct (project_id, role, name_key, node_id) of beneficiaries and implementers."""
     role = F.upper(F.trim("role"))
@@ -72,7 +63,8 @@ def degree_centrality(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                                  F.col("_other_n").cast("double")).alias("centrality")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 10,
+             checkpoint_every: int = 3) -> DataFrame:
     """Weighted PageRank on the undirected graph; each side gets half the start and teleport mass.
 
     s'(v) = (1-d) t(v) + d (sum_u s(u) w(u,v) / strength(u) + D t(v)), with D the
@@ -80,8 +72,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rounds:
     mass, so D follows D' = T (1 - d + d D), T being their total share of t;
     the only driver-side values are two counts per role.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    # Nodes and edges are read by every step below: materialise them once.
+    nodes = cut_lineage(nodes.select("node_id", "role"))
+    edges = cut_lineage(edges.select("src", "dst", "weight"))
     adj = _both_directions(edges)
     strength = adj.groupBy("u").agg(F.sum("weight").alias("_strength"))
     adj = (adj.join(strength, "u").select("u", "v", (F.col("weight") / F.col("_strength")).alias("share"))
@@ -98,15 +91,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rounds:
     base = base.select("node_id", t_col.alias("t")).persist(StorageLevel.MEMORY_AND_DISK)
     scores = base.select("node_id", F.col("t").alias("score"))
     dangling_mass = dangling_share
-    for _ in range(rounds):
+    for i in range(rounds):
         incoming = (adj.join(scores.withColumnRenamed("node_id", "u"), "u")
                     .groupBy(F.col("v").alias("node_id"))
                     .agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
         scores = (base.join(incoming, "node_id", "left")
                   .select("node_id", ((1 - damping) * F.col("t")
                                       + damping * (F.coalesce("_in", F.lit(0.0))
-                                                   + F.lit(dangling_mass) * F.col("t"))).alias("score"))
-                  .checkpoint(eager=True))
+                                                   + F.lit(dangling_mass) * F.col("t"))).alias("score")))
+        if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
+            scores = cut_lineage(scores)
         dangling_mass = dangling_share * (1 - damping + damping * dangling_mass)
     adj.unpersist()
     base.unpersist()
@@ -123,17 +117,14 @@ def _best_label(edges: DataFrame, labels: DataFrame, from_col: str, to_col: str)
 
 def communities(nodes: DataFrame, edges: DataFrame, min_weight: int = 2, rounds: int = 5) -> DataFrame:
     """Weighted label propagation: each round updates implementers, then beneficiaries."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.filter(F.col("weight") >= min_weight).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("node_id", F.col("node_id").alias("label"))
+    e = cut_lineage(edges.filter(F.col("weight") >= min_weight).select("src", "dst", "weight"))
+    labels = cut_lineage(nodes.select("node_id", F.col("node_id").alias("label")))
     for _ in range(rounds):
         for src, dst in (("src", "dst"), ("dst", "src")):
             best = _best_label(e, labels, src, dst)
             labels = (labels.join(best, "node_id", "left")
                       .select("node_id", F.coalesce("_new", "label").alias("label")))
-        labels = labels.checkpoint(eager=True)
-    e.unpersist()
+        labels = cut_lineage(labels)
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node_id", F.col("label").alias("community"), "size")
 
@@ -165,14 +156,13 @@ def _is_star_forest(e: DataFrame) -> bool:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components by alternating large-star and small-star steps (Kiveris et al., 2014)
     until the edges form stars around each component's smallest node_id."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-         .filter(F.col("a") != F.col("b")).checkpoint(eager=True))
+    nodes = cut_lineage(nodes.select("node_id"))
+    e = cut_lineage(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                    .filter(F.col("a") != F.col("b")))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError("connected components did not converge")
     root = e.select(F.greatest("a", "b").alias("node_id"), F.least("a", "b").alias("root"))

@@ -1,12 +1,14 @@
 """Graph jobs over project_subjects (and projects for community profiles)."""
 
+from fundscope.functions.lineage import cut_lineage
 from fundscope.operators import graph
 from fundscope.operators.current import current_rows
 from fundscope.sources.tables import Tables
 
 
 def _graph(spark, folder):
-    m = graph.members(Tables(spark, folder).project_subjects)
+    # Members feed both nodes and edges: normalise the names once.
+    m = cut_lineage(graph.members(Tables(spark, folder).project_subjects))
     nodes = m.groupBy("node_id", "role", "name_key").count().withColumnRenamed("count", "n_projects")
     return nodes, graph.edges_from_members(m)
 
