@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscope.functions import delays as dl
 from fundscope.functions.delays import completed
 from fundscope.functions.money import decimal_lit, ratio, sum_or_zero
 from fundscope.functions.quantiles import exact_quantiles
+from fundscope.operators.territory import PHASE_DATES, delay_aggs, with_late_rate
 
 
 def financial_variance(current: DataFrame) -> DataFrame:
@@ -113,3 +115,29 @@ def funding_quantiles_approx(current: DataFrame, accuracy: int = 10000) -> DataF
         F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy).alias("_q"))
     return out.select("sector", "n", *[F.col("_q")[i].cast("double").alias(n)
                                        for i, n in enumerate(["p10", "p50", "p90"])])
+
+
+def funding_delay_bands(current: DataFrame, as_of, bands: int = 10) -> DataFrame:
+    """Delay frequency and intensity per gross-funding band (deciles by default).
+
+    Band edges are exact quantiles of public_funding over all projects with a
+    known amount; a project's band is 1 plus the number of edges below its
+    amount, so amounts equal to an edge fall in the lower band.
+    """
+    rows = (dl.with_project_delay(current.select("public_funding", *PHASE_DATES), as_of)
+            .filter(F.col("public_funding").isNotNull())
+            .withColumn("_all", F.lit(1)))
+    probs = [i / bands for i in range(1, bands)]
+    edges = exact_quantiles(rows.select("_all", "public_funding"), "_all", "public_funding", probs)
+    value = F.col("public_funding").cast("double")
+    band = F.lit(1)
+    for i in range(len(probs)):
+        band = band + F.when(value > F.col(f"q{i}"), 1).otherwise(0)
+    # One row of band edges, broadcast by construction.
+    banded = rows.join(F.broadcast(edges), "_all").withColumn("band", band.cast("int"))
+    out = banded.groupBy("band").agg(F.count("*").alias("n_projects"),
+                                     F.min("public_funding").alias("min_funding"),
+                                     F.max("public_funding").alias("max_funding"),
+                                     *delay_aggs())
+    return with_late_rate(out).select("band", "n_projects", "min_funding", "max_funding",
+                                      "n_assessed", "n_late", "late_rate", "intensity")

@@ -101,6 +101,10 @@ def yearly_trends(spark, folder):
     return finance.yearly_trends(_current(spark, folder))
 
 
+def funding_delay_bands(spark, folder):
+    return finance.funding_delay_bands(_current(spark, folder), AS_OF)
+
+
 def peer_anomalies(spark, folder):
     return finance.peer_anomalies(_current(spark, folder))
 
