@@ -78,7 +78,7 @@ def late_summary(df, as_of):
               .drop(*[f"_d_{p}" for p in PHASES]))
 
 
-def completed(df_cols=None) -> Column:
+def completed() -> Column:
     """Every phase has an actual end."""
     cond = None
     for p in PHASES:

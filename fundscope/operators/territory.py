@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import delays as dl
 from fundscope.functions.keys import name_key, place_key
-from fundscope.functions.money import ratio, sum_or_zero, sum_where_both
+from fundscope.functions.money import ratio, sum_where_both
 
 PHASE_DATES = [f"{p}_{k}" for p in ("design", "execution", "testing")
                for k in ("planned_start", "planned_end", "actual_start", "actual_end")]
