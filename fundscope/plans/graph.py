@@ -14,30 +14,37 @@ def _graph(spark, folder):
 
 
 def graph_nodes(spark, folder):
+    """One node per role and normalised subject name, with its number of projects."""
     return graph.graph_nodes(Tables(spark, folder).project_subjects)
 
 
 def graph_edges(spark, folder):
+    """Beneficiary-implementer pairs weighted by the distinct projects they share."""
     return graph.graph_edges(Tables(spark, folder).project_subjects)
 
 
 def degree_centrality(spark, folder):
+    """Degree, weighted strength and normalised degree centrality of every node."""
     return graph.degree_centrality(*_graph(spark, folder))
 
 
 def pagerank(spark, folder):
+    """Weighted PageRank of every node of the undirected collaboration graph."""
     return graph.pagerank(*_graph(spark, folder))
 
 
 def communities(spark, folder):
+    """Communities of frequent collaborators by weighted label propagation."""
     return graph.communities(*_graph(spark, folder))
 
 
 def connected_components(spark, folder):
+    """Connected groups of subjects linked through shared projects."""
     return graph.connected_components(*_graph(spark, folder))
 
 
 def community_profile(spark, folder):
+    """Members by role, projects carried and their funding, per community."""
     t = Tables(spark, folder)
     nodes, edges = _graph(spark, folder)
     return graph.community_profile(t.project_subjects, current_rows(t.projects), nodes,
@@ -45,8 +52,10 @@ def community_profile(spark, folder):
 
 
 def tax_code_name_conflicts(spark, folder):
+    """Tax codes recorded under more than one normalised subject name."""
     return graph.tax_code_name_conflicts(Tables(spark, folder).project_subjects)
 
 
 def subject_name_variants(spark, folder):
+    """Normalised subject names written in several raw spellings."""
     return graph.subject_name_variants(Tables(spark, folder).project_subjects)

@@ -11,17 +11,21 @@ def _features(spark, folder):
 
 
 def delay_features(spark, folder):
+    """Labelled examples for delay prediction with a fixed train/test split."""
     return _features(spark, folder)
 
 
 def delay_predict(spark, folder):
+    """Held-out projects scored by the classifier of their own pandemic period."""
     return prediction.delay_predict(_features(spark, folder))
 
 
 def delay_model_eval(spark, folder):
+    """Confusion counts, precision, recall and ROC area of each period's classifier."""
     f = _features(spark, folder)
     return prediction.delay_model_eval(f, prediction.delay_predict(f))
 
 
 def delay_cross_period_eval(spark, folder):
+    """A classifier trained before the pandemic, tested on every period."""
     return prediction.delay_cross_period_eval(_features(spark, folder))

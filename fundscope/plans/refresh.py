@@ -17,33 +17,40 @@ from fundscope.sources.tables import Tables
 
 
 def source_catalog(spark, folder):
+    """Archive file name of each source URL, and whether another URL shares it."""
     return versions.source_catalog(Tables(spark, folder).sources)
 
 
 def state_lookup(spark, folder):
+    """Every probe with the stored version of its URL."""
     t = Tables(spark, folder)
     return versions.state_lookup(t.probes, t.source_state)
 
 
 def detect_newer(spark, folder):
+    """Probes reporting a version above the stored one and every earlier one of their URL."""
     t = Tables(spark, folder)
     return versions.detect_newer(t.probes, t.source_state)
 
 
 def detect_changed(spark, folder):
+    """Probes whose version differs from the URL's previous one, rollbacks included."""
     t = Tables(spark, folder)
     return versions.detect_changed(t.probes, t.source_state)
 
 
 def probe_health(spark, folder):
+    """Probe outcomes, failure rate and latest good version per source URL."""
     return versions.probe_health(Tables(spark, folder).probes)
 
 
 def landing_inventory(spark, folder):
+    """Number of landed files per landing folder."""
     return versions.landing_inventory(Tables(spark, folder).archives.select("path"))
 
 
 def refresh_selection(spark, folder):
+    """Sources to download in this run and why: newer version, forced, or no archive held."""
     t = Tables(spark, folder)
     return versions.refresh_selection(t.sources, t.probes, t.source_state, t.archives)
 
@@ -64,26 +71,32 @@ def state_upsert(spark, folder):
 
 
 def notice_extract(spark, folder):
+    """Release-notice text of every successfully fetched page."""
     return notices.notice_extract(Tables(spark, folder).web_pages)
 
 
 def notice_changes(spark, folder):
+    """Pages where a URL's release notice first appears or changes."""
     return notices.notice_changes(Tables(spark, folder).web_pages)
 
 
 def archive_audit(spark, folder):
+    """Entry counts, escaping entries and acceptance of every landed archive."""
     return arc.archive_audit(Tables(spark, folder).archives)
 
 
 def archive_explode(spark, folder):
+    """One row per physical text line of every file in accepted archives."""
     return arc.archive_explode(Tables(spark, folder).archives)
 
 
 def project_load(spark, folder):
+    """Typed project rows of every valid CSV record in accepted archives."""
     return ingest.project_load(Tables(spark, folder).archives)
 
 
 def project_rejects(spark, folder):
+    """CSV records in accepted archives that fail validation, with the first reason."""
     return ingest.project_rejects(Tables(spark, folder).archives)
 
 
@@ -134,6 +147,7 @@ def archive_ingest_job(spark: SparkSession, archives: DataFrame, out_dir: str) -
 
 
 def archive_ingest(spark, folder):
+    """Load job: newest archive per source audited, parsed and written with a quarantine."""
     return archive_ingest_job(spark, Tables(spark, folder).archives,
                               store.new_run_dir(spark, "archive_ingest"))
 
@@ -175,6 +189,7 @@ def incremental_refresh_job(spark: SparkSession, sources, probes, state, archive
 
 
 def incremental_refresh(spark, folder):
+    """Refresh run: due sources loaded from their newest archive, versions advanced after the data."""
     t = Tables(spark, folder)
     return incremental_refresh_job(spark, t.sources, t.probes, t.source_state, t.archives,
                                    store.new_run_dir(spark, "incremental_refresh"))

@@ -30,6 +30,7 @@ def store_current(current: DataFrame, table_dir: str, regions=None) -> DataFrame
 
 
 def table_store(spark, folder):
+    """Current projects stored partitioned by region and read back."""
     return store_current(current_of(Tables(spark, folder).projects),
                          f"{store.new_run_dir(spark, 'table_store')}/projects_current")
 
@@ -56,6 +57,7 @@ def upsert_in_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n
 
 
 def project_snapshot_merge(spark, folder):
+    """Current-projects table kept by upserting the extract batch by batch."""
     return upsert_in_batches(spark, Tables(spark, folder).projects,
                              f"{store.new_run_dir(spark, 'project_snapshot_merge')}/current")
 
@@ -91,12 +93,14 @@ def refresh_dashboard(spark: SparkSession, projects: DataFrame, areas: DataFrame
 
 
 def dashboard_refresh(spark, folder):
+    """Rebuild and publish the dashboard tables; returns each table's path and row count."""
     t = Tables(spark, folder)
     return refresh_dashboard(spark, t.projects, t.areas, t.population,
                              store.new_run_dir(spark, "dashboard"))
 
 
 def source_probe(spark, folder):
+    """Version check (HEAD) of every source URL: status, HTTP code and Last-Modified."""
     return http.source_probe(Tables(spark, folder).sources)
 
 
