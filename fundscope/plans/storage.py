@@ -4,7 +4,6 @@ under the session's shared working folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundscope import AS_OF, schema
 from fundscope.operators import current_table, dashboard, territory, versions
@@ -13,20 +12,22 @@ from fundscope.plans.analytics import KPI_CATEGORIES, KPI_SUBJECT, KPI_TERRITORI
 from fundscope.sources import http, store
 from fundscope.sources.tables import Tables
 
-STORED = T.StructType(list(schema.PROJECTS.fields) + [T.StructField("region_part", T.StringType())])
-
-
-def store_current(current: DataFrame, table_dir: str, regions=None) -> DataFrame:
-    """Store current projects partitioned by region and read them back.
+def store_current(current: DataFrame, table_dir: str) -> DataFrame:
+    """Store current projects partitioned by region and read the table back.
 
     The partition column is a copy of region, so the stored rows keep region
     exactly (an empty region and a NULL one would share a partition folder).
-    With `regions`, only those regions' partitions are replaced.
+    Writing only some regions' rows replaces just those regions' partitions.
     """
     spark = current.sparkSession
-    version = store.store_partitioned(current.withColumn("region_part", F.col("region")),
-                                      table_dir, "region_part", replace=regions)
-    return store.read_snapshot(spark, version, STORED, schema.PROJECT_COLUMNS)
+    store.write_partition_versions(current.withColumn("region_part", F.col("region")),
+                                   table_dir, "region_part")
+    return read_stored(spark, table_dir)
+
+
+def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    return store.read_partition_versions(spark, table_dir, schema.PROJECTS, "region_part").select(
+        *schema.PROJECT_COLUMNS)
 
 
 def table_store(spark, folder):

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -25,16 +26,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def version_stamp() -> str:
+    """A unique, time-ordered name for a new version."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` (time-ordered, unique)."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{work_root(spark)}/fundscope/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/fundscope/{job}/{version_stamp()}"
 
 
 def new_version(table_dir: str) -> str:
     """Path of a new, time-ordered version folder under `table_dir`."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{table_dir.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{table_dir.rstrip('/')}/{version_stamp()}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -85,29 +90,38 @@ def source_key(url="source_url"):
     return F.substring(F.sha2(c, 256), 1, 16)
 
 
-def store_partitioned(df: DataFrame, table_dir: str, by: str, replace=None) -> str:
-    """Write `df` as a new version of `table_dir`, partitioned by column `by`.
+def write_partition_versions(df: DataFrame, table_dir: str, by: str) -> str:
+    """Append `df` to `table_dir` as new versions of the partitions it holds.
 
-    With `replace` (a list of partition values), only those partitions are
-    rewritten from `df`; the other partitions of the previous committed
-    version are carried over unchanged.  Returns the committed version path.
+    Rows land in `<by>=<value>/version=<stamp>/` folders and the stamp is then
+    committed under `_commits/`.  Partitions absent from `df` keep their
+    current version, so replacing one partition writes only that partition;
+    nothing is copied or deleted.  Returns the committed stamp.
     """
     spark = df.sparkSession
-    version = new_version(table_dir)
-    out = df
-    if replace is not None:
-        prev = latest_committed(spark, table_dir)
-        if prev is not None:
-            keep = F.lit(True)
-            values = [v for v in replace if v is not None]
-            if values:
-                keep = keep & ~F.coalesce(F.col(by).isin(values), F.lit(False))
-            if None in replace:
-                keep = keep & F.col(by).isNotNull()
-            out = spark.read.schema(df.schema).parquet(prev).filter(keep).unionByName(df)
-    write_snapshot(out, version, [by])
-    mark_committed(spark, version)
-    return version
+    stamp = version_stamp()
+    (df.withColumn("version", F.lit(stamp))
+     .write.mode("append").partitionBy(by, "version").parquet(table_dir))
+    mark_committed(spark, f"{table_dir}/_commits/{stamp}")
+    return stamp
+
+
+def read_partition_versions(spark: SparkSession, table_dir: str, schema, by: str) -> DataFrame:
+    """Each partition's newest committed version, read with the declared schema."""
+    committed = set(_list_dirs(spark, f"{table_dir}/_commits"))
+    paths = []
+    for part in _list_dirs(spark, table_dir):
+        if not part.startswith(f"{by}="):
+            continue
+        versions = [v for v in _list_dirs(spark, f"{table_dir}/{part}")
+                    if v.startswith("version=") and v[len("version="):] in committed]
+        if versions:
+            paths.append(f"{table_dir}/{part}/{max(versions)}")
+    full = T.StructType(list(schema.fields) + [T.StructField(by, T.StringType()),
+                                               T.StructField("version", T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table_dir).parquet(*paths)
 
 
 def _list_dirs(spark: SparkSession, path: str):

@@ -60,8 +60,12 @@ def test_table_store_round_trip_and_partition_replace(spark, scratch):
     stored = storage.store_current(current, table)
     assert stored.exceptAll(current).count() == 0 and current.exceptAll(stored).count() == 0
     region = current.filter(F.col("region").isNotNull()).first().region
-    again = storage.store_current(current.filter(F.col("region") == region), table, regions=[region])
+    again = storage.store_current(current.filter(F.col("region") == region), table)
     assert again.exceptAll(current).count() == 0 and current.exceptAll(again).count() == 0
+    missing = storage.store_current(current.filter(F.col("region").isNull()), table)
+    assert missing.exceptAll(current).count() == 0 and current.exceptAll(missing).count() == 0
+    whole = storage.store_current(current, table)
+    assert whole.count() == current.count()
 
 
 def test_upserts_are_idempotent(spark, scratch):
