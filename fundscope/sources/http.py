@@ -71,10 +71,14 @@ def probe_batches(timeout: float):
     return run
 
 
-def source_probe(sources: DataFrame, timeout: float = 10.0, tasks: int = 8) -> DataFrame:
+def _spread(df: DataFrame, tasks):
+    """Spread rows over tasks by URL hash: `tasks` of them, or the session's shuffle width."""
+    return df.repartition(tasks, "url") if tasks else df.repartition("url")
+
+
+def source_probe(sources: DataFrame, timeout: float = 10.0, tasks: int = None) -> DataFrame:
     """One probe row per source URL: HTTP status, Last-Modified (epoch ms) and outcome."""
-    return (sources.select("url").repartition(tasks, "url")
-            .mapInPandas(probe_batches(timeout), PROBE_SCHEMA))
+    return _spread(sources.select("url"), tasks).mapInPandas(probe_batches(timeout), PROBE_SCHEMA)
 
 
 def fetch(url: str, target: str, timeout: float):
@@ -109,12 +113,12 @@ def fetch_batches(timeout: float):
 
 
 def archive_fetch(selected: DataFrame, landing_dir: str, timeout: float = 60.0,
-                  tasks: int = 8) -> DataFrame:
+                  tasks: int = None) -> DataFrame:
     """Download each selected (url, version_ms, file_name) into
     `<landing>/<source key>/<version>/<file name>`, staged and then published."""
     key = F.substring(F.sha2(F.col("url"), 256), 1, 16)
     name = F.when(F.coalesce(F.col("file_name"), F.lit("")) == "", F.lit("archive.zip")).otherwise(F.col("file_name"))
     target = F.concat_ws("/", F.lit(landing_dir.rstrip("/")), key,
                          F.coalesce(F.col("version_ms").cast("string"), F.lit("0")), name)
-    return (selected.select("url", target.alias("target")).repartition(tasks, "url")
+    return (_spread(selected.select("url", target.alias("target")), tasks)
             .mapInPandas(fetch_batches(timeout), FETCH_SCHEMA))
