@@ -2,6 +2,8 @@
 refresh, probing sources and fetching archives.  Output goes to a fresh run folder
 under the session's shared working folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +70,9 @@ def refresh_dashboard(spark: SparkSession, projects: DataFrame, areas: DataFrame
     """Rebuild the dashboard tables from current projects and publish them together.
 
     Current rows are computed once and written, so the six tables read a
-    stored input instead of repeating the per-project reduction; the folder is
-    committed after every table is written.  Returns table, path and n_rows.
+    stored input instead of repeating the per-project reduction.  The tables
+    are written as concurrent jobs and the folder is committed only after
+    every write succeeded.  Returns table, path and n_rows.
     """
     store.write_snapshot(current_of(projects), f"{out_dir}/current")
     current = store.read_snapshot(spark, f"{out_dir}/current", schema.PROJECTS)
@@ -81,8 +84,12 @@ def refresh_dashboard(spark: SparkSession, projects: DataFrame, areas: DataFrame
         "subjects": dashboard.subject_profile(current),
         "regions": territory.territory_scorecard(current, areas, population, AS_OF),
     }
-    for name, df in tables.items():
-        store.write_snapshot(df, f"{out_dir}/{name}")
+    # The tables are independent jobs over the same stored input: submit them together.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = [pool.submit(store.write_snapshot, df, f"{out_dir}/{name}")
+                  for name, df in tables.items()]
+        for w in writes:
+            w.result()
     store.mark_committed(spark, out_dir)
     summary = None
     for name in tables:

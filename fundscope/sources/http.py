@@ -115,7 +115,11 @@ def fetch_batches(timeout: float):
 def archive_fetch(selected: DataFrame, landing_dir: str, timeout: float = 60.0,
                   tasks: int = None) -> DataFrame:
     """Download each selected (url, version_ms, file_name) into
-    `<landing>/<source key>/<version>/<file name>`, staged and then published."""
+    `<landing>/<source key>/<version>/<file name>`, staged and then published.
+
+    Downloads run in Python tasks, so `landing_dir` must be a folder every
+    executor sees at the same path (a mounted shared file system).
+    """
     key = F.substring(F.sha2(F.col("url"), 256), 1, 16)
     name = F.when(F.coalesce(F.col("file_name"), F.lit("")) == "", F.lit("archive.zip")).otherwise(F.col("file_name"))
     target = F.concat_ws("/", F.lit(landing_dir.rstrip("/")), key,
