@@ -58,3 +58,27 @@ def test_rollup_levels_add_up(spark):
     out = dashboard.geo_rollup(current)
     totals = {r.level: r.n for r in out.groupBy("level").agg(F.sum("n_projects").alias("n")).collect()}
     assert len(set(totals.values())) == 1 and totals[3] == current.count()
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "cold"]), st.integers(0, 40),
+                               st.integers(0, 5)), min_size=1, max_size=60, unique_by=lambda r: r[1]),
+       bucket=st.sampled_from([1, 3, 7, 3600]))
+def test_bucketed_sequences_equal_plain_windows(spark, rows, bucket):
+    import datetime as dt
+    from pyspark.sql import Window
+    from fundscope.functions.sequences import with_previous, with_prior_max
+    t0 = dt.datetime(2024, 1, 1)
+    data = [(k, t0 + dt.timedelta(seconds=s), i, v) for i, (k, s, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, ts timestamp, id long, v long")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    plain = (df.withColumn("pm", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("pv", F.lag("v").over(w)))
+    expected = {r.id: (r.pm, r.pv) for r in plain.collect()}
+    got_max = {r.id: r.pm for r in with_prior_max(df, "k", "ts", "id", "v", "pm", bucket).collect()}
+    got_prev = {r.id: (r.pv, r.pv_exists) for r in with_previous(df, "k", "ts", "id", "v", "pv", bucket).collect()}
+    for i, (pm, pv) in expected.items():
+        assert got_max[i] == pm
+        assert got_prev[i][0] == pv
+    first_ids = {min(((s, i) for i, (k2, s, _) in enumerate(rows) if k2 == k))[1] for k in {k for k, _, _ in rows}}
+    assert {i for i, (_, e) in got_prev.items() if not e} == first_ids
