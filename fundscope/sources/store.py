@@ -131,17 +131,22 @@ def _list_dirs(spark: SparkSession, path: str):
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def _batch_marker(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/_batches/{batch_id:012d}"
+
+
 def batch_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    prefix = f"batch_{batch_id:012d}_"
-    return any(is_committed(spark, f"{table_dir}/{n}")
-               for n in _list_dirs(spark, table_dir) if n.startswith(prefix))
+    """Whether micro-batch `batch_id` is committed (one existence check, whatever the table size)."""
+    p, fs = _hadoop_path(spark, _batch_marker(table_dir, batch_id))
+    return fs.exists(p)
 
 
 def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Append `df` as micro-batch `batch_id` of `table_dir`, exactly once.
 
-    A batch already committed is skipped (a replay after restart); an attempt
-    that stopped before its marker is ignored by readers and written afresh.
+    A batch already committed is skipped (a replay after restart).  Each
+    attempt writes its own folder and marks it; the batch marker comes last.
+    An attempt that stopped before its marks is ignored by readers.
     """
     spark = df.sparkSession
     if batch_committed(spark, table_dir, batch_id):
@@ -149,6 +154,8 @@ def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     path = f"{table_dir}/batch_{batch_id:012d}_{uuid.uuid4().hex[:8]}"
     write_snapshot(df, path)
     mark_committed(spark, path)
+    p, fs = _hadoop_path(spark, _batch_marker(table_dir, batch_id))
+    fs.create(p, True).close()
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
