@@ -1,9 +1,10 @@
 """Landed ZIP archives: entry listing, safety audit, line unpacking and CSV records.
 
-Python runs only what Spark has no codec for: reading the ZIP directory and
-decompressing entries, inside Arrow-batched pandas functions.  Output is
-yielded in bounded chunks, so one large archive never builds one huge batch.
-The safety rule, typing and validation are Spark expressions.
+Python runs only what Spark has no codec for: reading the ZIP directory,
+decompressing entries and splitting CSV records, inside Arrow-batched pandas
+functions.  Output is yielded in bounded chunks, so one large archive never
+builds one huge batch.  The entry-safety rule is a Spark expression; field
+typing runs beside the record split (see `fundscope.operators.ingest`).
 """
 
 import csv
