@@ -223,3 +223,39 @@ def test_two_complete_groups(spark):
     assert len({r.community for r in comms}) == 2 and {r.size for r in comms} == {4}
     comps = graph.connected_components(nodes, edges).collect()
     assert len({r.component for r in comps}) == 2 and {r.size for r in comps} == {4}
+
+
+def test_landing_counts_are_not_recursive(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [("land/a/x.zip", "u", t, 1, b"x"), ("land/a/y.zip", "u", t, 0, b""),
+            ("land/a/sub/z.zip", "u", t, 1, b"z")]
+    got = dict(versions.landing_inventory(spark.createDataFrame(rows, schema.ARCHIVES)).collect())
+    assert got == {"land/a": 2, "land/a/sub": 1}
+
+
+def test_refresh_reasons_in_order(spark):
+    t = dt.datetime(2024, 1, 1)
+    sources = spark.createDataFrame([("https://h/new.zip", True), ("https://h/forced.zip", True),
+                                     ("https://h/missing.zip", False), ("https://h/held.zip", False)],
+                                    schema.SOURCES)
+    probes = spark.createDataFrame([(1, "https://h/new.zip", t, 200, 200, "ok"),
+                                    (2, "https://h/forced.zip", t, 200, 100, "ok"),
+                                    (3, "https://h/held.zip", t, 500, None, "http_error")], schema.PROBES)
+    state = spark.createDataFrame([("https://h/new.zip", 100), ("https://h/forced.zip", 100)],
+                                  schema.SOURCE_STATE)
+    archives = spark.createDataFrame([("a/x.zip", "https://h/new.zip", t, 1, b"x"),
+                                      ("a/y.zip", "https://h/forced.zip", t, 1, b"y"),
+                                      ("a/z.zip", "https://h/held.zip", t, 1, b"z")], schema.ARCHIVES)
+    got = dict(versions.refresh_selection(sources, probes, state, archives).collect())
+    assert got == {"https://h/new.zip": "newer", "https://h/forced.zip": "forced",
+                   "https://h/missing.zip": "missing"}
+
+
+def test_probe_health_counts_add_up(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "u", t, 200, 10, "ok"), (1, "u", t, 200, 10, "ok"), (2, "u", t + dt.timedelta(1), 200, 8, "ok"),
+            (3, "u", t, 200, None, "no_header"), (4, "u", t, 503, None, "http_error"),
+            (5, "u", t, None, None, "failed"), (6, "u", t + dt.timedelta(2), 404, 99, "ok")]
+    (r,) = versions.probe_health(spark.createDataFrame(rows, schema.PROBES)).collect()
+    assert (r.n_probes, r.n_ok, r.n_no_header, r.n_http_error, r.n_failed) == (6, 3, 1, 1, 1)
+    assert r.last_version == 8 and r.max_version == 10 and abs(r.failure_rate - 0.5) < 1e-12
