@@ -8,6 +8,8 @@ outcome.  Every preparation step (category indexes, imputed medians, scaling)
 is fitted on the training rows of the model's own period only.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -97,12 +99,17 @@ def delay_predict(features: DataFrame) -> DataFrame:
     """Test rows of each period scored by that period's own model.
 
     The examples are persisted (memory and disk) for the fits, each of
-    which scans them several times.
+    which scans them several times; the fits of different periods run as
+    concurrent jobs.
     """
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    periods = [p for p in PERIODS if p in _trainable_periods(features)]
+    # The periods' fits are independent chains of small jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(periods))) as pool:
+        models = dict(zip(periods, pool.map(lambda p: fit_period(features, p), periods)))
     scored = None
-    for p in [p for p in PERIODS if p in _trainable_periods(features)]:
-        model = fit_period(features, p)
+    for p in periods:
+        model = models[p]
         test = _prepared(features).filter((F.col("period") == p) & (F.col("split") == "test"))
         part = _score(model, test).select("project_id", "period", "label", "probability", "prediction")
         scored = part if scored is None else scored.unionByName(part)
