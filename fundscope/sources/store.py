@@ -158,11 +158,22 @@ def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     fs.create(p, True).close()
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of `table_dir` (one attempt per batch id)."""
+def committed_batch_ids(spark: SparkSession, table_dir: str):
+    """Ids of the committed micro-batches of `table_dir`, ascending."""
+    p, fs = _hadoop_path(spark, f"{table_dir}/_batches")
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema, after: int = -1,
+                 upto: int = None) -> DataFrame:
+    """Committed batches of `table_dir` with ids in (after, upto] (one attempt per batch id)."""
     chosen = {}
     for n in _list_dirs(spark, table_dir):
-        if n.startswith("batch_") and is_committed(spark, f"{table_dir}/{n}"):
+        if (n.startswith("batch_") and int(n[6:18]) > after
+                and (upto is None or int(n[6:18]) <= upto)
+                and is_committed(spark, f"{table_dir}/{n}")):
             chosen.setdefault(n[:18], f"{table_dir}/{n}")
     if not chosen:
         return spark.createDataFrame([], schema)

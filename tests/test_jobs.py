@@ -100,3 +100,17 @@ def test_probe_and_fetch_file_urls(spark, scratch):
     (a,) = http.archive_fetch(sel, f"{scratch}/landing").collect()
     (b,) = http.archive_fetch(sel, f"{scratch}/landing").collect()
     assert a.error is None and a.path == b.path and a.n_bytes == b.n_bytes > 0
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from fundscope.operators import current_table
+    projects = read_table(spark, folder("sf0.001"), "projects")
+    table = f"{scratch}/current"
+    storage.upsert_in_batches(spark, projects, table, n_batches=2)
+    current_table.compact(spark, table)
+    more = storage.upsert_in_batches(spark, projects, table, n_batches=2)
+    current_table.compact(spark, table)
+    after = current_table.read_current(spark, table)
+    expected = cur.project_current(projects)
+    for got in (more, after):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
