@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundscope import schema
 from fundscope.operators import current as cur
+from fundscope.operators import ingest
 from fundscope.plans import refresh, storage
+from fundscope.sources import archives as arc
 from fundscope.sources.tables import read_table
 from conftest import folder
 from helpers import zip_bytes
@@ -114,3 +117,38 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     expected = cur.project_current(projects)
     for got in (more, after):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_refresh_report_matches_its_parts(spark, scratch, data):
+    from oracle import duck
+    t = {n: read_table(spark, folder(data), n) for n in ("sources", "probes", "source_state", "archives")}
+    report = {r.url: r for r in refresh.incremental_refresh_job(
+        spark, t["sources"], t["probes"], t["source_state"], t["archives"], scratch).collect()}
+    con = duck(folder(data))
+    due = dict(con.execute("""
+        WITH rv AS (SELECT url, max(last_modified_ms) AS remote FROM probes
+                    WHERE status = 'ok' AND http_status = 200 AND last_modified_ms IS NOT NULL GROUP BY url),
+             st AS (SELECT url, max(stored_ms) AS stored FROM source_state GROUP BY url)
+        SELECT s.url, struct_pack(reason := CASE
+            WHEN rv.remote IS NOT NULL AND (st.stored IS NULL OR rv.remote > st.stored) THEN 'newer'
+            WHEN s.force THEN 'forced'
+            WHEN NOT EXISTS (SELECT 1 FROM archives a WHERE a.source_url = s.url) THEN 'missing' END,
+            remote := rv.remote, stored := st.stored)
+        FROM sources s LEFT JOIN rv ON rv.url = s.url LEFT JOIN st ON st.url = s.url""").fetchall())
+    newest = dict(con.execute("""
+        SELECT source_url, arg_max(path, (modification_time, path)) FROM archives GROUP BY source_url""").fetchall())
+    loaded = {}
+    for r in ingest.project_load(t["archives"]).groupBy("path").count().collect():
+        loaded[r["path"]] = r["count"]
+    accepted = {r.path for r in arc.archive_audit(t["archives"]).collect() if r.accepted}
+    assert set(report) == set(due)
+    for url, d in due.items():
+        r = report[url]
+        assert r.reason == d["reason"]
+        path = newest.get(url) if d["reason"] else None
+        assert r.archive_path == path
+        ok = path is not None and path in accepted
+        assert r.n_rows == (loaded.get(path, 0) if ok else 0)
+        expected_state = max(x for x in (d["stored"], d["remote"]) if x is not None) if ok else d["stored"]
+        assert r.new_stored_ms == expected_state
