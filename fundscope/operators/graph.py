@@ -172,13 +172,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return comp.join(sizes, "component").select("node_id", "component", "size")
 
 
-def community_profile(project_subjects: DataFrame, current: DataFrame, nodes: DataFrame,
+def community_profile(member_rows: DataFrame, current: DataFrame, nodes: DataFrame,
                       comms: DataFrame) -> DataFrame:
+    """Members by role, distinct projects and their current funding, per community.
+
+    `member_rows` are the (project_id, node_id) memberships from `members`.
+    """
     roles = (comms.join(nodes.select("node_id", "role"), "node_id")
              .groupBy("community").agg(F.max("size").alias("size"),
                                        F.count_if(F.col("role") == "BENEFICIARY").alias("n_beneficiaries"),
                                        F.count_if(F.col("role") == "IMPLEMENTER").alias("n_implementers")))
-    carried = (members(project_subjects).select("project_id", "node_id")
+    carried = (member_rows.select("project_id", "node_id")
                .join(comms.select("node_id", "community"), "node_id")
                .select("community", "project_id").distinct())
     money = (carried.join(current.select("project_id", "public_funding"), "project_id", "left")

@@ -6,13 +6,20 @@ from fundscope.operators.current import current_rows
 from fundscope.sources.tables import Tables
 
 
-def _graph(spark, folder):
-    # Members feed both nodes and edges: normalise the names once.
-    m = cut_lineage(graph.members(Tables(spark, folder).project_subjects))
+def _members(spark, folder):
+    # Members feed nodes, edges and profiles: normalise the names once.
+    return cut_lineage(graph.members(Tables(spark, folder).project_subjects))
+
+
+def _graph_of(m):
     nodes = m.groupBy("node_id", "role", "name_key").count().withColumnRenamed("count", "n_projects")
     return nodes, graph.edges_from_members(m)
 
 
+def _graph(spark, folder):
+    return _graph_of(_members(spark, folder))
+
+
 def graph_nodes(spark, folder):
     """One node per role and normalised subject name, with its number of projects."""
     return graph.graph_nodes(Tables(spark, folder).project_subjects)
@@ -46,9 +53,9 @@ def connected_components(spark, folder):
 def community_profile(spark, folder):
     """Members by role, projects carried and their funding, per community."""
     t = Tables(spark, folder)
-    nodes, edges = _graph(spark, folder)
-    return graph.community_profile(t.project_subjects, current_rows(t.projects), nodes,
-                                   graph.communities(nodes, edges))
+    m = _members(spark, folder)
+    nodes, edges = _graph_of(m)
+    return graph.community_profile(m, current_rows(t.projects), nodes, graph.communities(nodes, edges))
 
 
 def tax_code_name_conflicts(spark, folder):

@@ -88,3 +88,30 @@ def test_components_match_union_find(small_graph):
     expected = {v: (min(m), len(m)) for m in members.values() for v in m}
     got = {r.node_id: (r.component, r.size) for r in graph.connected_components(nodes, edges).collect()}
     assert got == expected
+
+
+def test_community_profile_matches_plain_python(spark, small_graph):
+    from decimal import Decimal
+    from fundscope.operators.current import current_rows
+    nodes, edges, roles, wts = small_graph
+    ps = read_table(spark, folder("sf0.01"), "project_subjects")
+    m = graph.members(ps)
+    comms = graph.communities(nodes, edges)
+    current = current_rows(read_table(spark, folder("sf0.01"), "projects"))
+    got = {r.community: r for r in graph.community_profile(m, current, nodes, comms).collect()}
+    label = {r.node_id: (r.community, r.size) for r in comms.collect()}
+    funding = {r.project_id: r.public_funding for r in current.select("project_id", "public_funding").collect()}
+    projects = defaultdict(set)
+    for r in m.select("project_id", "node_id").collect():
+        projects[label[r.node_id][0]].add(r.project_id)
+    members_of = defaultdict(list)
+    for v, (c, _) in label.items():
+        members_of[c].append(v)
+    assert set(got) == set(members_of)
+    for c, vs in members_of.items():
+        r = got[c]
+        assert r.size == len(vs)
+        assert r.n_beneficiaries == sum(roles[v] == "BENEFICIARY" for v in vs)
+        assert r.n_implementers == sum(roles[v] == "IMPLEMENTER" for v in vs)
+        assert r.n_projects == len(projects[c])
+        assert r.funding == sum((funding.get(p) or Decimal(0) for p in projects[c]), Decimal(0))
