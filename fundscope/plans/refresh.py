@@ -101,49 +101,60 @@ def project_rejects(spark, folder):
 
 
 LOADED = T.StructType([T.StructField("source_url", T.StringType())]
-                      + list(schema.LOADED_PROJECT.fields)
-                      + [T.StructField("source_key", T.StringType())])
+                      + list(schema.LOADED_PROJECT.fields))
 QUARANTINE = T.StructType([
     T.StructField("source_url", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("entry", T.StringType()), T.StructField("record_no", T.IntegerType()),
-    T.StructField("n_fields", T.IntegerType()), T.StructField("reason", T.StringType()),
-    T.StructField("source_key", T.StringType())])
+    T.StructField("n_fields", T.IntegerType()), T.StructField("reason", T.StringType())])
 LOADED_COLUMNS = ["source_url"] + ingest.LOADED_COLUMNS
 
 
-def load_archives(spark: SparkSession, chosen: DataFrame, out_dir: str) -> DataFrame:
-    """Audit, unpack and parse the chosen archives (one per source) into `out_dir`.
+def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str) -> DataFrame:
+    """Audit, unpack and parse the chosen archives (at most one per source) into `table_dir`.
 
-    Writes `records` (every typed record once, so the archives are parsed a
-    single time), then `projects` (valid rows, partitioned by source) and
-    `quarantine` (failed records with their reason), and commits the folder.
-    Returns the audit of the chosen archives: source_url, path, accepted.
+    Every typed record is staged once in a run folder (`_runs/`), so archives
+    are parsed a single time.  Valid rows go to `projects` and failed records
+    to `quarantine`, both kept per source as partition versions: each chosen
+    source's partition is replaced by this run's rows, or emptied when its
+    archive was rejected or held no valid record; other sources keep theirs.
+    Returns the audit of the chosen archives: source_url, path, accepted, ...
     """
+    run_dir = store.new_version(f"{table_dir}/_runs")
     audited = arc.with_audit(chosen)
+    store.write_snapshot(audited.select("source_url", "path", "accepted", "n_entries", "n_unsafe"),
+                         f"{run_dir}/audit")
+    audit = spark.read.parquet(f"{run_dir}/audit")
     accepted = audited.filter("accepted").select("source_url", "path", "content")
-    typed = ingest.typed_records(accepted, ["source_url"])
-    staged = f"{out_dir}/records"
-    store.write_snapshot(typed.withColumn("source_key", store.source_key()), staged)
-    all_records = spark.read.parquet(staged)
-    store.write_snapshot(all_records.filter(F.col("reason").isNull())
-                         .select(*LOADED_COLUMNS, "source_key"), f"{out_dir}/projects", ["source_key"])
-    store.write_snapshot(all_records.filter(F.col("reason").isNotNull())
-                         .select("source_url", "path", "entry", "record_no", "n_fields", "reason",
-                                 "source_key"), f"{out_dir}/quarantine", ["source_key"])
-    report = audited.select("source_url", "path", "accepted", "n_entries", "n_unsafe")
-    store.write_snapshot(report, f"{out_dir}/audit")
-    store.mark_committed(spark, out_dir)
-    return spark.read.parquet(f"{out_dir}/audit")
+    typed = ingest.typed_records(accepted, ["source_url"]).withColumn("source_key", store.source_key())
+    store.write_snapshot(typed, f"{run_dir}/records")
+    records = spark.read.parquet(f"{run_dir}/records")
+    # One key per chosen source: a handful of strings, bounded by the number of sources.
+    keys = [r[0] for r in audit.select(store.source_key()).distinct().collect()]
+    store.write_partition_versions(records.filter(F.col("reason").isNull())
+                                   .select(*LOADED_COLUMNS, "source_key"),
+                                   f"{table_dir}/projects", "source_key", keys)
+    store.write_partition_versions(records.filter(F.col("reason").isNotNull())
+                                   .select(*QUARANTINE.fieldNames(), "source_key"),
+                                   f"{table_dir}/quarantine", "source_key", keys)
+    store.mark_committed(spark, run_dir)
+    return audit
+
 
+def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current loaded project rows: each source's newest committed version."""
+    return store.read_partition_versions(spark, f"{table_dir}/projects", LOADED,
+                                         "source_key").select(*LOADED_COLUMNS)
 
-def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_snapshot(spark, f"{out_dir}/projects", LOADED, LOADED_COLUMNS)
 
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    return store.read_partition_versions(spark, f"{table_dir}/quarantine", QUARANTINE,
+                                         "source_key").select(*QUARANTINE.fieldNames())
 
-def archive_ingest_job(spark: SparkSession, archives: DataFrame, out_dir: str) -> DataFrame:
-    """Load the newest archive of each source; a rejected or empty newest archive loads nothing."""
-    load_archives(spark, ingest.newest_archives(archives), out_dir)
-    return read_loaded(spark, out_dir)
+
+def archive_ingest_job(spark: SparkSession, archives: DataFrame, table_dir: str) -> DataFrame:
+    """Load the newest archive of each source; a rejected or empty newest archive empties it."""
+    load_archives(spark, ingest.newest_archives(archives), table_dir)
+    return read_loaded(spark, table_dir)
 
 
 def archive_ingest(spark, folder):
@@ -153,9 +164,11 @@ def archive_ingest(spark, folder):
 
 
 def incremental_refresh_job(spark: SparkSession, sources, probes, state, archives,
-                            out_dir: str) -> DataFrame:
+                            table_dir: str, run_dir: str) -> DataFrame:
     """One refresh run: due sources load their newest archive; state advances after the data.
 
+    Loaded rows go to the lasting per-source tables under `table_dir`; the
+    report and the new version state go to `run_dir`, the state last.
     Returns one report row per source: url, reason, archive_path, n_rows, new_stored_ms.
     """
     due = versions.with_due_reason(sources, probes, state, archives).select(
@@ -163,11 +176,12 @@ def incremental_refresh_job(spark: SparkSession, sources, probes, state, archive
     newest = ingest.newest_archives(archives)
     chosen = newest.join(due.filter(F.col("reason").isNotNull())
                          .select(F.col("url").alias("source_url")), "source_url", "left_semi")
-    audit = load_archives(spark, chosen, f"{out_dir}/data")
-    loaded = read_loaded(spark, f"{out_dir}/data")
-    counts = loaded.groupBy(F.col("source_url").alias("url")).agg(F.count("*").alias("_n"))
+    audit = load_archives(spark, chosen, table_dir)
+    loaded = read_loaded(spark, table_dir)
     picked = audit.select(F.col("source_url").alias("url"), F.col("path").alias("archive_path"),
                           "accepted")
+    counts = (loaded.join(audit.filter("accepted").select("path"), "path", "left_semi")
+              .groupBy(F.col("source_url").alias("url")).agg(F.count("*").alias("_n")))
     report = (due.join(picked, "url", "left").join(counts, "url", "left")
               .select("url", "reason",
                       F.when(F.col("reason").isNotNull(), F.col("archive_path")).alias("archive_path"),
@@ -176,20 +190,21 @@ def incremental_refresh_job(spark: SparkSession, sources, probes, state, archive
                       F.when(F.col("reason").isNotNull() & F.coalesce("accepted", F.lit(False)),
                              F.greatest("stored_ms", "remote_ms"))
                       .otherwise(F.col("stored_ms")).alias("new_stored_ms")))
-    store.write_snapshot(report, f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
+    store.write_snapshot(report, f"{run_dir}/report")
+    report = spark.read.parquet(f"{run_dir}/report")
     # State is written only after the data and the report are committed.
     advanced = report.filter(F.col("new_stored_ms").isNotNull()).select(
         "url", F.col("new_stored_ms").alias("stored_ms"))
     new_state = (state.select("url", "stored_ms").unionByName(advanced)
                  .groupBy("url").agg(F.max("stored_ms").alias("stored_ms")))
-    write_state(spark, new_state, f"{out_dir}/state")
-    store.mark_committed(spark, out_dir)
+    write_state(spark, new_state, f"{run_dir}/state")
+    store.mark_committed(spark, run_dir)
     return report
 
 
 def incremental_refresh(spark, folder):
     """Refresh run: due sources loaded from their newest archive, versions advanced after the data."""
     t = Tables(spark, folder)
+    run = store.new_run_dir(spark, "incremental_refresh")
     return incremental_refresh_job(spark, t.sources, t.probes, t.source_state, t.archives,
-                                   store.new_run_dir(spark, "incremental_refresh"))
+                                   f"{run}/tables", f"{run}/run")

@@ -90,18 +90,23 @@ def source_key(url="source_url"):
     return F.substring(F.sha2(c, 256), 1, 16)
 
 
-def write_partition_versions(df: DataFrame, table_dir: str, by: str) -> str:
+def write_partition_versions(df: DataFrame, table_dir: str, by: str, also_replace=()) -> str:
     """Append `df` to `table_dir` as new versions of the partitions it holds.
 
     Rows land in `<by>=<value>/version=<stamp>/` folders and the stamp is then
     committed under `_commits/`.  Partitions absent from `df` keep their
     current version, so replacing one partition writes only that partition;
-    nothing is copied or deleted.  Returns the committed stamp.
+    nothing is copied or deleted.  Values in `also_replace` (plain strings)
+    get an empty new version when `df` has no rows for them, so they read as
+    empty from now on.  Returns the committed stamp.
     """
     spark = df.sparkSession
     stamp = version_stamp()
     (df.withColumn("version", F.lit(stamp))
      .write.mode("append").partitionBy(by, "version").parquet(table_dir))
+    for value in also_replace:
+        p, fs = _hadoop_path(spark, f"{table_dir}/{by}={value}/version={stamp}")
+        fs.mkdirs(p)
     mark_committed(spark, f"{table_dir}/_commits/{stamp}")
     return stamp
 

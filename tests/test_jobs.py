@@ -26,35 +26,44 @@ def test_refresh_fails_then_loads_then_does_nothing(spark, scratch):
     page = b"<html><body>503</body></html>"
     good = zip_bytes({"data/": b"", "data/p.csv": CSV})
     first = [("l/1/x.zip", URL, dt.datetime(2024, 1, 2), len(page), page)]
+    tables = f"{scratch}/tables"
     r1 = refresh.incremental_refresh_job(spark, sources, probes, state,
-                                         spark.createDataFrame(first, schema.ARCHIVES), f"{scratch}/1")
+                                         spark.createDataFrame(first, schema.ARCHIVES), tables, f"{scratch}/1")
     (row,) = r1.collect()
     assert (row.reason, row.n_rows, row.new_stored_ms) == ("newer", 0, 100)
+    assert refresh.read_loaded(spark, tables).count() == 0
     state1 = spark.read.parquet(f"{scratch}/1/state/source_state")
     second = first + [("l/2/x.zip", URL, dt.datetime(2024, 1, 3), len(good), good)]
     r2 = refresh.incremental_refresh_job(spark, sources, probes, state1,
-                                         spark.createDataFrame(second, schema.ARCHIVES), f"{scratch}/2")
+                                         spark.createDataFrame(second, schema.ARCHIVES), tables, f"{scratch}/2")
     (row,) = r2.collect()
     assert (row.reason, row.archive_path, row.n_rows, row.new_stored_ms) == ("newer", "l/2/x.zip", 2, 200)
-    loaded = refresh.read_loaded(spark, f"{scratch}/2/data")
+    loaded = refresh.read_loaded(spark, tables)
     assert sorted(r.project_id for r in loaded.collect()) == ["P1", "P2"]
-    assert spark.read.parquet(f"{scratch}/2/data/quarantine").collect()[0].reason == "field_count"
+    assert [r.reason for r in refresh.read_quarantine(spark, tables).collect()] == ["field_count"]
     state2 = spark.read.parquet(f"{scratch}/2/state/source_state")
     r3 = refresh.incremental_refresh_job(spark, sources, probes, state2,
-                                         spark.createDataFrame(second, schema.ARCHIVES), f"{scratch}/3")
+                                         spark.createDataFrame(second, schema.ARCHIVES), tables, f"{scratch}/3")
     (row,) = r3.collect()
     assert (row.reason, row.n_rows, row.new_stored_ms) == (None, 0, 200)
+    assert sorted(r.project_id for r in refresh.read_loaded(spark, tables).collect()) == ["P1", "P2"]
 
 
-def test_ingest_uses_newest_archive_only(spark, scratch):
+def test_ingest_replaces_each_source_and_empties_rejected_ones(spark, scratch):
     good = zip_bytes({"data/p.csv": CSV})
     bad = zip_bytes({"data/p.csv": CSV, "../../escape.csv": b"x"})
-    rows = [("a.zip", URL, dt.datetime(2024, 1, 1), len(good), good),
-            ("b.zip", URL, dt.datetime(2024, 1, 2), len(bad), bad)]
-    got = refresh.archive_ingest_job(spark, spark.createDataFrame(rows, schema.ARCHIVES), scratch)
-    assert got.count() == 0
-    audit = spark.read.parquet(f"{scratch}/audit").collect()
-    assert [(r.path, r.accepted) for r in audit] == [("b.zip", False)]
+    other = "https://h/other.zip"
+    first = [("a.zip", URL, dt.datetime(2024, 1, 1), len(good), good),
+             ("o.zip", other, dt.datetime(2024, 1, 1), len(good), good)]
+    got = refresh.archive_ingest_job(spark, spark.createDataFrame(first, schema.ARCHIVES), scratch)
+    assert sorted((r.path, r.project_id) for r in got.collect()) == [
+        ("a.zip", "P1"), ("a.zip", "P2"), ("o.zip", "P1"), ("o.zip", "P2")]
+    again = refresh.archive_ingest_job(spark, spark.createDataFrame(first, schema.ARCHIVES), scratch)
+    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+    newer = first + [("b.zip", URL, dt.datetime(2024, 1, 2), len(bad), bad)]
+    got = refresh.archive_ingest_job(spark, spark.createDataFrame(newer, schema.ARCHIVES), scratch)
+    assert sorted((r.path, r.project_id) for r in got.collect()) == [("o.zip", "P1"), ("o.zip", "P2")]
+    assert {r.source_url for r in refresh.read_quarantine(spark, scratch).collect()} == {other}
 
 
 def test_table_store_round_trip_and_partition_replace(spark, scratch):
@@ -124,7 +133,8 @@ def test_refresh_report_matches_its_parts(spark, scratch, data):
     from oracle import duck
     t = {n: read_table(spark, folder(data), n) for n in ("sources", "probes", "source_state", "archives")}
     report = {r.url: r for r in refresh.incremental_refresh_job(
-        spark, t["sources"], t["probes"], t["source_state"], t["archives"], scratch).collect()}
+        spark, t["sources"], t["probes"], t["source_state"], t["archives"],
+        f"{scratch}/tables", f"{scratch}/run").collect()}
     con = duck(folder(data))
     due = dict(con.execute("""
         WITH rv AS (SELECT url, max(last_modified_ms) AS remote FROM probes
