@@ -100,3 +100,28 @@ def test_load_and_rejects_match_plain_python(spark, data):
     got_rejected = {(r.path, r.entry, r.record_no): r.reason for r in ingest.project_rejects(archives).collect()}
     assert got_rejected == rejected
     assert got_loaded == loaded
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_lines_match_plain_python(spark, data):
+    archives = read_table(spark, folder(data), "archives")
+    accepted = {r.path for r in arc.archive_audit(archives).collect() if r.accepted}
+    expected = {}
+    for path, content in archives.select("path", "content").collect():
+        if path not in accepted:
+            continue
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            for info in z.infolist():
+                if info.filename.endswith("/"):
+                    continue
+                data_bytes = z.read(info)
+                pieces = data_bytes.split(b"\n")
+                if data_bytes.endswith(b"\n"):
+                    pieces = pieces[:-1]
+                for no, raw in enumerate(pieces, start=1):
+                    text = (raw[:-1] if raw.endswith(b"\r") else raw).decode("utf-8", errors="replace")
+                    if no == 1:
+                        text = text.removeprefix("\ufeff")
+                    expected[(path, info.filename, no)] = text
+    got = {(r.path, r.entry, r.line_no): r.line for r in arc.archive_explode(archives).collect()}
+    assert got == expected
