@@ -46,8 +46,9 @@ def upsert_in_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n
     stopped and a rerun changes nothing.
     """
     micros = F.unix_micros("loaded_at")
+    # Bounds only need to be roughly even: a 1% rank error keeps the sketch small.
     bounds = extract.select(micros.alias("t")).approxQuantile(
-        "t", [i / n_batches for i in range(1, n_batches)], 0.0)
+        "t", [i / n_batches for i in range(1, n_batches)], 0.01)
     edges = [None] + sorted(set(int(b) for b in bounds)) + [None]
     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         cond = F.lit(True)
