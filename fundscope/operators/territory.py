@@ -163,3 +163,27 @@ def distinct_subjects_approx(current: DataFrame, rsd: float = 0.01) -> DataFrame
     return rows.groupBy("region").agg(
         F.count("*").alias("n_projects"),
         F.approx_count_distinct("_k", rsd).alias("n_beneficiaries"))
+
+
+def population_coverage(current: DataFrame, areas: DataFrame, population: DataFrame) -> DataFrame:
+    """Share of municipalities and of residents reached by at least one funded project, per region.
+
+    Regions and municipalities come from the population lookup; a municipality
+    is reached when a current project carries its municipality_code.  The
+    macro-area comes from the region lookup (trimmed, case ignored).
+    """
+    reached = (current.filter(F.col("municipality_code").isNotNull())
+               .select("municipality_code").distinct().withColumn("_reached", F.lit(True)))
+    places = (population.select("municipality_code", "region", "population")
+              .join(reached, "municipality_code", "left")
+              .withColumn("_reached", F.coalesce("_reached", F.lit(False))))
+    per_region = places.groupBy("region").agg(
+        F.count("*").alias("n_municipalities"),
+        F.count_if("_reached").alias("n_reached"),
+        F.sum("population").alias("residents"),
+        F.coalesce(F.sum(F.when(F.col("_reached"), F.col("population"))), F.lit(0)).alias("residents_reached"))
+    return (per_region.withColumn("_rk", place_key("region")).join(area_lookup(areas), "_rk", "left")
+            .select("region", "macro_area", "n_municipalities", "n_reached",
+                    ratio("n_reached", "n_municipalities").alias("share_municipalities"),
+                    F.col("residents").cast("bigint"), F.col("residents_reached").cast("bigint"),
+                    ratio("residents_reached", "residents").alias("share_residents")))

@@ -92,6 +92,12 @@ def territory_scorecard(spark, folder):
                                          t.population, AS_OF)
 
 
+def population_coverage(spark, folder):
+    """Share of municipalities and residents reached by at least one funded project, per region."""
+    t = Tables(spark, folder)
+    return territory.population_coverage(current.current_rows(t.projects), t.areas, t.population)
+
+
 def distinct_subjects_approx(spark, folder):
     """Approximate number of distinct beneficiaries per region (within a few percent)."""
     return territory.distinct_subjects_approx(_current(spark, folder))
