@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import delays as dl
+from fundscope.functions.money import ratio
 from fundscope.schema import PHASES
 
 
@@ -88,3 +89,26 @@ def critical_phases_by_sector(current: DataFrame) -> DataFrame:
     return rank_phases(stats, "sector").select(
         "sector", "phase", "n", "mean_days", "stddev_days",
         F.col("duration_rank").cast("int"), F.col("instability_rank").cast("int"))
+
+
+def phase_slippage_chain(current: DataFrame, as_of) -> DataFrame:
+    """Per sector: how often a late design is followed by a late execution, and then a late
+    testing phase, against how often execution slips after an on-time design.
+
+    Phase delays as in `phase_delays`; late means above 0, on time means assessed and
+    not above 0.  Rates are NULL when their base is empty.
+    """
+    rows = current.select("sector", *[dl.phase_delay(p, as_of).alias(p) for p in PHASES])
+    d, e, t = F.col("design"), F.col("execution"), F.col("testing")
+    out = rows.groupBy("sector").agg(
+        F.count("*").alias("n_projects"),
+        F.count_if(d > 0).alias("n_design_late"),
+        F.count_if((d > 0) & (e > 0)).alias("n_then_execution_late"),
+        F.count_if((d > 0) & (e > 0) & (t > 0)).alias("n_then_testing_late"),
+        F.count_if((d <= 0) & e.isNotNull()).alias("_on_time_assessed"),
+        F.count_if((d <= 0) & (e > 0)).alias("_on_time_then_late"))
+    return out.select(
+        "sector", "n_projects", "n_design_late", "n_then_execution_late", "n_then_testing_late",
+        ratio("n_then_execution_late", "n_design_late").alias("execution_late_after_late_design"),
+        ratio("n_then_testing_late", "n_then_execution_late").alias("testing_late_after_both"),
+        ratio("_on_time_then_late", "_on_time_assessed").alias("execution_late_after_on_time_design"))

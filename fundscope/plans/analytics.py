@@ -32,6 +32,11 @@ def late_projects(spark, folder):
     return phases.late_projects(_current(spark, folder), AS_OF)
 
 
+def phase_slippage_chain(spark, folder):
+    """How often a late design phase is followed by late execution and testing, per sector."""
+    return phases.phase_slippage_chain(_current(spark, folder), AS_OF)
+
+
 def phase_duration_stats(spark, folder):
     """Mean and sample deviation of each phase's duration: the instability indicator."""
     return phases.phase_duration_stats(_current(spark, folder))
