@@ -10,11 +10,6 @@ PHASES = ("design", "execution", "testing")
 DATE_KINDS = ("planned_start", "planned_end", "actual_start", "actual_end")
 PHASE_DATE_COLUMNS = [f"{p}_{k}" for p in PHASES for k in DATE_KINDS]
 AMOUNT_COLUMNS = ["public_funding", "net_public_funding", "public_savings", "payments"]
-TEXT_COLUMNS = [
-    "title", "start_date", "region", "province", "municipality", "municipality_code",
-    "beneficiary", "beneficiary_legal_form", "implementer", "implementer_legal_form",
-    "sector", "subsector", "category", "typology", "nature",
-]
 CLASSIFIERS = ("sector", "subsector", "category", "typology", "nature")
 
 
