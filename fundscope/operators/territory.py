@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fundscope.functions import delays as dl
 from fundscope.functions.keys import name_key, place_key
 from fundscope.functions.money import ratio, sum_where_both
+from fundscope.schema import PHASE_DATE_COLUMNS
 
-PHASE_DATES = [f"{p}_{k}" for p in ("design", "execution", "testing")
-               for k in ("planned_start", "planned_end", "actual_start", "actual_end")]
+# The twelve phase dates the delay expressions read.
+PHASE_DATES = PHASE_DATE_COLUMNS
 
 
 def area_lookup(areas: DataFrame) -> DataFrame:
