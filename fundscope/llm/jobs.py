@@ -1,10 +1,14 @@
 """Corpus jobs: each reads the tables of one folder and returns its whole result."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import language_id as lang
-from fundscope.llm import quality
+from fundscope.llm import mixing, packing, quality
+from fundscope.llm import toxicity as tox
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +28,34 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "entropy", "rejected")
 
 
+def toxicity(spark: SparkSession, folder: str, max_labelled: int = 20_000) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents outside a held-out third.
+
+    The classifier is fitted to at most `max_labelled` labelled documents, chosen by a hash of their ids.
+    """
+    docs = _read(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    labels = (_read(spark, folder, "labels").filter(F.col("toxic").isNotNull() & ~held_out)
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    labelled = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic"))
+    found = tox.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), labelled)
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, whether fixed rules fail it and whether it is no outlier."""
     return quality.quality_verdicts(_read(spark, folder, "documents")).drop("lang", "source")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    pieces = mixing.mixed_pieces(_read(spark, folder, "documents"))
+    return (pieces.groupBy("row", "doc_id", "source", "size", "source_size", "target")
+            .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken")).drop("row"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2048 tokens."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(_read(spark, folder, "documents"), ranks_file, with_ids=False)

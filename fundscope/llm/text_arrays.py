@@ -53,9 +53,9 @@ def count_in(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def word_spans(data, bounds):
-    """Start and end of each word in `data`, and the index of its text."""
-    inside = ~SPACE[data]
+def word_spans(data, bounds, between=SPACE):
+    """Start and end of each word in `data`, and the index of its text; `between` marks the bytes that part words."""
+    inside = ~between[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = ~inside[:-1], ~inside[1:]
     filled = np.flatnonzero(np.diff(bounds))
@@ -67,26 +67,32 @@ def word_spans(data, bounds):
     return starts, ends, doc
 
 
-def _sum_hashes(codes, starts, ends):
-    """Position-independent hash of codes[start:end] for each span, from one running sum."""
-    up = np.full(len(codes) + 1, _STEP, np.uint64)
-    down = np.full(len(codes) + 1, _UNSTEP, np.uint64)
+def running_hash(data) -> np.ndarray:
+    """Sums from which `hash_between` derives the hash of any span of bytes or word hashes."""
+    codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
+    up = np.full(len(codes), _STEP, np.uint64)
     np.multiply.accumulate(up, out=up)
-    np.multiply.accumulate(down, out=down)
     total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[:-1], out=total[1:])
+    np.cumsum(codes * up, out=total[1:])
+    return total
+
+
+def hash_between(total, starts, ends):
+    """A hash of each span's content, wherever it stands."""
+    down = np.full(len(total), _UNSTEP, np.uint64)
+    np.multiply.accumulate(down, out=down)
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def span_hashes(data, starts, ends):
     """A hash of the bytes of each span."""
-    return _sum_hashes(_BYTE_CODES[data], starts, ends)
+    return hash_between(running_hash(data), starts, ends)
 
 
 def window_hashes(words, size):
     """A hash of each run of `size` word hashes; there are len(words) - size + 1."""
     starts = np.arange(max(0, len(words) - size + 1))
-    return _sum_hashes(words, starts, starts + size)
+    return hash_between(running_hash(words), starts, starts + size)
 
 
 def inside_one(doc, size):
