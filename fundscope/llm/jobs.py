@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import language_id as lang
-from fundscope.llm import mixing, packing, quality
+from fundscope.llm import mixing, packing, quality, vectors
 from fundscope.llm import toxicity as tox
 
 
@@ -59,3 +59,8 @@ def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None =
     """Where each document's tokens stand in training sequences of 2048 tokens."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(_read(spark, folder, "documents"), ranks_file, with_ids=False)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among the embeddings of each label."""
+    return vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"))
