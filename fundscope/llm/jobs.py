@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import language_id as lang
-from fundscope.llm import mixing, packing, quality, vectors
+from fundscope.llm import minhash, mixing, packing, quality, vectors
 from fundscope.llm import toxicity as tox
 
 
@@ -64,3 +64,8 @@ def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None =
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among the embeddings of each label."""
     return vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return minhash.near_duplicates(_read(spark, folder, "documents"))

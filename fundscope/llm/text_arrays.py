@@ -25,14 +25,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-def slices(batches, column="text", max_bytes=SLICE_BYTES):
-    """Cut record batches so that each piece holds about `max_bytes` of text (one long text may exceed it)."""
+def slices(batches, column="text", max_bytes=SLICE_BYTES, max_rows=1 << 20):
+    """Cut record batches into pieces of about `max_bytes` of text (one long text may exceed it) and `max_rows` rows."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes, dtype=np.int64) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+        full = np.arange(batch.num_rows) // max_rows
+        cuts = [0, *(np.flatnonzero(np.diff(piece) | np.diff(full)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
 
