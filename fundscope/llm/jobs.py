@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import language_id as lang
-from fundscope.llm import minhash, mixing, packing, quality, vectors
+from fundscope.llm import minhash, mixing, packing, quality, repeats, vectors
 from fundscope.llm import toxicity as tox
 
 
@@ -69,3 +69,9 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return minhash.near_duplicates(_read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document holds."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, with_text=False)

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
@@ -123,6 +123,32 @@ def _linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFra
             .filter(common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
 
 
+def _mixed(members: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
+    """The members of groups that hold several components, with `main`, the group's largest component."""
+    placed = members.join(part, "doc_id")
+    sizes = placed.groupBy(*keys, "component").count()
+    largest = (sizes.groupBy(*keys).agg(F.max_by("component", F.struct("count", "component")).alias("main"),
+                                        F.count("*").alias("_parts")).filter("_parts > 1"))
+    return placed.join(largest.drop("_parts"), keys)
+
+
+def _unconnected(elements: DataFrame, part: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) in different components that can reach the similarity.
+
+    Similar documents share one of their rarest elements: of n elements, all but similarity * n,
+    and one more.  A passage that many documents hold is not rare, so it makes no pairs.
+    """
+    rows = elements.select("doc_id", F.size("elements").alias("_n"), F.explode("elements").alias("element"))
+    rows = rows.join(rows.groupBy("element").agg(F.count("*").alias("_docs")), "element")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("_docs", "element"))
+    rare = (rows.withColumn("_place", place)
+            .filter((F.col("_place") <= F.col("_n") - F.ceil(similarity * F.col("_n")) + 1) & (F.col("_docs") > 1)))
+    groups = cut_lineage(_mixed(rare.select("element", "doc_id"), part, ["element"]))
+    left = groups.filter("component != main").select("element", F.col("doc_id").alias("_l"), F.col("component").alias("_c"))
+    return (left.join(groups, "element").filter("_c != component")
+            .select(F.least("_l", "doc_id").alias("a"), F.greatest("_l", "doc_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, rows: int = 8) -> DataFrame:
     """Groups of documents connected by near copies.
 
@@ -133,8 +159,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
 
     Documents with equal words are compared once for all.  Two others are compared if one of `bands` groups of
     `rows` signature values agrees, which misses about 1 in 1,500 pairs at a similarity of 0.8 and far
-    fewer above.  In each such bucket all are first compared with the smallest doc_id; what this
-    leaves unconnected is then compared pair by pair, so no link is lost and large groups stay cheap.
+    fewer above.  In each such bucket all are first compared with the smallest doc_id.  Documents of buckets that this
+    leaves in several parts are then compared wherever they share a rare shingle, so no link is
+    lost, and neither large groups of copies nor common passages lead to all pairs.
     """
     signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sign(bands, rows), "doc_id long, n_words long, content long, bands array<long>"))
@@ -153,15 +180,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
     ends = [F.col("a").alias("src"), F.col("b").alias("dst")]
     part = cut_lineage(connected_components(nodes, links.select(*ends)).select(F.col("node_id").alias("doc_id"), "component"))
 
-    # Pairs of one bucket in different components: all but its largest component against everything else.
-    placed = shared.join(part, "doc_id")
-    sizes = placed.groupBy("band", "key", "component").count()
-    largest = (sizes.groupBy("band", "key").agg(F.max_by("component", F.struct("count", "component")).alias("_main"),
-                                                F.count("*").alias("_parts")).filter("_parts > 1"))
-    mixed = placed.join(largest, ["band", "key"])
-    left = mixed.filter("component != _main").select("band", "key", F.col("doc_id").alias("_l"), F.col("component").alias("_cl"))
-    rest = (left.join(mixed, ["band", "key"]).filter("_cl != component AND _l != first AND doc_id != first")
-            .select(F.least("_l", "doc_id").alias("a"), F.greatest("_l", "doc_id").alias("b")).distinct())
+    mixed = _mixed(shared.select("band", "key", "doc_id"), part, ["band", "key"]).select("doc_id").distinct()
+    rest = _unconnected(elements.join(mixed, "doc_id", "left_semi"), part, similarity)
     more = cut_lineage(_linked(rest, elements, similarity))
     if not more.isEmpty():
         part = connected_components(nodes, links.union(more).select(*ends)).select(F.col("node_id").alias("doc_id"), "component")
