@@ -10,11 +10,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import text_arrays as ta
+from fundscope.llm.groups import in_parts, lowest_connected, marked, pairs_of_block
 from fundscope.operators.graph import connected_components
 
 SHINGLE = 5
@@ -120,33 +121,34 @@ def _linked(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFra
     left, right = (elements.select(F.col("doc_id").alias(c), F.col("elements").alias(f"_{c}")) for c in "ab")
     common = F.size(F.array_intersect("_a", "_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .filter(common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
-
-
-def _mixed(members: DataFrame, part: DataFrame, keys: list[str]) -> DataFrame:
-    """The members of groups that hold several components, with `main`, the group's largest component."""
-    placed = members.join(part, "doc_id")
-    sizes = placed.groupBy(*keys, "component").count()
-    largest = (sizes.groupBy(*keys).agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                        F.count("*").alias("_parts")).filter("_parts > 1"))
-    return placed.join(largest.drop("_parts"), keys)
-
-
-def _unconnected(elements: DataFrame, part: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a, b) in different components that can reach the similarity.
-
-    Similar documents share one of their rarest elements: of n elements, all but similarity * n,
-    and one more.  A passage that many documents hold is not rare, so it makes no pairs.
-    """
-    rows = elements.select("doc_id", F.size("elements").alias("_n"), F.explode("elements").alias("element"))
-    rows = rows.join(rows.groupBy("element").agg(F.count("*").alias("_docs")), "element")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("_docs", "element"))
-    rare = (rows.withColumn("_place", place)
-            .filter((F.col("_place") <= F.col("_n") - F.ceil(similarity * F.col("_n")) + 1) & (F.col("_docs") > 1)))
-    groups = cut_lineage(_mixed(rare.select("element", "doc_id"), part, ["element"]))
-    left = groups.filter("component != main").select("element", F.col("doc_id").alias("_l"), F.col("component").alias("_c"))
-    return (left.join(groups, "element").filter("_c != component")
-            .select(F.least("_l", "doc_id").alias("a"), F.greatest("_l", "doc_id").alias("b")).distinct())
+            .filter(common >= similarity * (F.size("_a") + F.size("_b") - common) - 1e-9).select("a", "b"))
+
+
+def _compare(similarity):
+    def run(block: pa.Table) -> pa.Table:
+        """For each document of a block, the smallest one that it is connected with there."""
+        ids = block.column("doc_id").to_numpy()
+        lists = block.column("elements").combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        doc = np.repeat(np.arange(len(ids)), size)
+        _, column, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        twice = count[column] > 1
+        doc, column = doc[twice], (np.cumsum(count > 1) - 1)[column[twice]]
+        order = np.argsort(column)
+        doc, column = doc[order], column[order]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        width = 4096
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            own = slice(*np.searchsorted(column, [start, start + width]))
+            holds = np.zeros((len(ids), width), np.float32)
+            holds[doc[own], column[own] - start] = 1
+            common += holds @ holds.T
+        common = common.astype(np.float64)
+        near = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
+        a, b = pairs_of_block(near, *(block.column(c).to_numpy() for c in ("part", "low", "high")))
+        root = lowest_connected(ids, a, b)
+        return pa.table({"a": root[root != ids], "b": ids[root != ids]})
+    return run
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, rows: int = 8) -> DataFrame:
@@ -159,9 +161,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
 
     Documents with equal words are compared once for all.  Two others are compared if one of `bands` groups of
     `rows` signature values agrees, which misses about 1 in 1,500 pairs at a similarity of 0.8 and far
-    fewer above.  In each such bucket all are first compared with the smallest doc_id.  Documents of buckets that this
-    leaves in several parts are then compared wherever they share a rare shingle, so no link is
-    lost, and neither large groups of copies nor common passages lead to all pairs.
+    fewer above.  In each such bucket all are first compared with the smallest doc_id.  The members of
+    buckets that this leaves in several parts are then all compared with each other, in blocks
+    that return what is connected and never pairs.
     """
     signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sign(bands, rows), "doc_id long, n_words long, content long, bands array<long>"))
@@ -171,8 +173,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
     members = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("_n")).filter("_n > 1")
     shared = cut_lineage(members.join(buckets.drop("_n"), ["band", "key"]))
-    wanted = shared.select("doc_id").distinct()
-    elements = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    wanted = cut_lineage(shared.select("doc_id").distinct())
+    elements = cut_lineage(marked(docs.select("doc_id", "text"), wanted, "doc_id")
                            .mapInArrow(_elements, "doc_id long, elements array<long>"))
     nodes = wanted.select(F.col("doc_id").alias("node_id"))
     stars = shared.filter("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -180,9 +182,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
     ends = [F.col("a").alias("src"), F.col("b").alias("dst")]
     part = cut_lineage(connected_components(nodes, links.select(*ends)).select(F.col("node_id").alias("doc_id"), "component"))
 
-    mixed = _mixed(shared.select("band", "key", "doc_id"), part, ["band", "key"]).select("doc_id").distinct()
-    rest = _unconnected(elements.join(mixed, "doc_id", "left_semi"), part, similarity)
-    more = cut_lineage(_linked(rest, elements, similarity))
+    keys = ["band", "key"]
+    placed = shared.join(part, "doc_id")
+    parted = placed.groupBy(*keys).agg((F.min("component") < F.max("component")).alias("_parted")).filter("_parted")
+    blocks = in_parts(placed.join(parted, keys).select(*keys, "doc_id"), keys, "doc_id", 500)
+    more = cut_lineage(blocks.join(elements, "doc_id").groupBy(*keys, "low", "high")
+                       .applyInArrow(_compare(similarity), "a long, b long").distinct())
     if not more.isEmpty():
         part = connected_components(nodes, links.union(more).select(*ends)).select(F.col("node_id").alias("doc_id"), "component")
     found = classes.join(part, classes["rep"] == part["doc_id"], "left").select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
 from fundscope.llm import text_arrays as ta
+from fundscope.llm.groups import marked
 
 
 def _first_lowest(rank, width):
@@ -33,7 +34,7 @@ def _first_lowest(rank, width):
     return at
 
 
-def _edges(length, k):
+def _edges(length, k, whole):
     def run(batches):
         for batch in ta.slices(batches):
             data, bounds = ta.utf8(batch.column("text"))
@@ -55,17 +56,23 @@ def _edges(length, k):
             begin = windows[first]
             total = ta.running_hash(words)
             around = ta.hash_between(total, begin, begin + count + length - 1)
+            base = [pa.array(kmers[chosen[first]].view(np.int64)), pa.array(ids[doc[begin]]), pa.array(around.view(np.int64))]
+            if not whole:
+                yield pa.RecordBatch.from_arrays(base, names=["node", "doc_id", "around"])
+                continue
             # 32 bits tell the windows around one k-mer apart; the k-mer has 64 more.
             short = (ta.window_hashes(words, length)[windows] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             own = np.searchsorted(doc, doc[begin])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kmers[chosen[first]].view(np.int64)), pa.array(ids[doc[begin]]),
-                 pa.array((begin - own).astype(np.int32)), pa.array(around.view(np.int64)),
+                [*base, pa.array((begin - own).astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(np.append(first, len(windows)), pa.int32()), pa.array(short))],
-                names=["node", "doc_id", "start", "around", "windows"])
+                names=["node", "doc_id", "around", "start", "windows"])
     return run
 
 
+_EDGE = "node long, doc_id long, around long"
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
     """The words of each document that an earlier document also holds, as spans.
 
@@ -73,12 +80,15 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
     between these word numbers also starts in a document with a smaller doc_id.  Documents without
     any are left out.
     """
-    edges = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _edges(length, k), "node long, doc_id long, start int, around long, windows array<int>"))
-    nodes = edges.groupBy("node").agg(
+    texts = docs.select("doc_id", "text")
+    brief = texts.mapInArrow(_edges(length, k, False), _EDGE)
+    nodes = cut_lineage(brief.groupBy("node").agg(
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
-        (F.min("around") != F.max("around")).alias("branches")).filter("_first < _last")
-    shared = cut_lineage(edges.join(nodes.drop("_last"), "node"))
+        (F.min("around") != F.max("around")).alias("branches")).filter("_first < _last").drop("_last"))
+    # Only documents with a shared k-mer are read again for their windows.
+    holders = marked(brief, nodes, "node").select("doc_id").distinct()
+    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", start int, windows array<int>")
+    shared = cut_lineage(marked(edges, nodes, "node").join(nodes, "node"))
     whole = (shared.filter("NOT branches AND doc_id > _first")
              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.size("windows") - 1).alias("last")))
     # Equal surroundings need one comparison only, made for the smallest doc_id that has them.
@@ -140,8 +150,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     without `with_text`, kept_sha256: the SHA-256 of the kept words joined by spaces.  Runs are judged on
     the texts as given, not on what is left of them.  A null text has no words.
     """
-    spans = repeated_spans(docs, length)
-    rows = docs.join(spans, "doc_id", "left")
+    spans = cut_lineage(repeated_spans(docs, length))
+    none = F.lit(None).cast(spans.schema["spans"].dataType)
+    rows = (marked(docs, spans, "doc_id").join(spans, "doc_id", "left").select(*docs.columns, "spans")
+            .unionByName(marked(docs, spans, "doc_id", among=False).withColumn("spans", none)))
     keys = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
     last = "text string" if with_text else "kept_sha256 string"
     return rows.mapInArrow(_strip(length, with_text), ", ".join([*keys, "n_words long, n_removed long", last]))
