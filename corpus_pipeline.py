@@ -11,12 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm import language_id, minhash, mixing, packing
+from fundscope.llm import language_id, minhash, mixing, packing, repeats
+from fundscope.llm.jobs import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones are written in."""
-    found = language_id.identify(docs, docs)
+    found = language_id.identify(docs, docs, with_text=True)
     return found.filter(~F.col("rejected")).select(docs.columns)
 
 
@@ -26,6 +27,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document holds; documents of which nothing is left go."""
+    found = repeats.remove_repeats(docs)
+    found = found.filter("n_removed = 0 OR n_removed < n_words")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights, repeating or leaving out parts of documents."""
     return mixing.mixed_documents(docs)
@@ -39,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("language", keep_known_languages),
     ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
     ("source mix", mix_sources),
     ("packing", pack_sequences),
 ]
@@ -46,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result and reading it back."""
-    home = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    home = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{home}/{i}")

@@ -1,13 +1,14 @@
 """Corpus jobs: each reads the tables of one folder and returns its whole result."""
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.functions.lineage import cut_lineage
+from fundscope.functions.lineage import cut_lineage, ensure_checkpoint_dir
 from fundscope.llm import language_id as lang
-from fundscope.llm import minhash, mixing, packing, quality, repeats, vectors
+from fundscope.llm import html_text, minhash, mixing, packing, quality, repeats, vectors, warc
 from fundscope.llm import toxicity as tox
 
 
@@ -15,6 +16,12 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, for tables written between the steps of a job."""
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def _fold(parts: int):
     """A lasting split of the documents: the remainder of the id's CRC-32."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -75,3 +82,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier document holds."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, with_text=False)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(_read(spark, folder, "pages"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every web page to compressed WARC archives and list the records read back from them."""
+    home = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(warc.find_revisits(_read(spark, folder, "pages"))).write.parquet(home)
+    found = warc.read_archives(spark.read.parquet(home), with_payload=False)
+    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "error")

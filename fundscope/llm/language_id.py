@@ -175,7 +175,7 @@ def learn(labelled: DataFrame) -> LanguageModels:
 _OUT = "lang_pred string, score double, entropy double, next_entropy double, letters long"
 
 
-def _predict(shared):
+def _predict(shared, with_text):
     def predict(batches):
         m = pickle.loads(shared.value)
         for batch in ta.slices(batches):
@@ -188,7 +188,7 @@ def _predict(shared):
             known = (size > 0) & bool(m.langs)
             score = np.where(known, 1 / np.maximum(np.exp(-gap).sum(axis=1), 1), 0.0)
             langs = np.array([*m.langs, UNKNOWN], dtype=object)[np.where(known, best, len(m.langs))]
-            names = [c for c in batch.schema.names if c != "text"]
+            names = [c for c in batch.schema.names if with_text or c != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in names), pa.array(langs, pa.string()), pa.array(score),
                  *(pa.array(np.where(known, x, np.nan), from_pandas=True) for x in (lowest, later)), pa.array(size)],
@@ -196,15 +196,15 @@ def _predict(shared):
     return predict
 
 
-def _score(docs: DataFrame, shared) -> DataFrame:
-    keys = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(_predict(shared), ", ".join([*keys, _OUT]))
+def _score(docs: DataFrame, shared, with_text: bool = False) -> DataFrame:
+    keys = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if with_text or f.name != "text"]
+    return docs.mapInArrow(_predict(shared, with_text), ", ".join([*keys, _OUT]))
 
 
-def identify(docs: DataFrame, learn_from: DataFrame, check_share: int = 50) -> DataFrame:
+def identify(docs: DataFrame, learn_from: DataFrame, check_share: int = 50, with_text: bool = False) -> DataFrame:
     """Predict the language of every text.
 
-    `docs` has a `text` column; its other columns are passed through and never used.
+    `docs` has a `text` column, returned if `with_text`; its other columns are passed through and never used.
     `learn_from` has `text` and `lang`.  Adds `lang_pred` (`und` for a text that is null or has
     no letter, or if no language was learned), `score` (0 to 1), `entropy` (per letter), `letters` and
     `rejected`.
@@ -222,6 +222,6 @@ def identify(docs: DataFrame, learn_from: DataFrame, check_share: int = 50) -> D
     limits = (_score(labelled.filter(aside), shared).filter(F.col("lang") == F.col("lang_pred"))
               .groupBy("lang_pred").agg(F.avg("next_entropy").alias("_limit")))
     above = F.col("entropy") > F.col("_limit") + 2 / F.sqrt("letters")
-    return (_score(docs, shared).join(F.broadcast(limits), "lang_pred", "left")
+    return (_score(docs, shared, with_text).join(F.broadcast(limits), "lang_pred", "left")
             .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | F.coalesce(above, F.lit(False)))
             .drop("_limit", "next_entropy"))
