@@ -64,5 +64,6 @@ def upsert_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     spark = batch.sparkSession
     if store.batch_committed(spark, table_dir, batch_id):
         return
-    stored = _stored(spark, table_dir).select("project_id", "extracted_at")
+    # An earlier attempt at this batch may have written its rows without finishing: don't compare with those.
+    stored = _stored(spark, table_dir, upto=batch_id - 1).select("project_id", "extracted_at")
     store.commit_batch(winning_rows(batch, stored), table_dir, batch_id)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundscope import AS_OF, schema
 from fundscope.operators import current_table, dashboard, territory, versions
@@ -17,12 +18,12 @@ from fundscope.sources.tables import Tables
 def store_current(current: DataFrame, table_dir: str) -> DataFrame:
     """Store current projects partitioned by region and read the table back.
 
-    The partition column is a copy of region, so the stored rows keep region
-    exactly (an empty region and a NULL one would share a partition folder).
+    The partition column marks each region's name, so an empty region and a NULL
+    one have partitions of their own, and the stored rows keep region exactly.
     Writing only some regions' rows replaces just those regions' partitions.
     """
     spark = current.sparkSession
-    store.write_partition_versions(current.withColumn("region_part", F.col("region")),
+    store.write_partition_versions(current.withColumn("region_part", F.coalesce(F.concat(F.lit("_"), "region"), F.lit("null"))),
                                    table_dir, "region_part")
     return read_stored(spark, table_dir)
 
@@ -38,25 +39,53 @@ def table_store(spark, folder):
                          f"{store.new_run_dir(spark, 'table_store')}/projects_current")
 
 
-def upsert_in_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n_batches: int = 4):
-    """Apply the extract to the stored table in loaded_at order, batch by batch.
+PLAN = T.StructType([T.StructField("first_batch", T.LongType()), T.StructField("n_rows", T.LongType()),
+                     T.StructField("latest", T.LongType()), T.StructField("bounds", T.ArrayType(T.LongType()))])
 
-    Batch bounds are loaded_at quantiles (a handful of values on the driver);
-    a batch already committed is skipped, so a stopped run resumes where it
-    stopped and a rerun changes nothing.
-    """
+
+def _plan_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n_batches: int, first_batch: int) -> str:
+    """Store the loaded_at bounds of new batches and what the extract held when they were drawn."""
     micros = F.unix_micros("loaded_at")
     # Bounds only need to be roughly even: a 1% rank error keeps the sketch small.
     bounds = extract.select(micros.alias("t")).approxQuantile(
         "t", [i / n_batches for i in range(1, n_batches)], 0.01)
-    edges = [None] + sorted(set(int(b) for b in bounds)) + [None]
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > lo)
-        if hi is not None:
-            cond = cond & (micros <= hi)
-        current_table.upsert_batch(extract.filter(cond), table_dir, i)
+    n_rows, latest = extract.agg(F.count("*"), F.max(micros)).first()
+    path = f"{table_dir}/_plans/{first_batch:012d}_{store.version_stamp()}"
+    store.write_snapshot(spark.createDataFrame(
+        [(first_batch, n_rows, latest, sorted(set(int(b) for b in bounds)))], PLAN), path)
+    store.mark_committed(spark, path)
+    return path
+
+
+def upsert_in_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n_batches: int = 4):
+    """Apply the extract to the stored table in loaded_at order, batch by batch.
+
+    Batch bounds are loaded_at quantiles, stored with the table before the first batch.  A run
+    that stopped is resumed with the same bounds from its last committed batch.  An extract
+    that has changed since gets new batches after the old ones, which add only rows that are
+    newer than those stored; a rerun over the same extract changes nothing.
+    """
+    micros = F.unix_micros("loaded_at")
+
+    def apply(plan):
+        edges = [None, *plan["bounds"], None]
+        for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (micros > lo)
+            if hi is not None:
+                cond = cond & (micros <= hi)
+            current_table.upsert_batch(extract.filter(cond), table_dir, plan["first_batch"] + i)
+        return plan["first_batch"] + len(edges) - 1
+
+    path, following = store.latest_committed(spark, f"{table_dir}/_plans"), 0
+    if path:
+        plan = store.read_snapshot(spark, path, PLAN).first()
+        following = apply(plan)
+        if (plan["n_rows"], plan["latest"]) == tuple(extract.agg(F.count("*"), F.max(micros)).first()):
+            return current_table.read_current(spark, table_dir)
+    path = _plan_batches(spark, extract, table_dir, n_batches, following)
+    apply(store.read_snapshot(spark, path, PLAN).first())
     return current_table.read_current(spark, table_dir)
 
 
