@@ -35,7 +35,10 @@ def parse_amount(text):
     """'1.234,56' -> Decimal('1234.56'); None when the text is not an amount."""
     if not AMOUNT_PATTERN.match(text):
         return None
-    value = Decimal(text.replace(".", "").replace(",", ".")).quantize(CENT, ROUND_HALF_UP)
+    whole, _, cents = text.replace(".", "").partition(",")
+    if len(whole.lstrip("-0")) > 16:
+        return None
+    value = Decimal(f"{whole}.{cents or 0}").quantize(CENT, ROUND_HALF_UP)
     return value if abs(value) < AMOUNT_LIMIT else None
 
 

@@ -109,14 +109,15 @@ QUARANTINE = T.StructType([
 LOADED_COLUMNS = ["source_url"] + ingest.LOADED_COLUMNS
 
 
-def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str) -> DataFrame:
+def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str,
+                  empty_rejected: bool = True) -> DataFrame:
     """Audit, unpack and parse the chosen archives (at most one per source) into `table_dir`.
 
     Every typed record is staged once in a run folder (`_runs/`), so archives
     are parsed a single time.  Valid rows go to `projects` and failed records
     to `quarantine`, both kept per source as partition versions: each chosen
     source's partition is replaced by this run's rows, or emptied when its
-    archive was rejected or held no valid record; other sources keep theirs.
+    archive held no valid record or, with `empty_rejected`, was rejected; other sources keep theirs.
     Returns the audit of the chosen archives: source_url, path, accepted, ...
     """
     run_dir = store.new_version(f"{table_dir}/_runs")
@@ -129,7 +130,8 @@ def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str) -> Dat
     store.write_snapshot(typed, f"{run_dir}/records")
     records = spark.read.parquet(f"{run_dir}/records")
     # One key per chosen source: a handful of strings, bounded by the number of sources.
-    keys = [r[0] for r in audit.select(store.source_key()).distinct().collect()]
+    replaced = audit if empty_rejected else audit.filter("accepted")
+    keys = [r[0] for r in replaced.select(store.source_key()).distinct().collect()]
     store.write_partition_versions(records.filter(F.col("reason").isNull())
                                    .select(*LOADED_COLUMNS, "source_key"),
                                    f"{table_dir}/projects", "source_key", keys)
@@ -176,7 +178,8 @@ def incremental_refresh_job(spark: SparkSession, sources, probes, state, archive
     newest = ingest.newest_archives(archives)
     chosen = newest.join(due.filter(F.col("reason").isNotNull())
                          .select(F.col("url").alias("source_url")), "source_url", "left_semi")
-    audit = load_archives(spark, chosen, table_dir)
+    # A failed download leaves the source's rows and version as they are.
+    audit = load_archives(spark, chosen, table_dir, empty_rejected=False)
     loaded = read_loaded(spark, table_dir)
     picked = audit.select(F.col("source_url").alias("url"), F.col("path").alias("archive_path"),
                           "accepted")

@@ -9,7 +9,9 @@ typing runs beside the record split (see `fundscope.operators.ingest`).
 
 import csv
 import io
+import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, Column
@@ -29,14 +31,15 @@ def _names(content):
         return None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            return [i.filename for i in z.infolist()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            # Reads every entry, so that a damaged one can't stop a load later.
+            return None if z.testzip() else [i.filename for i in z.infolist()]
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
         return None
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
 def zip_entry_names(content: pd.Series) -> pd.Series:
-    """Names of all entries (folders included) of each ZIP; NULL when not a readable ZIP."""
+    """Names of all entries (folders included) of each ZIP; NULL when not a readable ZIP or when an entry is damaged."""
     return content.map(_names)
 
 
@@ -124,6 +127,9 @@ RECORD_HEAD = [
     T.StructField("record_no", T.IntegerType()), T.StructField("n_fields", T.IntegerType())]
 
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
+RETURN_MARK = "\U0010ffff"  # a code point that no text may hold
+
 # Header names that do not map to a column by lower-casing.
 HEADER_RENAMES = {
     "PROJECT_CODE": "project_id",
@@ -148,6 +154,7 @@ def records_reader(columns, convert, out_schema, passthrough=()):
     names = out_schema.fieldNames()
 
     def read(batches):
+        csv.field_size_limit(1 << 31)  # a field may be as long as its file
         out = []
         for pdf in batches:
             extra_cols = [pdf[c] for c in passthrough]
@@ -158,13 +165,16 @@ def records_reader(columns, convert, out_schema, passthrough=()):
                             continue
                         with z.open(info) as raw:
                             text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace",
-                                                    newline="")
-                            rows = csv.reader(text, delimiter=";", quotechar='"', doublequote=True)
+                                                    newline="\n")
+                            # The csv module takes a lone carriage return for a line end; here it is text.
+                            lines = (LONE_RETURN.sub(RETURN_MARK, line) for line in text)
+                            rows = csv.reader(lines, delimiter=";", quotechar='"', doublequote=True)
                             header = None
                             no = 0
                             for rec in rows:
                                 if not rec:
                                     continue
+                                rec = [v.replace(RETURN_MARK, "\r") for v in rec]
                                 if header is None:
                                     header = [column_for_header(h) for h in rec]
                                     pos = {c: i for i, c in reversed(list(enumerate(header)))}

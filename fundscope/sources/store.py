@@ -85,9 +85,9 @@ def read_snapshot(spark: SparkSession, path: str, schema, columns=None) -> DataF
 
 
 def source_key(url="source_url"):
-    """Short stable partition key for a source URL (URLs are too long for folder names)."""
+    """Partition key for a source URL: its SHA-256 (URLs are too long for folder names)."""
     c = F.col(url) if isinstance(url, str) else url
-    return F.substring(F.sha2(c, 256), 1, 16)
+    return F.sha2(c, 256)
 
 
 def write_partition_versions(df: DataFrame, table_dir: str, by: str, also_replace=()) -> str:
