@@ -78,7 +78,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rounds:
     adj = _both_directions(edges)
     strength = adj.groupBy("u").agg(F.sum("weight").alias("_strength"))
     adj = (adj.join(strength, "u").select("u", "v", (F.col("weight") / F.col("_strength")).alias("share"))
-           .repartition("u").persist(StorageLevel.MEMORY_AND_DISK))
+           .persist(StorageLevel.MEMORY_AND_DISK))
     linked = strength.select(F.col("u").alias("node_id"), F.lit(True).alias("_linked"))
     base = nodes.select("node_id", "role").join(linked, "node_id", "left")
     counts = {r["role"]: (r["n"], r["n_dangling"]) for r in base.groupBy("role").agg(
@@ -153,18 +153,14 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Components by alternating large-star and small-star steps (Kiveris et al., 2014)
     until the edges form stars around each component's smallest node_id."""
     nodes = cut_lineage(nodes.select("node_id"))
     e = cut_lineage(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                     .filter(F.col("a") != F.col("b")))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError("connected components did not converge")
     root = e.select(F.greatest("a", "b").alias("node_id"), F.least("a", "b").alias("root"))
     comp = (nodes.select("node_id").join(root, "node_id", "left")
             .select("node_id", F.coalesce("root", "node_id").alias("component")))
@@ -197,8 +193,7 @@ def community_profile(member_rows: DataFrame, current: DataFrame, nodes: DataFra
 def tax_code_name_conflicts(project_subjects: DataFrame) -> DataFrame:
     code = F.trim("tax_code")
     rows = (project_subjects.filter(code.isNotNull() & (code != ""))
-            .select(code.alias("tax_code"), "project_id", name_key("subject_name").alias("_k"))
-            .filter(F.col("_k") != ""))
+            .select(code.alias("tax_code"), "project_id", F.nullif(name_key("subject_name"), F.lit("")).alias("_k")))
     out = rows.groupBy("tax_code").agg(F.array_sort(F.collect_set("_k")).alias("names"),
                                        F.count_distinct("project_id").alias("n_projects"))
     return (out.withColumn("n_names", F.size("names").cast("bigint")).filter(F.col("n_names") >= 2)

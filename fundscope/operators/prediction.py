@@ -61,14 +61,15 @@ def _prepared(features: DataFrame) -> DataFrame:
     return out
 
 
-def delay_pipeline() -> Pipeline:
+def delay_pipeline(numeric=tuple(NUMERIC)) -> Pipeline:
+    """Classifier stages; `numeric` names the numeric features that have a value to learn from."""
     idx = [f"_{c}_idx" for c in CATEGORICAL]
     vec = [f"_{c}_vec" for c in CATEGORICAL]
-    imp = [f"_{c}_imp" for c in NUMERIC]
+    imp = [f"_{c}_imp" for c in numeric]
     return Pipeline(stages=[
         StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        Imputer(inputCols=[f"_{c}" for c in NUMERIC], outputCols=imp, strategy="median"),
+        *([Imputer(inputCols=[f"_{c}" for c in numeric], outputCols=imp, strategy="median")] if numeric else []),
         VectorAssembler(inputCols=vec + imp + [f"_{c}_missing" for c in NUMERIC], outputCol="_features"),
         # Features are standardised inside the solver (standardization=True).
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01,
@@ -92,7 +93,8 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 def fit_period(features: DataFrame, train_period: str):
     train = _prepared(features).filter((F.col("period") == train_period) & (F.col("split") == "train"))
-    return delay_pipeline().fit(train)
+    known = train.agg(*(F.count(f"_{c}").alias(c) for c in NUMERIC)).first()
+    return delay_pipeline([c for c in NUMERIC if known[c]]).fit(train)
 
 
 def delay_predict(features: DataFrame) -> DataFrame:
@@ -159,7 +161,10 @@ def delay_model_eval(features: DataFrame, scored: DataFrame) -> DataFrame:
     conf = scored.groupBy("period").agg(
         F.count_if((pred == 1) & (lab == 1)).alias("tp"), F.count_if((pred == 1) & (lab == 0)).alias("fp"),
         F.count_if((pred == 0) & (lab == 0)).alias("tn"), F.count_if((pred == 0) & (lab == 1)).alias("fn"))
-    return (conf.join(sizes, "period").join(roc_auc(scored, "period"), "period")
+    modelled = (features.filter(F.col("split") == "train").groupBy("period")
+                .agg(F.count_distinct("label").alias("_k")).filter(F.col("_k") == 2).select("period"))
+    return (modelled.join(sizes, "period").join(conf, "period", "left").join(roc_auc(scored, "period"), "period", "left")
+            .fillna(0, ["tp", "fp", "tn", "fn"])
             .select("period", "n_train", "n_test", "tp", "fp", "tn", "fn",
                     ratio("tp", F.col("tp") + F.col("fp")).alias("precision"),
                     ratio("tp", F.col("tp") + F.col("fn")).alias("recall"), "auc"))
