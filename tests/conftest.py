@@ -5,12 +5,6 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -2,11 +2,19 @@
 
 import datetime as dt
 import io
+import os
 import zipfile
 from decimal import Decimal
 
 from fundscope import schema
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def folder(name: str) -> str:
+    """Folder of one set of test tables."""
+    return os.path.join(DATA_DIR, name)
+
 
 def projects(spark, rows):
     """Project rows given as dicts; missing columns are NULL."""

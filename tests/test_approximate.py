@@ -9,7 +9,7 @@ from fundscope.operators import finance, territory
 from fundscope.operators.current import current_rows
 from fundscope.sources.tables import read_table
 from oracle import duck
-from conftest import folder
+from helpers import folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

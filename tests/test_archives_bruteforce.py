@@ -12,7 +12,7 @@ import pytest
 from fundscope.operators import ingest
 from fundscope.sources import archives as arc
 from fundscope.sources.tables import read_table
-from conftest import folder
+from helpers import folder
 
 
 def escapes(name):

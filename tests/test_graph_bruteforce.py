@@ -6,7 +6,7 @@ import pytest
 
 from fundscope.operators import graph
 from fundscope.sources.tables import read_table
-from conftest import folder
+from helpers import folder
 
 
 @pytest.fixture(scope="module")

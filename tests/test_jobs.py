@@ -11,7 +11,7 @@ from fundscope.operators import ingest
 from fundscope.plans import refresh, storage
 from fundscope.sources import archives as arc
 from fundscope.sources.tables import read_table
-from conftest import folder
+from helpers import folder
 from helpers import zip_bytes
 
 URL = "https://h/x.zip"

@@ -6,7 +6,7 @@ from fundscope import AS_OF
 from fundscope.operators import prediction
 from fundscope.operators.current import current_rows
 from fundscope.sources.tables import read_table
-from conftest import folder
+from helpers import folder
 
 
 def test_models_beat_chance_on_held_out_rows(spark):

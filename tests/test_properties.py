@@ -10,7 +10,7 @@ from fundscope.functions.quantiles import exact_quantiles
 from fundscope.operators import dashboard, graph
 from fundscope.operators.current import project_current
 from fundscope.sources.tables import read_table
-from conftest import folder
+from helpers import folder
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 

@@ -5,7 +5,7 @@ import pytest
 from fundscope.operators import reference_sql, reference_sql_names
 from fundscope.plans import analytics, graph, prediction, refresh, storage
 from oracle import compare
-from conftest import folder
+from helpers import folder
 
 MODULES = (analytics, refresh, graph, prediction, storage)
 
