@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.lineage import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-_RUN = 1 << 16
+_RUN = 1 << 14
 
 
 def _shuffled(index: Column, size: Column, key: Column, rounds: int = 24) -> Column:
@@ -86,7 +86,10 @@ def mixed_slots(targets: DataFrame, block: int = 128, shard: int = 1024) -> Data
     # Long runs of slots are split before they are expanded, so no task makes a whole source.
     runs = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / _RUN))))
     last = F.least(F.col("_slots"), (F.col("_run") + 1) * _RUN) - 1
-    one = (runs.repartition("source", "_run")
+    # Runs are few and short to store but long to expand: a set number of tasks keeps Spark from merging them.
+    total = rows.agg(F.coalesce(F.sum("_slots"), F.lit(0))).first()[0]
+    tasks = max(targets.sparkSession.sparkContext.defaultParallelism, total // (16 * _RUN))
+    one = (runs.repartition(tasks, "source", "_run")
            .withColumn("_k", F.explode(F.sequence(F.col("_run") * _RUN, last))))
     slot = _shuffled(F.col("_end") - F.col("_slots") + F.col("_k"), F.col("_all"), F.lit("slots"))
     turn = F.floor(F.col("_k") / F.col("_blocks"))
@@ -116,7 +119,7 @@ def mixed_pieces(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> DataFr
     pieces = pieces.withColumns({"first": first - F.col("start"),
                                  "words": F.least(end, (F.col("_block") + 1) * block) - first})
     uses = (mixed_slots(targets, block).groupBy(F.col("source").alias("_s"), F.col("block").alias("_b"))
-            .agg(F.count("*").alias("uses")))
+            .agg(F.count("*").alias("uses")).hint("merge"))  # grows with the corpus, though made from a short table
     return (pieces.join(uses, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_b")), "left")
             .select("row", "doc_id", "source", "size", "source_size", "target", "first", "words",
                     F.coalesce("uses", F.lit(0)).alias("uses")))
