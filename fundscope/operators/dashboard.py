@@ -46,6 +46,35 @@ def filtered_kpis(current: DataFrame, as_of, categories=(), territories=(),
     return out.withColumn("late_rate", ratio("n_late", "n_assessed"))
 
 
+def dashboard_indicators(current: DataFrame, as_of) -> DataFrame:
+    """Headline indicators for every combination of region, sector and subject, each picked or left open.
+
+    A subject is the name key of a project's beneficiary or implementer; a project counts once in each row.
+    """
+    place = lambda c: F.upper(F.trim(c))
+    rows = dl.with_project_delay(
+        current.select("region", "sector", "beneficiary", "implementer", "public_funding", "payments",
+                       "public_savings", *PHASE_DATES), as_of)
+    rows = rows.select(
+        place("region").alias("_region"), place("sector").alias("_sector"),
+        F.nullif(name_key("beneficiary"), F.lit("")).alias("_key"),
+        F.nullif(name_key("implementer"), F.lit("")).alias("_other"),
+        "delay_days", "public_funding", "payments", "public_savings")
+    choice = lambda picked, value: F.struct(F.lit(picked).alias("picked"), value.cast("string").alias("value"))
+    left_open = F.array(choice(False, F.lit(None)))
+    subjects = F.array_distinct(F.array_compact(F.array("_key", "_other")))
+    rows = (rows.withColumn("_r", F.explode(F.concat(left_open, F.array(choice(True, F.col("_region"))))))
+            .withColumn("_s", F.explode(F.concat(left_open, F.array(choice(True, F.col("_sector"))))))
+            .withColumn("_b", F.explode(F.concat(left_open, F.transform(subjects, lambda k: choice(True, k))))))
+    d = F.col("delay_days")
+    out = rows.groupBy(
+        F.col("_r.picked").alias("by_region"), F.col("_s.picked").alias("by_sector"), F.col("_b.picked").alias("by_subject"),
+        F.col("_r.value").alias("region"), F.col("_s.value").alias("sector"), F.col("_b.value").alias("subject")).agg(
+        F.count("*").alias("n_projects"), F.count_distinct("_key").alias("n_beneficiaries"), *_sums(True),
+        F.count(d).alias("n_assessed"), F.count_if(d > 0).alias("n_late"))
+    return out.withColumn("late_rate", ratio("n_late", "n_assessed"))
+
+
 def geo_rollup(current: DataFrame) -> DataFrame:
     """Figures per municipality, province, region and in total (level 0 to 3)."""
     out = (current.rollup("region", "province", "municipality")

@@ -137,6 +137,13 @@ def dashboard_refresh(spark, folder):
                              store.new_run_dir(spark, "dashboard"))
 
 
+def dashboard_indicators(spark, folder):
+    """Indicators for every choice of region, sector and subject, written as a table the dashboard can filter."""
+    path = f"{store.new_run_dir(spark, 'dashboard_indicators')}/indicators"
+    store.write_snapshot(dashboard.dashboard_indicators(current_of(Tables(spark, folder).projects), AS_OF), path)
+    return spark.read.parquet(path)
+
+
 def source_probe(spark, folder):
     """Version check (HEAD) of every source URL: status, HTTP code and Last-Modified."""
     return http.source_probe(Tables(spark, folder).sources)
