@@ -7,6 +7,8 @@ fixed or convergence-bounded number of join/aggregate rounds and cut lineage
 with reliable checkpoints in the shared checkpoint folder.
 """
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,6 +202,26 @@ def tax_code_name_conflicts(project_subjects: DataFrame) -> DataFrame:
             .select("tax_code", "n_names", "n_projects", "names"))
 
 
+def subject_nodes_by_tax_code(*subjects: DataFrame) -> DataFrame:
+    """Graph nodes of all given subject tables, one per role and tax code, or name key where no code is known.
+
+    A row without code takes the one recorded with its name, if the name has exactly one.
+    """
+    rows = reduce(DataFrame.unionByName, subjects).select(
+        "project_id", F.upper(F.trim("role")).alias("role"), F.nullif(name_key("subject_name"), F.lit("")).alias("name_key"),
+        F.nullif(F.trim("tax_code"), F.lit("")).alias("code"))
+    codes = (rows.filter(F.col("name_key").isNotNull() & F.col("code").isNotNull()).groupBy("name_key")
+             .agg(F.min("code").alias("own_code"), F.max("code").alias("_last"))
+             .filter(F.col("own_code") == F.col("_last")).drop("_last"))
+    nodes = (rows.filter(F.col("role").isin(*ROLES)).join(codes, "name_key", "left")
+             .withColumn("tax_code", F.coalesce("code", "own_code"))
+             .withColumn("node_id", F.when(F.col("tax_code").isNotNull(), F.concat("role", F.lit(":TAX:"), "tax_code"))
+                         .otherwise(F.concat("role", F.lit(":NAME:"), "name_key")))
+             .filter(F.col("node_id").isNotNull()))
+    return (nodes.groupBy("node_id", "role", "tax_code")
+            .agg(F.array_sort(F.collect_set("name_key")).alias("names"), F.count_distinct("project_id").alias("n_projects")))
+
+
 def subject_name_variants(project_subjects: DataFrame) -> DataFrame:
     rows = (project_subjects.select("subject_name", name_key("subject_name").alias("name_key"))
             .filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")))

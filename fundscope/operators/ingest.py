@@ -12,7 +12,7 @@ import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,6 +116,22 @@ def project_rejects(archives: DataFrame) -> DataFrame:
             .select("path", "entry", "record_no", "n_fields", "reason"))
 
 
+def project_master(projects: DataFrame, archives: DataFrame) -> DataFrame:
+    """Every project of the extract or of a source's newest archive, as its latest record has it.
+
+    An archive's records date from its modification time.  At equal times the extract's row
+    wins, then the greatest path, entry and record number.
+    """
+    newest = newest_archives(archives)
+    stamps = newest.select("path", "source_url", F.col("modification_time").alias("extracted_at"))
+    landed = project_load(newest).join(stamps, "path")
+    rows = projects.drop("loaded_at").unionByName(landed, allowMissingColumns=True)
+    latest = Window.partitionBy("project_id").orderBy(
+        F.col("extracted_at").desc(), F.col("path").desc_nulls_first(), F.col("entry").desc(), F.col("record_no").desc())
+    return (rows.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
+            .select("project_id", "extracted_at", "source_url", *CSV_COLUMNS[1:]))
+
+
 def newest_archives(archives: DataFrame) -> DataFrame:
     """The archive with the latest modification_time of each source (ties: greatest path).
 

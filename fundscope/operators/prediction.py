@@ -10,7 +10,6 @@ is fitted on the training rows of the model's own period only.
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import delays as dl
+from fundscope.functions.lineage import cut_lineage
 from fundscope.functions.money import ratio
 from fundscope.functions.periods import period
 from fundscope.operators.territory import PHASE_DATES
@@ -35,6 +35,13 @@ def split_of(project_id="project_id"):
     return F.when(first_byte < TEST_SHARE_BELOW, "test").otherwise("train")
 
 
+def _traits():
+    """The feature columns of a project row."""
+    return [*CATEGORICAL,
+            F.when(F.col("public_funding") >= 0, F.log1p(F.col("public_funding").cast("double"))).alias("log_funding"),
+            F.datediff("testing_planned_end", "design_planned_start").alias("planned_days")]
+
+
 def delay_features(current: DataFrame, as_of) -> DataFrame:
     """Projects whose every planned end has passed, with a late label and a fixed split."""
     ends = [F.col(f"{p}_planned_end") for p in ("design", "execution", "testing")]
@@ -47,14 +54,11 @@ def delay_features(current: DataFrame, as_of) -> DataFrame:
             .filter(F.col("period").isNotNull() & F.col("delay_days").isNotNull() & planned_ok)
             .select("project_id", "period",
                     F.when(F.col("delay_days") > 0, 1).otherwise(0).alias("label"),
-                    split_of().alias("split"), *CATEGORICAL,
-                    F.when(F.col("public_funding") >= 0,
-                           F.log1p(F.col("public_funding").cast("double"))).alias("log_funding"),
-                    F.datediff("testing_planned_end", "design_planned_start").alias("planned_days")))
+                    split_of().alias("split"), *_traits()))
 
 
 def _prepared(features: DataFrame) -> DataFrame:
-    out = features.withColumn("_label", F.col("label").cast("double"))
+    out = features
     for c in NUMERIC:
         out = (out.withColumn(f"_{c}", F.col(c).cast("double"))
                .withColumn(f"_{c}_missing", F.col(c).isNull().cast("double")))
@@ -92,26 +96,34 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 
 def fit_period(features: DataFrame, train_period: str):
-    train = _prepared(features).filter((F.col("period") == train_period) & (F.col("split") == "train"))
+    train = _prepared(features).filter((F.col("period") == train_period) & (F.col("split") == "train")).withColumn(
+        "_label", F.col("label").cast("double"))
     known = train.agg(*(F.count(f"_{c}").alias(c) for c in NUMERIC)).first()
     return delay_pipeline([c for c in NUMERIC if known[c]]).fit(train)
 
 
+def fit_periods(features: DataFrame) -> dict:
+    """The classifier of each period whose training rows hold both labels."""
+    trainable = _trainable_periods(features)
+    periods = [p for p in PERIODS if p in trainable]
+    # The periods' fits are independent chains of small jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(periods))) as pool:
+        return dict(zip(periods, pool.map(lambda p: fit_period(features, p), periods)))
+
+
 def delay_predict(features: DataFrame) -> DataFrame:
     """Test rows of each period scored by that period's own model.
 
-    The examples are persisted (memory and disk) for the fits, each of
-    which scans them several times; the fits of different periods run as
-    concurrent jobs.
+    The examples are stored first, since each fit scans them several times.
     """
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    periods = [p for p in PERIODS if p in _trainable_periods(features)]
-    # The periods' fits are independent chains of small jobs: run them concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, len(periods))) as pool:
-        models = dict(zip(periods, pool.map(lambda p: fit_period(features, p), periods)))
+    features = cut_lineage(features)
+    return score_tests(features, fit_periods(features))
+
+
+def score_tests(features: DataFrame, models: dict) -> DataFrame:
+    """Test rows of the periods that have a model, scored by it."""
     scored = None
-    for p in periods:
-        model = models[p]
+    for p, model in models.items():
         test = _prepared(features).filter((F.col("period") == p) & (F.col("split") == "test"))
         part = _score(model, test).select("project_id", "period", "label", "probability", "prediction")
         scored = part if scored is None else scored.unionByName(part)
@@ -122,6 +134,23 @@ def delay_predict(features: DataFrame) -> DataFrame:
     return scored
 
 
+def ongoing_delay_forecast(current: DataFrame, models: dict, as_of) -> DataFrame:
+    """Chance of becoming late for each unfinished project that is not late so far.
+
+    Projects of a period without model keep NULL as probability and prediction.
+    """
+    delay = dl.project_delay(as_of)
+    ongoing = cut_lineage(current.filter(period().isNotNull() & ~dl.completed() & (delay.isNull() | (delay <= 0)))
+                          .select("project_id", period().alias("period"), *_traits()))
+    out = (ongoing.filter(~F.col("period").isin(*models))
+           .select("project_id", "period", F.lit(None).cast("double").alias("probability"),
+                   F.lit(None).cast("int").alias("prediction")))
+    for p, model in models.items():
+        scored = _score(model, _prepared(ongoing.filter(F.col("period") == p)))
+        out = out.unionByName(scored.select("project_id", "period", "probability", "prediction"))
+    return out
+
+
 AUC_BUCKETS = 1024
 
 
@@ -172,13 +201,13 @@ def delay_model_eval(features: DataFrame, scored: DataFrame) -> DataFrame:
 
 def delay_cross_period_eval(features: DataFrame, train_period: str = "PRE") -> DataFrame:
     """A model fitted on one period's training rows, scored on every period's test rows."""
+    features = cut_lineage(features)
     if train_period not in _trainable_periods(features):
         return features.limit(0).select(F.lit(train_period).alias("train_period"),
                                         F.col("period").alias("test_period"),
                                         F.lit(0).cast("bigint").alias("n_test"),
                                         F.lit(0).cast("bigint").alias("n_late"),
                                         F.lit(None).cast("double").alias("auc"))
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_period(features, train_period)
     test = _prepared(features).filter(F.col("split") == "test")
     scored = _score(model, test).select(F.col("period").alias("test_period"), "label", "probability")

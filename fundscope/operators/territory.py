@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions import delays as dl
+from fundscope.functions.dates import utc_date
 from fundscope.functions.keys import name_key, place_key
 from fundscope.functions.money import ratio, sum_where_both
 from fundscope.schema import PHASE_DATE_COLUMNS
@@ -58,6 +59,29 @@ def territory_comparison(current: DataFrame, areas: DataFrame, as_of) -> DataFra
                                       "n_assessed", "n_late", "late_rate", "intensity")
 
 
+def portfolio_history(projects: DataFrame, areas: DataFrame) -> DataFrame:
+    """The territorial comparison as it stood at every extract, delays counted up to the extract's day.
+
+    A row holds from its extract until the project's next one, so each row is repeated for the
+    extracts in between and added up before anything is shuffled.  Of repeated rows only the last holds.
+    """
+    extracts = projects.agg(F.sort_array(F.collect_set("extracted_at"))).scalar()  # a few dates
+    following = F.lead("extracted_at").over(Window.partitionBy("project_id").orderBy("extracted_at"))
+    rows = with_macro_area(
+        projects.select("region", "extracted_at", "public_funding", "payments", "public_savings", *PHASE_DATES,
+                        following.alias("_until")), areas).withColumn("_extracts", extracts)
+    held = F.filter("_extracts", lambda e: (e >= F.col("extracted_at")) & (F.col("_until").isNull() | (e < F.col("_until"))))
+    known = rows.withColumn("_at", F.explode(held)).withColumn("_day", utc_date("_at"))
+    out = dl.with_project_delay(known, F.col("_day")).groupBy(F.col("_at").alias("extracted_at"), "macro_area").agg(
+        F.count("*").alias("n_projects"),
+        F.sum("public_funding").alias("funding"),
+        F.sum("payments").alias("payments"),
+        F.sum("public_savings").alias("savings"),
+        *delay_aggs())
+    return with_late_rate(out).select("extracted_at", "macro_area", "n_projects", "funding", "payments", "savings",
+                                      "n_assessed", "n_late", "late_rate", "intensity")
+
+
 def delays_by(current: DataFrame, as_of, *keys: str) -> DataFrame:
     """Delay frequency and intensity per group of `keys` (values as written, NULL a group)."""
     rows = dl.with_project_delay(current.select(*keys, *PHASE_DATES), as_of)

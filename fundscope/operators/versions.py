@@ -14,11 +14,15 @@ from fundscope.functions.sequences import with_previous, with_prior_max
 SCHEME_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]+"
 
 
+def usable_rows(probes: DataFrame) -> DataFrame:
+    """Usable probes with their repeats, for maxima, which repeats cannot change."""
+    return probes.filter((F.col("status") == "ok") & (F.col("http_status") == 200)
+                         & F.col("last_modified_ms").isNotNull())
+
+
 def usable_probes(probes: DataFrame) -> DataFrame:
     """Usable probes, exact repeats (same probe_id) once."""
-    return (probes.filter((F.col("status") == "ok") & (F.col("http_status") == 200)
-                          & F.col("last_modified_ms").isNotNull())
-            .dropDuplicates(["probe_id"]))
+    return usable_rows(probes).dropDuplicates(["probe_id"])
 
 
 def file_name(url="url"):
@@ -71,7 +75,7 @@ def detect_changed(probes: DataFrame, state: DataFrame) -> DataFrame:
 
 def state_upsert(state: DataFrame, probes: DataFrame) -> DataFrame:
     """New state: per URL the largest of the stored and all usable versions; never lower."""
-    seen = usable_probes(probes).select("url", F.col("last_modified_ms").alias("stored_ms"))
+    seen = usable_rows(probes).select("url", F.col("last_modified_ms").alias("stored_ms"))
     return (state.select("url", "stored_ms").unionByName(seen)
             .groupBy("url").agg(F.max("stored_ms").alias("stored_ms")))
 
@@ -107,7 +111,7 @@ def landing_inventory(files: DataFrame) -> DataFrame:
 
 
 def remote_versions(probes: DataFrame) -> DataFrame:
-    return usable_probes(probes).groupBy("url").agg(F.max("last_modified_ms").alias("remote_ms"))
+    return usable_rows(probes).groupBy("url").agg(F.max("last_modified_ms").alias("remote_ms"))
 
 
 def due_reason(remote="remote_ms", stored="stored_ms", force="force", held="_held"):

@@ -214,3 +214,9 @@ def project_quality_report(spark, folder):
 def snapshot_changes(spark, folder):
     """Payments progress and newly finished phases between a project's successive extracts."""
     return quality.snapshot_changes(Tables(spark, folder).projects)
+
+
+def portfolio_history(spark, folder):
+    """Funds, payments, savings and delays of each macro-area as known at every extract."""
+    t = Tables(spark, folder)
+    return territory.portfolio_history(t.projects, t.areas)

@@ -66,3 +66,9 @@ def tax_code_name_conflicts(spark, folder):
 def subject_name_variants(spark, folder):
     """Normalised subject names written in several raw spellings."""
     return graph.subject_name_variants(Tables(spark, folder).project_subjects)
+
+
+def subject_nodes_by_tax_code(spark, folder):
+    """Subjects of both programming cycles as graph nodes, spelling variants joined by tax code."""
+    t = Tables(spark, folder)
+    return graph.subject_nodes_by_tax_code(t.project_subjects, t.earlier_subjects)

@@ -1,8 +1,10 @@
 """Delay prediction jobs over the project extract."""
 
 from fundscope import AS_OF
+from fundscope.functions.lineage import cut_lineage
 from fundscope.operators import prediction
 from fundscope.operators.current import current_rows
+from fundscope.sources import store
 from fundscope.sources.tables import Tables
 
 
@@ -29,3 +31,17 @@ def delay_model_eval(spark, folder):
 def delay_cross_period_eval(spark, folder):
     """A classifier trained before the pandemic, tested on every period."""
     return prediction.delay_cross_period_eval(_features(spark, folder))
+
+
+def ongoing_delay_forecast(spark, folder):
+    """Chance that each unfinished project not yet late will become late.
+
+    The area under the ROC curve of each period's classifier on held-out projects is
+    stored beside it as the table `model_quality`.
+    """
+    current = current_rows(Tables(spark, folder).projects)
+    features = cut_lineage(prediction.delay_features(current, AS_OF))
+    models = prediction.fit_periods(features)
+    store.write_snapshot(prediction.roc_auc(prediction.score_tests(features, models), "period"),
+                         f"{store.new_run_dir(spark, 'ongoing_delay_forecast')}/model_quality")
+    return prediction.ongoing_delay_forecast(current, models, AS_OF)

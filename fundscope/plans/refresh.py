@@ -80,6 +80,18 @@ def notice_changes(spark, folder):
     return notices.notice_changes(Tables(spark, folder).web_pages)
 
 
+def notice_release_dates(spark, folder):
+    """Dates announced in release notices against the versions probed for the page's sources."""
+    t = Tables(spark, folder)
+    return notices.notice_release_dates(t.web_pages, t.page_sources, t.probes)
+
+
+def project_master(spark, folder):
+    """The project extract merged with the newest landed archive of every source."""
+    t = Tables(spark, folder)
+    return ingest.project_master(t.projects, t.archives)
+
+
 def archive_audit(spark, folder):
     """Entry counts, escaping entries and acceptance of every landed archive."""
     return arc.archive_audit(Tables(spark, folder).archives)

@@ -41,18 +41,21 @@ PROBES = _fields([("probe_id", L), ("url", S), ("probed_at", TS), ("http_status"
 SOURCE_STATE = _fields([("url", S), ("stored_ms", L)])
 WEB_PAGES = _fields([("page_id", L), ("url", S), ("fetched_at", TS), ("http_status", I),
                      ("html", S)])
+PAGE_SOURCES = _fields([("page_url", S), ("source_url", S)])
 ARCHIVES = _fields([("path", S), ("source_url", S), ("modification_time", TS),
                     ("length", L), ("content", T.BinaryType())])
 
 TABLES = {
     "projects": PROJECTS,
     "project_subjects": PROJECT_SUBJECTS,
+    "earlier_subjects": PROJECT_SUBJECTS,
     "areas": AREAS,
     "population": POPULATION,
     "sources": SOURCES,
     "probes": PROBES,
     "source_state": SOURCE_STATE,
     "web_pages": WEB_PAGES,
+    "page_sources": PAGE_SOURCES,
     "archives": ARCHIVES,
 }
 

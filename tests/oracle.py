@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["projects", "project_subjects", "areas", "population", "sources", "probes",
-          "source_state", "web_pages", "archives"]
+          "source_state", "web_pages", "archives", "earlier_subjects", "page_sources"]
 
 
 def duck(folder: str):
