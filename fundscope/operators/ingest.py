@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope import schema
+from fundscope.functions.lineage import cut_lineage
 from fundscope.functions.portable import ship_by_value
 from fundscope.sources import archives as arc
 
@@ -132,12 +133,12 @@ def project_master(projects: DataFrame, archives: DataFrame) -> DataFrame:
             .select("project_id", "extracted_at", "source_url", *CSV_COLUMNS[1:]))
 
 
-def newest_archives(archives: DataFrame) -> DataFrame:
+def newest_archives(archives: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
     """The archive with the latest modification_time of each source (ties: greatest path).
 
-    The choice is made on (source_url, modification_time, path) alone, then
-    joined back, so archive contents never travel through a shuffle for sorting.
+    The choice is made on (source_url, modification_time, path) alone.  Up to `broadcast_rows`
+    chosen paths are sent to the archives, whose contents then stay where they are read.
     """
-    pick = (archives.groupBy("source_url")
-            .agg(F.max_by("path", F.struct("modification_time", "path")).alias("path")))
-    return archives.join(pick, ["source_url", "path"], "left_semi")
+    pick = cut_lineage(archives.groupBy("source_url")
+                       .agg(F.max_by("path", F.struct("modification_time", "path")).alias("path")))
+    return archives.join(F.broadcast(pick) if pick.count() <= broadcast_rows else pick, ["source_url", "path"], "left_semi")

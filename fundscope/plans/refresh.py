@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope import schema
+from fundscope.functions.lineage import cut_lineage
 from fundscope.operators import ingest, notices, versions
 from fundscope.sources import archives as arc
-from fundscope.sources import store
+from fundscope.sources import http, store
 from fundscope.sources.tables import Tables
 
 
@@ -127,8 +128,7 @@ def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str,
 
     Every typed record is staged once in a run folder (`_runs/`), so archives
     are parsed a single time.  Valid rows go to `projects` and failed records
-    to `quarantine`, both kept per source as partition versions: each chosen
-    source's partition is replaced by this run's rows, or emptied when its
+    to `quarantine`: each chosen source's rows are replaced by this run's, or emptied when its
     archive held no valid record or, with `empty_rejected`, was rejected; other sources keep theirs.
     Returns the audit of the chosen archives: source_url, path, accepted, ...
     """
@@ -138,31 +138,22 @@ def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str,
                          f"{run_dir}/audit")
     audit = spark.read.parquet(f"{run_dir}/audit")
     accepted = audited.filter("accepted").select("source_url", "path", "content")
-    typed = ingest.typed_records(accepted, ["source_url"]).withColumn("source_key", store.source_key())
-    store.write_snapshot(typed, f"{run_dir}/records")
+    store.write_snapshot(ingest.typed_records(accepted, ["source_url"]), f"{run_dir}/records")
     records = spark.read.parquet(f"{run_dir}/records")
-    # One key per chosen source: a handful of strings, bounded by the number of sources.
-    replaced = audit if empty_rejected else audit.filter("accepted")
-    keys = [r[0] for r in replaced.select(store.source_key()).distinct().collect()]
-    store.write_partition_versions(records.filter(F.col("reason").isNull())
-                                   .select(*LOADED_COLUMNS, "source_key"),
-                                   f"{table_dir}/projects", "source_key", keys)
-    store.write_partition_versions(records.filter(F.col("reason").isNotNull())
-                                   .select(*QUARANTINE.fieldNames(), "source_key"),
-                                   f"{table_dir}/quarantine", "source_key", keys)
+    store.replace_sources(audit if empty_rejected else audit.filter("accepted"), {
+        "projects": records.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS),
+        "quarantine": records.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())}, table_dir)
     store.mark_committed(spark, run_dir)
     return audit
 
 
 def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current loaded project rows: each source's newest committed version."""
-    return store.read_partition_versions(spark, f"{table_dir}/projects", LOADED,
-                                         "source_key").select(*LOADED_COLUMNS)
+    return store.read_sources(spark, table_dir, "projects", LOADED)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return store.read_partition_versions(spark, f"{table_dir}/quarantine", QUARANTINE,
-                                         "source_key").select(*QUARANTINE.fieldNames())
+    return store.read_sources(spark, table_dir, "quarantine", QUARANTINE)
 
 
 def archive_ingest_job(spark: SparkSession, archives: DataFrame, table_dir: str) -> DataFrame:
@@ -223,3 +214,64 @@ def incremental_refresh(spark, folder):
     run = store.new_run_dir(spark, "incremental_refresh")
     return incremental_refresh_job(spark, t.sources, t.probes, t.source_state, t.archives,
                                    f"{run}/tables", f"{run}/run")
+
+
+def archive_fetch(spark, folder, mirrors: DataFrame = None):
+    """Download the archive of every source that is due, into a landing folder kept from run to run.
+
+    `mirrors` (url, location) names where to download some sources from instead.
+    """
+    t = Tables(spark, folder)
+    due = (versions.with_due_reason(t.sources, t.probes, t.source_state, t.archives).filter(F.col("reason").isNotNull())
+           .select("url", "force", F.col("remote_ms").alias("version_ms"), versions.file_name().alias("file_name")))
+    return cut_lineage(http.archive_fetch(due if mirrors is None else due.join(mirrors, "url", "left"),
+                                          f"{store.work_root(spark)}/fundscope/landing"))
+
+
+STATE = T.StructType([*schema.SOURCE_STATE.fields, T.StructField("held", T.BooleanType())])
+
+
+def source_refresh(spark: SparkSession, sources: DataFrame, table_dir: str, first_state: DataFrame = None) -> DataFrame:
+    """One whole refresh: probe every source, download, audit and load those due, then save their versions.
+
+    `sources` holds url, force and optionally location, where a source is served instead.  The tables, the
+    downloads and the versions that the next run reads are kept in `table_dir`; the very first run takes
+    `first_state` (url, stored_ms).  A source is due if its version is newer than the stored one, if it is
+    forced, or if no run has downloaded it yet.  A failed download or a rejected archive leaves a source's
+    rows and version as they are.  Returns per source url, reason, outcome (unreachable, rejected or loaded),
+    n_rows and stored_ms after the run.
+    """
+    run_dir = store.new_version(f"{table_dir}/refreshes")
+    last = store.latest_committed(spark, f"{table_dir}/refreshes")
+    if last:
+        state = store.read_snapshot(spark, f"{last}/state", STATE)
+    else:
+        known = first_state if first_state is not None else spark.createDataFrame([], schema.SOURCE_STATE)
+        state = known.groupBy("url").agg(F.max("stored_ms").alias("stored_ms")).withColumn("held", F.lit(False))
+    store.write_snapshot(http.source_probe(sources), f"{run_dir}/probes")
+    probed = versions.remote_versions(spark.read.parquet(f"{run_dir}/probes"))
+    due = (sources.join(probed, "url", "left").join(state, "url", "left")
+           .withColumn("_held", F.coalesce("held", F.lit(False))).withColumn("reason", versions.due_reason()))
+    store.write_snapshot(due, f"{run_dir}/due")
+    due = spark.read.parquet(f"{run_dir}/due")
+    wanted = due.filter(F.col("reason").isNotNull()).withColumns({"version_ms": F.col("remote_ms"), "file_name": versions.file_name()})
+    store.write_snapshot(http.archive_fetch(wanted, f"{table_dir}/landing"), f"{run_dir}/fetched")
+    fetched = spark.read.parquet(f"{run_dir}/fetched")
+    audit = load_archives(spark, http.landed_archives(fetched), table_dir, empty_rejected=False)
+    counts = read_loaded(spark, table_dir).groupBy(F.col("source_url").alias("url")).agg(F.count("*").alias("_n"))
+    loaded = F.coalesce("accepted", F.lit(False))
+    report = (due.join(fetched.select("url", "path"), "url", "left")
+              .join(audit.select(F.col("source_url").alias("url"), "accepted"), "url", "left").join(counts, "url", "left")
+              .select("url", "reason",
+                      F.when(F.col("reason").isNull(), None).when(F.col("path").isNull(), "unreachable")
+                      .when(loaded, "loaded").otherwise("rejected").alias("outcome"),
+                      F.coalesce("_n", F.lit(0)).cast("long").alias("n_rows"),
+                      F.when(loaded, F.greatest("stored_ms", "remote_ms")).otherwise(F.col("stored_ms")).alias("stored_ms"),
+                      (F.col("_held") | F.col("path").isNotNull()).alias("held")))
+    store.write_snapshot(report, f"{run_dir}/report")
+    report = spark.read.parquet(f"{run_dir}/report")
+    # Versions are saved only now that the rows are, those of sources no longer listed included.
+    store.write_snapshot(report.select("url", "stored_ms", "held").unionByName(state.join(report, "url", "left_anti")),
+                         f"{run_dir}/state")
+    store.mark_committed(spark, run_dir)
+    return report.drop("held")

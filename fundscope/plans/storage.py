@@ -1,5 +1,5 @@
 """Jobs that write tables: the stored current projects, batch upserts, the dashboard
-refresh, probing sources and fetching archives.  Output goes to a fresh run folder
+refresh and probing sources.  Output goes to a fresh run folder
 under the session's shared working folder."""
 
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope import AS_OF, schema
-from fundscope.operators import current_table, dashboard, territory, versions
+from fundscope.operators import current_table, dashboard, territory
 from fundscope.operators.current import project_current as current_of
 from fundscope.plans.analytics import KPI_CATEGORIES, KPI_SUBJECT, KPI_TERRITORIES
 from fundscope.sources import http, store
@@ -147,13 +147,3 @@ def dashboard_indicators(spark, folder):
 def source_probe(spark, folder):
     """Version check (HEAD) of every source URL: status, HTTP code and Last-Modified."""
     return http.source_probe(Tables(spark, folder).sources)
-
-
-def archive_fetch(spark, folder):
-    """Fetch the archive of every source with a usable version or a forced refresh."""
-    t = Tables(spark, folder)
-    selected = (t.sources.join(versions.remote_versions(t.probes), "url", "left")
-                .filter(F.col("remote_ms").isNotNull() | F.col("force"))
-                .select("url", F.col("remote_ms").alias("version_ms"),
-                        versions.file_name().alias("file_name")))
-    return http.archive_fetch(selected, f"{store.new_run_dir(spark, 'landing')}")

@@ -1,31 +1,37 @@
 """Version probes (HEAD) and archive downloads for source URLs, run inside Spark tasks.
 
-Requests are spread over tasks by URL hash, a bounded number per task, each
-with a timeout.  `file:` URLs are served from the file system (modification
-time as Last-Modified), which also lets tests run without a network.
-A download is staged under a temporary name and published by rename to a path
-keyed by source and version, so a retried or repeated fetch finds the
-published file and does nothing.
+Requests are spread over a set number of tasks by URL hash, each with a timeout.
+`file:` URLs are served from the file system (modification time as Last-Modified).
+A row may name a `location`, such as a mirror, to ask instead of its URL.
+A download is staged under a temporary name and then published by moving it to a path
+keyed by source and version, so a retried or repeated fetch finds the published file.
 """
 
 import datetime as dt
 import email.utils
+import hashlib
 import os
-import shutil
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundscope import schema
 from fundscope.functions.portable import ship_by_value
 
 ship_by_value(__name__)
 
+TASKS = 32  # tasks that send requests at the same time
+CHUNK = 1 << 20
+ARCHIVE_COLUMNS = schema.ARCHIVES.fieldNames()
+
 PROBE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("probed_at", T.TimestampType()),
     T.StructField("http_status", T.IntegerType()), T.StructField("last_modified_ms", T.LongType()),
@@ -59,70 +65,106 @@ def head(url: str, timeout: float):
         return None, None, "failed", f"{type(e).__name__}: {e}"
 
 
+def _spread(df: DataFrame, tasks: int) -> DataFrame:
+    """Spread rows over `tasks` tasks by URL hash; a stated number keeps Spark from merging them."""
+    location = F.coalesce("location", "url") if "location" in df.columns else F.col("url")
+    return df.withColumn("location", location).repartition(tasks, "url")
+
+
 def probe_batches(timeout: float):
     def run(batches):
         for pdf in batches:
             rows = []
-            for url in pdf["url"]:
-                code, version, status, error = head(url, timeout)
+            for url, location in zip(pdf["url"], pdf["location"]):
+                code, version, status, error = head(location, timeout)
                 rows.append((url, dt.datetime.now(dt.timezone.utc), code, version, status, error))
             yield pd.DataFrame(rows, columns=PROBE_SCHEMA.fieldNames()).astype(
                 {"http_status": "Int64", "last_modified_ms": "Int64"})
     return run
 
 
-def _spread(df: DataFrame, tasks):
-    """Spread rows over tasks by URL hash: `tasks` of them, or the session's shuffle width."""
-    return df.repartition(tasks, "url") if tasks else df.repartition("url")
+def source_probe(sources: DataFrame, timeout: float = 10.0, tasks: int = TASKS) -> DataFrame:
+    """One probe row per source URL: HTTP status, Last-Modified (epoch ms) and outcome."""
+    return _spread(sources, tasks).select("url", "location").mapInPandas(probe_batches(timeout), PROBE_SCHEMA)
 
 
-def source_probe(sources: DataFrame, timeout: float = 10.0, tasks: int = None) -> DataFrame:
-    """One probe row per source URL: HTTP status, Last-Modified (epoch ms) and outcome."""
-    return _spread(sources.select("url"), tasks).mapInPandas(probe_batches(timeout), PROBE_SCHEMA)
+def _open_folder(path: str):
+    """File system of a path or URI, and the path on it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", path))
+
 
+def fetch(location: str, folder: str, version: str, name: str, forced: bool, timeout: float):
+    """Download a file into `folder`; (path, n_bytes, error).
 
-def fetch(url: str, target: str, timeout: float):
-    """Download `url` to `target` unless it is already published; (n_bytes, error)."""
-    if os.path.exists(target):
-        return os.path.getsize(target), None
-    staged = f"{target}.part-{uuid.uuid4().hex}"
+    A version that is already there is not downloaded again.  A forced download always is, and is
+    published under its own digest, so a file that changed without a new version gets a new path.
+    """
+    staged = None
     try:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        if url.startswith("file:"):
-            shutil.copyfile(_local_path(url), staged)
-        else:
-            with urllib.request.urlopen(url, timeout=timeout) as resp, open(staged, "wb") as out:
-                shutil.copyfileobj(resp, out, 1 << 20)
-        os.replace(staged, target)
-        return os.path.getsize(target), None
+        store, root = _open_folder(folder)
+        target = f"{version}/{name}"
+        found = store.get_file_info(f"{root}/{target}")
+        if forced or found.type == fs.FileType.NotFound:
+            store.create_dir(f"{root}/staged", recursive=True)
+            part, digest = f"{root}/staged/{uuid.uuid4().hex}", hashlib.sha256()
+            source = (open(_local_path(location), "rb") if location.startswith("file:")
+                      else urllib.request.urlopen(location, timeout=timeout))
+            with source, store.open_output_stream(part) as out:
+                staged = part
+                while piece := source.read(CHUNK):
+                    digest.update(piece)
+                    out.write(piece)
+            if forced:
+                target = f"{version}-{digest.hexdigest()}/{name}"
+            if store.get_file_info(f"{root}/{target}").type == fs.FileType.NotFound:
+                store.create_dir(os.path.dirname(f"{root}/{target}"), recursive=True)
+                store.move(part, f"{root}/{target}")
+                staged = None
+            found = store.get_file_info(f"{root}/{target}")
+        return f"{folder}/{target}", found.size, None
     except Exception as e:  # the source stays due and is retried next run
-        if os.path.exists(staged):
-            os.remove(staged)
-        return None, f"{type(e).__name__}: {e}"
+        return None, None, f"{type(e).__name__}: {e}"
+    finally:
+        if staged:
+            store.delete_file(staged)
 
 
 def fetch_batches(timeout: float):
     def run(batches):
         for pdf in batches:
-            rows = []
-            for url, target in zip(pdf["url"], pdf["target"]):
-                n, error = fetch(url, target, timeout)
-                rows.append((url, target if error is None else None, n, error))
+            rows = [(r.url, *fetch(r.location, r.folder, r.version, r.name, r.forced, timeout))
+                    for r in pdf.itertuples(index=False)]
             yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames()).astype({"n_bytes": "Int64"})
     return run
 
 
-def archive_fetch(selected: DataFrame, landing_dir: str, timeout: float = 60.0,
-                  tasks: int = None) -> DataFrame:
-    """Download each selected (url, version_ms, file_name) into
+def archive_fetch(selected: DataFrame, landing_dir: str, timeout: float = 60.0, tasks: int = TASKS) -> DataFrame:
+    """Download each selected (url, version_ms, file_name, and optionally force and location) into
     `<landing>/<source key>/<version>/<file name>`, staged and then published.
 
-    Downloads run in Python tasks, so `landing_dir` must be a folder every
-    executor sees at the same path (a mounted shared file system).
+    `landing_dir` is a folder or URI that every executor can write to.
     """
-    key = F.substring(F.sha2(F.col("url"), 256), 1, 16)
     name = F.when(F.coalesce(F.col("file_name"), F.lit("")) == "", F.lit("archive.zip")).otherwise(F.col("file_name"))
-    target = F.concat_ws("/", F.lit(landing_dir.rstrip("/")), key,
-                         F.coalesce(F.col("version_ms").cast("string"), F.lit("0")), name)
-    return (_spread(selected.select("url", target.alias("target")), tasks)
+    forced = F.coalesce("force", F.lit(False)) if "force" in selected.columns else F.lit(False)
+    return (_spread(selected, tasks)
+            .select("url", "location", F.concat(F.lit(landing_dir.rstrip("/") + "/"), F.sha2("url", 256)).alias("folder"),
+                    F.coalesce(F.col("version_ms").cast("string"), F.lit("0")).alias("version"), name.alias("name"),
+                    # Without a version, only the content tells whether a file is new.
+                    (forced | F.col("version_ms").isNull()).alias("forced"))
             .mapInPandas(fetch_batches(timeout), FETCH_SCHEMA))
+
+
+def _read_files(batches):
+    for pdf in batches:
+        for url, path in zip(pdf["url"], pdf["path"]):
+            store, name = _open_folder(path)
+            with store.open_input_stream(name) as f:
+                content = f.read()
+            yield pd.DataFrame([(path, url, store.get_file_info(name).mtime, len(content), content)],
+                               columns=ARCHIVE_COLUMNS)
+
+
+def landed_archives(fetched: DataFrame, tasks: int = TASKS) -> DataFrame:
+    """The files that `archive_fetch` published, opened by path where they are needed."""
+    return (fetched.filter(F.col("path").isNotNull()).select("url", "path").repartition(tasks, "path")
+            .mapInPandas(_read_files, schema.ARCHIVES))

@@ -84,29 +84,46 @@ def read_snapshot(spark: SparkSession, path: str, schema, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
-def source_key(url="source_url"):
-    """Partition key for a source URL: its SHA-256 (URLs are too long for folder names)."""
-    c = F.col(url) if isinstance(url, str) else url
-    return F.sha2(c, 256)
+def replace_sources(sources: DataFrame, tables: dict, table_dir: str) -> None:
+    """Replace what `tables` (name to rows) hold of the given source_url values, all in one commit.
+
+    Each run appends its rows and the sources it replaced, emptied ones included; readers join
+    the two, so nothing is done per source outside Spark.
+    """
+    stamp = version_stamp()
+    for name, rows in {**tables, "sources": sources.select("source_url").distinct()}.items():
+        write_snapshot(rows, f"{table_dir}/{name}/version={stamp}")
+    mark_committed(sources.sparkSession, f"{table_dir}/_commits/{stamp}")
+
+
+def read_sources(spark: SparkSession, table_dir: str, name: str, schema) -> DataFrame:
+    """Rows of table `name`, each source's from the newest committed run that replaced it."""
+    runs = _list_dirs(spark, f"{table_dir}/_commits")
+    if not runs:
+        return spark.createDataFrame([], schema)
+
+    def read(table, fields):
+        full = T.StructType([*fields, T.StructField("version", T.StringType())])
+        return (spark.read.schema(full).option("basePath", f"{table_dir}/{table}")
+                .parquet(*(f"{table_dir}/{table}/version={r}" for r in runs)))
+
+    newest = read("sources", [T.StructField("source_url", T.StringType())]).groupBy("source_url").agg(
+        F.max("version").alias("version"))
+    return read(name, schema.fields).join(newest, ["source_url", "version"]).select(*schema.fieldNames())
 
 
-def write_partition_versions(df: DataFrame, table_dir: str, by: str, also_replace=()) -> str:
+def write_partition_versions(df: DataFrame, table_dir: str, by: str) -> str:
     """Append `df` to `table_dir` as new versions of the partitions it holds.
 
     Rows land in `<by>=<value>/version=<stamp>/` folders and the stamp is then
     committed under `_commits/`.  Partitions absent from `df` keep their
     current version, so replacing one partition writes only that partition;
-    nothing is copied or deleted.  Values in `also_replace` (plain strings)
-    get an empty new version when `df` has no rows for them, so they read as
-    empty from now on.  Returns the committed stamp.
+    nothing is copied or deleted.  Returns the committed stamp.
     """
     spark = df.sparkSession
     stamp = version_stamp()
     (df.withColumn("version", F.lit(stamp))
      .write.mode("append").partitionBy(by, "version").parquet(table_dir))
-    for value in also_replace:
-        p, fs = _hadoop_path(spark, f"{table_dir}/{by}={value}/version={stamp}")
-        fs.mkdirs(p)
     mark_committed(spark, f"{table_dir}/_commits/{stamp}")
     return stamp
 

@@ -1,6 +1,7 @@
 """Writing jobs: refresh runs, stored tables, upserts and the dashboard refresh."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,54 @@ def test_probe_and_fetch_file_urls(spark, scratch):
     (a,) = http.archive_fetch(sel, f"{scratch}/landing").collect()
     (b,) = http.archive_fetch(sel, f"{scratch}/landing").collect()
     assert a.error is None and a.path == b.path and a.n_bytes == b.n_bytes > 0
+    (c,) = http.archive_fetch(sel, f"file:{scratch}/uri").collect()
+    assert c.path.startswith(f"file:{scratch}/uri/") and os.path.getsize(c.path.removeprefix("file:")) == c.n_bytes
+    assert sum(len(files) for _, _, files in os.walk(f"{scratch}/landing")) == 1
+
+
+def test_forced_download_of_a_changed_file_gets_a_path_of_its_own(spark, scratch):
+    from fundscope.sources import http
+    src = f"{scratch}/remote.zip"
+    sel = spark.createDataFrame([(f"file:{src}", 5, "remote.zip", True)], "url string, version_ms long, file_name string, force boolean")
+    paths = []
+    for text in (b"one", b"one", b"two"):
+        with open(src, "wb") as f:
+            f.write(text)
+        (row,) = http.archive_fetch(sel, f"{scratch}/landing").collect()
+        paths.append(row.path)
+        with open(row.path, "rb") as f:
+            assert f.read() == text
+    assert paths[0] == paths[1] != paths[2]
+
+
+def test_requests_are_spread_over_tasks(spark):
+    from fundscope.sources import http
+    sources = spark.createDataFrame([(f"file:///missing/{i}", False) for i in range(500)], schema.SOURCES)
+    assert http.source_probe(sources, tasks=7).select(F.spark_partition_id()).distinct().count() == 7
+
+
+def test_whole_refresh_loads_once_then_only_what_changed(spark, scratch):
+    """Two sources and an unreachable one; then nothing new; then one broken and one newer file."""
+    def put(name, data, at):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+        os.utime(f"{scratch}/{name}", (at, at))
+    good = zip_bytes({"data/p.csv": CSV})
+    urls = {n: f"file:{scratch}/{n}" for n in ("a.zip", "b.zip", "gone.zip")}
+    sources = spark.createDataFrame([(u, False) for u in urls.values()], schema.SOURCES)
+
+    def run():
+        got = refresh.source_refresh(spark, sources, f"{scratch}/tables",
+                                     spark.createDataFrame([(urls["b.zip"], 100_000)], schema.SOURCE_STATE))
+        return {os.path.basename(r.url): (r.reason, r.outcome, r.n_rows, r.stored_ms) for r in got.collect()}
+    put("a.zip", good, 50)
+    put("b.zip", good, 100)
+    lost = ("missing", "unreachable", 0, None)
+    assert run() == {"a.zip": ("newer", "loaded", 2, 50_000), "b.zip": ("missing", "loaded", 2, 100_000), "gone.zip": lost}
+    assert run() == {"a.zip": (None, None, 2, 50_000), "b.zip": (None, None, 2, 100_000), "gone.zip": lost}
+    put("a.zip", b"<html>503</html>", 60)  # made up for the test: an error page under the archive's name
+    put("b.zip", zip_bytes({"data/p.csv": b"PROJECT_CODE;TITLE\nP9;nine\n"}), 200)
+    assert run() == {"a.zip": ("newer", "rejected", 2, 50_000), "b.zip": ("newer", "loaded", 1, 200_000), "gone.zip": lost}
 
 
 def test_compaction_keeps_the_current_table(spark, scratch):
