@@ -94,6 +94,6 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     home = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(warc.find_revisits(_read(spark, folder, "pages"))).write.parquet(home)
     found = warc.read_archives(spark.read.parquet(home), with_payload=False)
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "error")

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundscope.llm import text_arrays as ta
 
@@ -197,14 +198,14 @@ def _predict(shared, with_text):
 
 
 def _score(docs: DataFrame, shared, with_text: bool = False) -> DataFrame:
-    keys = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if with_text or f.name != "text"]
-    return docs.mapInArrow(_predict(shared, with_text), ", ".join([*keys, _OUT]))
+    return docs.mapInArrow(_predict(shared, with_text), ta.extended(docs, _OUT, () if with_text else ("text",)))
 
 
 def identify(docs: DataFrame, learn_from: DataFrame, check_share: int = 50, with_text: bool = False) -> DataFrame:
     """Predict the language of every text.
 
-    `docs` has a `text` column, returned if `with_text`; its other columns are passed through and never used.
+    `docs` has a `text` column, returned if `with_text`; its other columns are passed through and never used,
+    but for those named like an added one, which the added one replaces.
     `learn_from` has `text` and `lang`.  Adds `lang_pred` (`und` for a text that is null or has
     no letter, or if no language was learned), `score` (0 to 1), `entropy` (per letter), `letters` and
     `rejected`.
@@ -215,6 +216,7 @@ def identify(docs: DataFrame, learn_from: DataFrame, check_share: int = 50, with
     short texts.  Where only one language is known, only texts without letters are rejected.
     """
     spark = docs.sparkSession
+    docs = docs.drop("rejected", "_limit", *StructType.fromDDL(_OUT).names)
     aside = F.pmod(F.xxhash64("text"), F.lit(check_share)) == 0
     labelled = learn_from.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Pickled with its class, so executors need no installed copy of this package.

@@ -154,10 +154,10 @@ def _compare(similarity):
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, rows: int = 8) -> DataFrame:
     """Groups of documents connected by near copies.
 
-    Takes doc_id (unique) and text.  Returns per document n_words, component_id (the smallest doc_id that
+    Takes doc_id and text; rows with equal doc_id are one document.  Returns per row n_words, component_id (the smallest doc_id that
     it is connected with, or its own) and `kept`, whether that is its own.  Two documents are linked if their
     five-word shingles, counted with repeats, have a Jaccard similarity of at least `similarity`.  Documents
-    without words are linked with nothing.
+    without words and rows with a null doc_id are linked with nothing and kept.
 
     Documents with equal words are compared once for all.  Two others are compared if one of `bands` groups of
     `rows` signature values agrees, which misses about 1 in 1,500 pairs at a similarity of 0.8 and far
@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
     """
     signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sign(bands, rows), "doc_id long, n_words long, content long, bands array<long>"))
-    full = signed.filter("n_words > 0")
+    full = signed.filter("n_words > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("content", "n_words").agg(F.min("doc_id").alias("rep"))
     leaders = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     members = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -193,5 +193,5 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 40, r
     found = classes.join(part, classes["rep"] == part["doc_id"], "left").select(
         "content", "n_words", F.coalesce("component", "rep").alias("component_id"))
     grouped = full.join(found, ["content", "n_words"]).select("doc_id", "n_words", "component_id")
-    empty = signed.filter("n_words = 0").select("doc_id", "n_words", F.col("doc_id").alias("component_id"))
-    return grouped.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    alone = signed.filter("n_words = 0 OR doc_id IS NULL").select("doc_id", "n_words", F.col("doc_id").alias("component_id"))
+    return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

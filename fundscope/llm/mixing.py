@@ -136,11 +136,12 @@ def mixed_documents(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> Dat
     taken = (pieces.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
              .groupBy("row", "_turn").agg(F.sum("words").alias("_taken"), F.first("size").alias("_size"),
                                           F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts")))
-    rows = docs.withColumn("row", F.monotonically_increasing_id()).join(taken, "row")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    # The whole row in one column, so that none of its names meets those used here.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("_doc")).join(taken, "row")
+    old = F.col("_doc")["text"]
+    words = F.regexp_extract_all(old, F.lit(WORD), F.lit(0))
     part = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), p["first"].cast("int") + 1, p["words"].cast("int"))))
     rows = rows.withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words)).withColumn(
-        "text", F.when(F.col("_taken") < F.col("_size"), F.array_join(part, " ")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.select(docs.columns)
+        "_new", F.when(F.col("_taken") < F.col("_size"), F.array_join(part, " ")).otherwise(old))
+    changed = {"text": F.col("_new"), "n_chars": F.length("_new").cast("long")}
+    return rows.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))

@@ -64,9 +64,9 @@ def _edges(length, k, whole):
             short = (ta.window_hashes(words, length)[windows] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             own = np.searchsorted(doc, doc[begin])
             yield pa.RecordBatch.from_arrays(
-                [*base, pa.array((begin - own).astype(np.int32)),
+                [*base, batch.column("_text").take(pa.array(doc[begin])), pa.array((begin - own).astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(np.append(first, len(windows)), pa.int32()), pa.array(short))],
-                names=["node", "doc_id", "around", "start", "windows"])
+                names=["node", "doc_id", "around", "_text", "start", "windows"])
     return run
 
 
@@ -76,31 +76,31 @@ _EDGE = "node long, doc_id long, around long"
 def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
     """The words of each document that an earlier document also holds, as spans.
 
-    Returns doc_id and spans, an array of (first, last) windows: every run of `length` words starting
-    between these word numbers also starts in a document with a smaller doc_id.  Documents without
-    any are left out.
+    Returns doc_id, _text (the text's xxhash64, which tells rows with equal doc_id apart) and spans, an array of
+    (first, last) windows: every run of `length` words starting between these word numbers also starts in a
+    document with a smaller doc_id.  Documents without any are left out, as are rows with a null doc_id.
     """
-    texts = docs.select("doc_id", "text")
-    brief = texts.mapInArrow(_edges(length, k, False), _EDGE)
+    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    brief = texts.select("doc_id", "text").mapInArrow(_edges(length, k, False), _EDGE)
     nodes = cut_lineage(brief.groupBy("node").agg(
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
         (F.min("around") != F.max("around")).alias("branches")).filter("_first < _last").drop("_last"))
     # Only documents with a shared k-mer are read again for their windows.
     holders = marked(brief, nodes, "node").select("doc_id").distinct()
-    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", start int, windows array<int>")
+    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", _text long, start int, windows array<int>")
     shared = cut_lineage(marked(edges, nodes, "node").join(nodes, "node"))
     whole = (shared.filter("NOT branches AND doc_id > _first")
-             .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.size("windows") - 1).alias("last")))
+             .select("doc_id", "_text", F.col("start").alias("first"), (F.col("start") + F.size("windows") - 1).alias("last")))
     # Equal surroundings need one comparison only, made for the smallest doc_id that has them.
     branching = shared.filter("branches")
     kinds = branching.groupBy("node", "around").agg(F.min("doc_id").alias("_own"), F.first("windows").alias("windows"))
     single = kinds.select("node", "_own", F.explode("windows").alias("window"))
     source = single.groupBy("node", "window").agg(F.min("_own").alias("_source"))
-    found = (branching.select("node", "doc_id", "start", F.posexplode("windows").alias("_at", "window"))
+    found = (branching.select("node", "doc_id", "_text", "start", F.posexplode("windows").alias("_at", "window"))
              .join(source, ["node", "window"]).filter("doc_id > _source")
-             .select("doc_id", (F.col("start") + F.col("_at")).alias("first"), (F.col("start") + F.col("_at")).alias("last")))
-    return (whole.unionByName(found).groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
+             .select("doc_id", "_text", (F.col("start") + F.col("_at")).alias("first"), (F.col("start") + F.col("_at")).alias("last")))
+    return (whole.unionByName(found).groupBy("doc_id", "_text")
+            .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")))
 
 
 def _strip(length, with_text):
@@ -145,15 +145,17 @@ def _strip(length, with_text):
 def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) -> DataFrame:
     """Remove every word inside a run of `length` words that also starts in a document with a smaller doc_id.
 
-    Takes doc_id (unique), text and any other columns, which are passed through.  Adds n_words and n_removed
+    Takes doc_id, text and any other columns, which are passed through unless named like an added one.  Rows
+    with a null doc_id neither lose words nor cost others any; nor do rows with equal doc_id among themselves.  Adds n_words and n_removed
     and gives either `text` (as it was if nothing was removed, else the kept words joined by spaces) or,
     without `with_text`, kept_sha256: the SHA-256 of the kept words joined by spaces.  Runs are judged on
     the texts as given, not on what is left of them.  A null text has no words.
     """
+    docs = docs.drop("n_words", "n_removed", "kept_sha256", "spans", "_text")
     spans = cut_lineage(repeated_spans(docs, length))
     none = F.lit(None).cast(spans.schema["spans"].dataType)
-    rows = (marked(docs, spans, "doc_id").join(spans, "doc_id", "left").select(*docs.columns, "spans")
+    rows = (marked(docs, spans, "doc_id").withColumn("_text", F.xxhash64("text"))
+            .join(spans, ["doc_id", "_text"], "left").select(*docs.columns, "spans")
             .unionByName(marked(docs, spans, "doc_id", among=False).withColumn("spans", none)))
-    keys = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
     last = "text string" if with_text else "kept_sha256 string"
-    return rows.mapInArrow(_strip(length, with_text), ", ".join([*keys, "n_words long, n_removed long", last]))
+    return rows.mapInArrow(_strip(length, with_text), ta.extended(docs, f"n_words long, n_removed long, {last}", ("text",)))

@@ -8,6 +8,8 @@ Hashes are 64-bit and the same on every executor and in every run.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -38,6 +40,11 @@ def slices(batches, column="text", max_bytes=SLICE_BYTES, max_rows=1 << 20):
             yield batch.slice(a, b - a)
 
 
+def extended(rows: DataFrame, added: str, without: tuple = ()) -> StructType:
+    """The schema of `rows` without some columns, followed by the `added` ones (as DDL)."""
+    return StructType([*(f for f in rows.schema if f.name not in without), *StructType.fromDDL(added)])
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the n + 1 bounds of its values (null counts as empty)."""
     a = pc.fill_null(column, "").cast(pa.large_string())

@@ -189,12 +189,11 @@ def _predict(shared):
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, groups=IDENTITY_TERMS) -> DataFrame:
-    """Add `score`, the probability that a text is toxic, to the columns of `docs` other than `text`.
+    """Add `score`, the probability that a text is toxic, to the columns of `docs` other than `text` (and an older `score`).
 
     Whole texts are scored; a null or empty one gets the score of a text without telling words.
     `labelled` has `text` and `toxic`; rows with a null in either are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(learn(labelled, groups)))
-    rows = docs.withColumn("_lower", F.lower("text")).drop("text")
-    keys = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_lower"]
-    return rows.mapInArrow(_predict(shared), ", ".join([*keys, "score double"]))
+    rows = docs.withColumn("_lower", F.lower("text")).drop("text", "score")
+    return rows.mapInArrow(_predict(shared), ta.extended(rows, "score double", ("_lower",)))

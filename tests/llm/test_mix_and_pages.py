@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundscope.llm import html_text, mixing, warc
 
+sys.path.insert(0, str(Path(__file__).parents[2]))  # for corpus_pipeline
 PAGES = "page_id long, url string, html string"
 
 
@@ -75,9 +76,22 @@ def test_deep_nesting_keeps_all_text():
 
 
 def test_pipeline_runs_all_stages(spark, scratch):
-    sys.path.insert(0, str(Path(__file__).parents[2]))
     import corpus_pipeline
     texts = [" ".join(words(150, i)) for i in range(40)]
     documents(spark, [*ODD, *texts, texts[0]], ["xa"] * (len(ODD) + 41), ["s"] * (len(ODD) + 41)).write.parquet(f"{scratch}/documents.parquet")
     got = corpus_pipeline.run(spark, scratch)
     assert got.filter(F.col("doc_id") == len(ODD)).count() and not got.filter(F.col("doc_id") == len(ODD) + 40).count()
+
+
+def test_stages_keep_columns_whose_names_they_use_themselves(spark):
+    import corpus_pipeline
+    names = ["row", "score", "lang_pred", "spans", "n_removed", "_taken", "size", "kept", "text_"]
+    docs = documents(spark, [*ODD, *(" ".join(words(90, i)) for i in range(30))], ["xa"] * (len(ODD) + 30), ["s"] * (len(ODD) + 30))
+    docs = docs.select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in names))
+    docs = docs.unionByName(docs.filter(F.col("doc_id") == len(ODD)))  # one row twice
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+        docs = spark.createDataFrame(rows, docs.schema)
+    assert corpus_pipeline.pack_sequences(spark, docs, "").filter("piece = 0").count() == len(rows)
