@@ -60,12 +60,11 @@ def _edges(length, k, whole):
             if not whole:
                 yield pa.RecordBatch.from_arrays(base, names=["node", "doc_id", "around"])
                 continue
-            # 32 bits tell the windows around one k-mer apart; the k-mer has 64 more.
-            short = (ta.window_hashes(words, length)[windows] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            content = ta.window_hashes(words, length)[windows].view(np.int64)
             own = np.searchsorted(doc, doc[begin])
             yield pa.RecordBatch.from_arrays(
                 [*base, batch.column("_text").take(pa.array(doc[begin])), pa.array((begin - own).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.append(first, len(windows)), pa.int32()), pa.array(short))],
+                 pa.ListArray.from_arrays(pa.array(np.append(first, len(windows)), pa.int32()), pa.array(content))],
                 names=["node", "doc_id", "around", "_text", "start", "windows"])
     return run
 
@@ -74,33 +73,100 @@ _EDGE = "node long, doc_id long, around long"
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
-    """The words of each document that an earlier document also holds, as spans.
+    """Where the words of each document seem to stand in an earlier document too, judged by hashes.
 
-    Returns doc_id, _text (the text's xxhash64, which tells rows with equal doc_id apart) and spans, an array of
-    (first, last) windows: every run of `length` words starting between these word numbers also starts in a
-    document with a smaller doc_id.  Documents without any are left out, as are rows with a null doc_id.
+    Each row names a document (doc_id and _text, the text's xxhash64, which tells rows with equal doc_id apart), one
+    with a smaller doc_id (_source, _source_text) and one of its blocks of words (_block).  `spans` holds (first, last,
+    at): the runs of `length` words starting at the words first to last equal those that start at word `at` of the block
+    and after it.  Documents without any are left out, as are rows with a null doc_id.
     """
-    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    texts = _texts(docs)
     brief = texts.select("doc_id", "text").mapInArrow(_edges(length, k, False), _EDGE)
     nodes = cut_lineage(brief.groupBy("node").agg(
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
         (F.min("around") != F.max("around")).alias("branches")).filter("_first < _last").drop("_last"))
     # Only documents with a shared k-mer are read again for their windows.
     holders = marked(brief, nodes, "node").select("doc_id").distinct()
-    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", _text long, start int, windows array<int>")
-    shared = cut_lineage(marked(edges, nodes, "node").join(nodes, "node"))
-    whole = (shared.filter("NOT branches AND doc_id > _first")
-             .select("doc_id", "_text", F.col("start").alias("first"), (F.col("start") + F.size("windows") - 1).alias("last")))
+    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", _text long, start int, windows array<long>")
+    shared = cut_lineage(marked(edges, nodes, "node").join(nodes, "node").withColumns({
+        "last": F.col("start") + F.size("windows") - 1, "windows": F.when(F.col("branches"), F.col("windows"))}))
+    place = F.struct("doc_id", "_text", "start")
+    settled = shared.filter("NOT branches")
+    origins = cut_lineage(settled.filter("doc_id = _first").groupBy("node").agg(F.min(place).alias("_from")))
+    whole = (settled.filter("doc_id > _first").join(origins, "node")
+             .select("doc_id", "_text", F.col("start").alias("first"), "last", "_from"))
     # Equal surroundings need one comparison only, made for the smallest doc_id that has them.
     branching = shared.filter("branches")
-    kinds = branching.groupBy("node", "around").agg(F.min("doc_id").alias("_own"), F.first("windows").alias("windows"))
-    single = kinds.select("node", "_own", F.explode("windows").alias("window"))
-    source = single.groupBy("node", "window").agg(F.min("_own").alias("_source"))
+    kinds = branching.groupBy("node", "around").agg(F.min(place).alias("_own"), F.first("windows").alias("windows"))
+    single = kinds.select("node", "_own.*", F.posexplode("windows").alias("_at", "window"))
+    source = single.withColumn("start", F.col("start") + F.col("_at")).groupBy("node", "window").agg(F.min(place).alias("_from"))
+    at = F.col("start") + F.col("_at")
     found = (branching.select("node", "doc_id", "_text", "start", F.posexplode("windows").alias("_at", "window"))
-             .join(source, ["node", "window"]).filter("doc_id > _source")
-             .select("doc_id", "_text", (F.col("start") + F.col("_at")).alias("first"), (F.col("start") + F.col("_at")).alias("last")))
-    return (whole.unionByName(found).groupBy("doc_id", "_text")
-            .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")))
+             .join(source, ["node", "window"]).filter("doc_id > _from.doc_id")
+             .select("doc_id", "_text", at.alias("first"), at.alias("last"), "_from"))
+    begin = F.col("_from.start")
+    return (whole.unionByName(found)
+            .groupBy("doc_id", "_text", F.col("_from.doc_id").alias("_source"), F.col("_from._text").alias("_source_text"),
+                     F.floor(begin / _BLOCK).cast("int").alias("_block"))
+            .agg(F.collect_list(F.struct("first", "last", (begin % _BLOCK).alias("at"))).alias("spans")))
+
+
+_BLOCK = 128
+_PLACE = ["_source", "_source_text", "_block"]
+
+
+def _texts(docs):
+    return docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("_text"))
+
+
+def _blocks(length):
+    """Cut texts into blocks of words, each long enough to hold all words of an edge that starts in it."""
+    def run(batches):
+        for batch in ta.slices(batches):
+            which, block, words = [], [], []
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                own = (text or b"").split()
+                for b in range(0, len(own), _BLOCK):
+                    which.append(i)
+                    block.append(b // _BLOCK)
+                    words.append(b" ".join(own[b:b + _BLOCK + 2 * length]))
+            which = pa.array(which, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(which), batch.column("_text").take(which), pa.array(block, pa.int32()),
+                 pa.array(words, pa.binary())], names=[*_PLACE, "words"])
+    return run
+
+
+def _with_words(docs, spans, length):
+    """doc_id, _text and all spans of the document, with the words of the blocks that they point to."""
+    place = F.xxhash64(*_PLACE)
+    sources = marked(_texts(docs), spans.select(F.col("_source").alias("doc_id")), "doc_id")
+    blocks = sources.mapInArrow(_blocks(length), "_source long, _source_text long, _block int, words binary")
+    # Rows that repeat id and text give each block once.
+    blocks = cut_lineage(marked(blocks.withColumn("_place", place), spans.select(place.alias("_place")), "_place")
+                         .drop("_place").dropDuplicates(_PLACE))
+    return spans.join(blocks, _PLACE).groupBy("doc_id", "_text").agg(F.collect_list(F.struct("spans", "words")).alias("spans"))
+
+
+def _confirmed(found, texts, length):
+    """Text, first and last window of the spans whose words equal those of the source, word by word."""
+    rows = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False))
+    groups = found.flatten()
+    spans = groups.field("spans")
+    ends = np.cumsum(pc.list_value_length(spans).to_numpy(zero_copy_only=False)).tolist()
+    first, last, at = (spans.flatten().field(c).to_pylist() for c in ("first", "last", "at"))
+    out, row, own, a = [], -1, [], 0
+    for i, words, b in zip(rows.tolist(), groups.field("words").to_pylist(), ends):
+        if i != row:
+            row, own = i, texts[i].as_py().encode().split()
+        words = words.split()
+        for f, z, s in zip(first[a:b], last[a:b], at[a:b]):
+            if own[f:z + length] == words[s:s + z - f + length]:
+                out.append((i, f, z))
+            else:
+                out += [(i, w, w) for w in range(f, z + 1) if own[w:w + length] == words[s + w - f:s + w - f + length]]
+        a = b
+    return np.array(out, np.int64).reshape(-1, 3).T
 
 
 def _strip(length, with_text):
@@ -113,11 +179,9 @@ def _strip(length, with_text):
             total = np.bincount(doc, minlength=n)
             own = np.cumsum(total) - total
             edge = np.zeros(len(starts) + 1, np.int64)
-            spans = batch.column("spans")
-            marked = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
-            flat = spans.flatten()
-            np.add.at(edge, own[marked] + flat.field("first").to_numpy(), 1)
-            np.add.at(edge, own[marked] + flat.field("last").to_numpy() + length, -1)
+            which, first, last = _confirmed(batch.column("spans"), batch.column("text"), length)
+            np.add.at(edge, own[which] + first, 1)
+            np.add.at(edge, own[which] + last + length, -1)
             gone = np.cumsum(edge)[:-1] > 0
             removed = np.bincount(doc[gone], minlength=n)
             # Kept words joined by one space: each keeps its bytes and the one after it.
@@ -149,13 +213,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     with a null doc_id neither lose words nor cost others any; nor do rows with equal doc_id among themselves.  Adds n_words and n_removed
     and gives either `text` (as it was if nothing was removed, else the kept words joined by spaces) or,
     without `with_text`, kept_sha256: the SHA-256 of the kept words joined by spaces.  Runs are judged on
-    the texts as given, not on what is left of them.  A null text has no words.
+    the texts as given, not on what is left of them.  A null text has no words.  Hashes only find where to look:
+    words go only if they equal the earlier document's, word by word.
     """
     docs = docs.drop("n_words", "n_removed", "kept_sha256", "spans", "_text")
     spans = cut_lineage(repeated_spans(docs, length))
-    none = F.lit(None).cast(spans.schema["spans"].dataType)
+    worded = _with_words(docs, spans, length)
+    none = F.lit(None).cast(worded.schema["spans"].dataType)
     rows = (marked(docs, spans, "doc_id").withColumn("_text", F.xxhash64("text"))
-            .join(spans, ["doc_id", "_text"], "left").select(*docs.columns, "spans")
+            .join(worded, ["doc_id", "_text"], "left").select(*docs.columns, "spans")
             .unionByName(marked(docs, spans, "doc_id", among=False).withColumn("spans", none)))
     last = "text string" if with_text else "kept_sha256 string"
     return rows.mapInArrow(_strip(length, with_text), ta.extended(docs, f"n_words long, n_removed long, {last}", ("text",)))
