@@ -15,6 +15,7 @@ _SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split()
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          **{t: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")}}
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 _SCOPE = {"table", "td", "th", "caption", "button", "html"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -43,7 +44,7 @@ class _Tree(HTMLParser):
                 pass
         if tag in _BLOCKS:
             self._end({"p"}, _SCOPE)
-        if tag == "body":
+        if tag == "body" or self.open[-1][0] == "head" and tag not in _IN_HEAD:
             self._end({"head"}, set())
         node = (tag, dict(attrs), [])
         self.open[-1][2].append(node)
@@ -57,6 +58,8 @@ class _Tree(HTMLParser):
         self._end({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and _SPACE.sub("", data):
+            self.open.pop()
         self.open[-1][2].append(data)
 
 

@@ -65,6 +65,8 @@ def test_damaged_archive_gives_an_error_row(spark):
 @pytest.mark.parametrize("html,text", [
     (None, ""), ("<p>a<p>b", "a\n\nb"), ("x<script>no</script> <b hidden>no</b>y", "x y"),
     ("<ul><li>a<li>b</ul>", "- a\n- b"), ("<table><tr><td>a<td>b<tr><td>ccc<td>d</table>", "a    b\nccc  d"),
+    ("<head><title>T</title><h1>Hello</h1><p>text", "Hello\n\ntext"), ("<head>\n<meta charset=x><title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><style>p {}</style><noscript>no</noscript></head><body>a", "a"),
     ("<div style='display: none'>no</div>a<br>b &amp; c", "a\nb & c"), ("<pre>a\n  b</pre>", "a\n  b"),
 ])
 def test_page_text(html, text):
