@@ -100,13 +100,16 @@ def _inner(nodes) -> list[str]:
 
 
 def _table(node) -> list[str]:
-    """Rows of a table with the cells of each column starting at the same place."""
-    rows, other, waiting = [], [], list(reversed(node[2]))
+    """Rows of a table with the cells of each column starting at the same place, after any text outside its cells."""
+    rows, loose, other, waiting = [], [], [], list(reversed(node[2]))
     while waiting:
         x = waiting.pop()
-        if isinstance(x, str) or not _seen(x):
+        if isinstance(x, str):
+            loose += _inner([x])
+        elif not _seen(x):
             continue
-        if x[0] == "tr":
+        elif x[0] == "tr":
+            loose += [line for c in x[2] if isinstance(c, str) for line in _inner([c])]
             rows.append([_inner(c[2]) or [""] for c in x[2] if not isinstance(c, str) and _seen(c)])
         elif x[0] in ("thead", "tbody", "tfoot"):
             waiting += reversed(x[2])
@@ -118,7 +121,7 @@ def _table(node) -> list[str]:
         for i in range(max(map(len, r), default=0)):
             cells = [(c[i] if i < len(c) else "").ljust(w) for c, w in zip(r, widths)]
             other.append("  ".join(cells).rstrip(" "))
-    return other
+    return loose + other
 
 
 def _render(nodes, page: _Page):
@@ -152,7 +155,11 @@ def _render(nodes, page: _Page):
             page.end(0 if len(waiting) > 1 and ends[-1] == 0 else 1)
             number = 0
             for item in x[2]:
-                if isinstance(item, str) or not _seen(item):
+                if isinstance(item, str):
+                    if lines := _inner([item]):
+                        page.put(lines)
+                    continue
+                if not _seen(item):
                     continue
                 number += 1
                 mark = f"{number}. " if x[0] == "ol" else "- "

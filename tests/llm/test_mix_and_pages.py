@@ -67,6 +67,8 @@ def test_damaged_archive_gives_an_error_row(spark):
     ("<ul><li>a<li>b</ul>", "- a\n- b"), ("<table><tr><td>a<td>b<tr><td>ccc<td>d</table>", "a    b\nccc  d"),
     ("<head><title>T</title><h1>Hello</h1><p>text", "Hello\n\ntext"), ("<head>\n<meta charset=x><title>T</title>\nHello <b>you</b>", "Hello you"),
     ("<head><style>p {}</style><noscript>no</noscript></head><body>a", "a"),
+    ("<ul>Intro<li>a</li>more</ul>", "Intro\n- a\nmore"), ("<ol> <li>a</li> x <li>b</ol>", "1. a\nx\n2. b"),
+    ("<table>Note<tr><td>x</table>", "Note\nx"), ("<table><caption>c</caption><tbody>one<tr>two<td>x</td> </tr></table>", "one\ntwo\nc\nx"),
     ("<div style='display: none'>no</div>a<br>b &amp; c", "a\nb & c"), ("<pre>a\n  b</pre>", "a\n  b"),
 ])
 def test_page_text(html, text):
