@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
@@ -131,17 +131,29 @@ def _strata(rows: DataFrame, least: int) -> DataFrame:
     else its language with the other small sources, else everything left over."""
     name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("null"))
     rows = rows.withColumns({"by_lang": name("lang"), "by_source": name("source")})
-    for whole, keys in (("by_source", _STRATUM), ("by_lang", ["by_lang"])):
-        sizes = rows.groupBy(*_STRATUM).count().withColumn(
-            "_rows", F.sum("count").over(Window.partitionBy(*keys)))
-        small = F.col("_rows") < least
-        if whole == "by_lang":
-            small = small & (F.col("by_source") == "other")
-        rows = (rows.join(sizes.drop("count"), _STRATUM)
-                .withColumn(whole, F.when(small, "other").otherwise(F.col(whole))).drop("_rows"))
+    for whole in ("by_source", "by_lang"):
+        sizes = rows.groupBy(*_STRATUM).agg(F.count("*").alias("_rows"))
+        rows = (rows.join(sizes, _STRATUM)
+                .withColumn(whole, F.when(F.col("_rows") < least, "other").otherwise(F.col(whole))).drop("_rows"))
     return rows
 
 
+def _judged(rows: DataFrame, least: int, core: float, steps: int) -> DataFrame:
+    """Add `distance` from a robust fit of the row's stratum; null in strata of under `least` rows."""
+    fit = cut_lineage(_fit(rows))
+    for _ in range(steps):
+        near = _with_distance(rows, fit)
+        cuts = near.groupBy(*_STRATUM).agg(F.percentile_approx("distance", core, 1000).alias("_cut"))
+        near = near.join(cuts, _STRATUM).filter(F.col("distance") <= F.col("_cut"))
+        fit = cut_lineage(_fit(near))
+    near = _with_distance(rows, fit)
+    scale = near.groupBy(*_STRATUM).agg(
+        F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / _CHI2_MEDIAN).alias("_scale"),
+        F.count("*").alias("_rows"))
+    return (near.join(scale, _STRATUM)
+            .withColumn("distance", F.when(F.col("_rows") >= least, F.col("distance") / F.col("_scale"))))
+
+
 def quality_verdicts(docs: DataFrame, least_rows: int = 100, core: float = 0.75, steps: int = 4,
                      cutoff: float = 30.0) -> DataFrame:
     """Each text's statistics, `base_failed`, its `distance` and whether it is `kept`.
@@ -153,28 +165,25 @@ def quality_verdicts(docs: DataFrame, least_rows: int = 100, core: float = 0.75,
     squared Mahalanobis distance exceeds `cutoff` (the default leaves out about 1 in 70,000
     rows of a normal distribution).  Every row takes part in every step, as sums per group.
 
-    Languages and sources with under `least_rows` rows are judged together; null is a
-    group of its own.  Fewer than `least_rows` rows in all are kept, without a distance.
+    Sources with under `least_rows` rows are judged together within their language, and what has
+    fewer even then together with that of other languages; if that is still too little, it is judged
+    against all rows.  Null is a group of its own.  Only fewer than `least_rows` rows in all are kept
+    without a distance.
     """
     stats = cut_lineage(text_statistics(docs))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     rows = _transformed(stats.filter(~F.col("base_failed")))
     rows = cut_lineage(_strata(rows, least_rows))
-    fit = cut_lineage(_fit(rows))
-    for _ in range(steps):
-        near = _with_distance(rows, fit)
-        cuts = near.groupBy(*_STRATUM).agg(F.percentile_approx("distance", core, 1000).alias("_cut"))
-        near = near.join(cuts, _STRATUM).filter(F.col("distance") <= F.col("_cut"))
-        fit = cut_lineage(_fit(near))
-    near = _with_distance(rows, fit)
-    scale = near.groupBy(*_STRATUM).agg(
-        F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / _CHI2_MEDIAN).alias("_scale"),
-        F.count("*").alias("_rows"))
-    judged = (near.join(scale, _STRATUM)
-              .withColumn("distance", F.when(F.col("_rows") >= least_rows, F.col("distance") / F.col("_scale"))))
-    keep = ~F.col("base_failed") & (F.col("distance").isNull() | (F.col("distance") <= cutoff))
     columns = [*stats.columns, "distance"]
+    judged = _judged(rows, least_rows, core, steps).select(*columns, "by_lang")
+    left_over = F.col("by_lang") == "other"
+    if 0 < rows.filter(left_over).count() < least_rows:
+        # Too few for a fit of their own.
+        everything = rows.withColumns({"_left_over": left_over, "by_lang": F.lit("all"), "by_source": F.lit("all")})
+        judged = judged.filter(~left_over).select(columns).unionByName(
+            _judged(everything, least_rows, core, steps).filter("_left_over").select(columns))
+    keep = ~F.col("base_failed") & (F.col("distance").isNull() | (F.col("distance") <= cutoff))
     return (judged.select(columns)
             .unionByName(stats.filter("base_failed").withColumn("distance", F.lit(None).cast("double")))
             .withColumn("kept", keep))

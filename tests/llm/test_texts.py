@@ -66,6 +66,14 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
 
 
+def test_outliers_of_small_sources_go(spark):
+    # Made-up texts of one language: 200 of a large source, then 8 of a small one, the last three stuffed with symbols.
+    texts = [" ".join(words(40 + i % 150, i)) for i in range(205)] + [" ".join(w + "$$#" for w in words(60, i)) for i in range(3)]
+    docs = documents(spark, texts, ["xa"] * 208, ["large"] * 200 + ["small"] * 8)
+    rows = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
+    assert [i for i in range(208) if not rows[i].kept] == [205, 206, 207] and all(r.distance is not None for r in rows.values())
+
+
 def test_packed_pieces_are_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
     home = os.environ["TOKENIZER_DIR"]
