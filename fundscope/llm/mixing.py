@@ -4,10 +4,12 @@ The words of a source's documents, in a fixed random order, are packed into bloc
 equal length.  The mix is a row of slots, each filled with one block.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.functions.lineage import cut_lineage
+from fundscope.functions.lineage import cut_lineage, ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 _RUN = 1 << 14
@@ -106,8 +108,12 @@ def mixed_pieces(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> DataFr
     source_size, target, first (the part's first word, from 0), words and uses.  A document without
     words has one row with null parts and no uses.  Equal input gives an equal mix.
     """
-    sizes = cut_lineage(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+    return _pieces(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, block)
+
+
+def _pieces(numbered: DataFrame, weights, block: int) -> DataFrame:
+    sizes = cut_lineage(numbered.select(
+        "row", "doc_id", "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = cut_lineage(source_targets(sizes, weights))
     t = targets.withColumnRenamed("source", "_s")
@@ -132,12 +138,18 @@ def mixed_documents(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> Dat
     as it is; otherwise its words are joined by spaces.  Documents of which nothing is taken are left out.
     `n_chars`, if there, is counted anew.
     """
-    pieces = mixed_pieces(docs, weights, block).filter(F.col("uses") > 0)
+    # Row numbers depend on how the input is split, which may change between two reads: they are stored with the rows.
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    home = f"{spark.sparkContext.getCheckpointDir()}/numbered-{uuid.uuid4().hex}"
+    # The whole row in one column, so that none of its names meets those used here.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("_doc")).write.parquet(home)
+    numbered = spark.read.parquet(home)
+    pieces = _pieces(numbered.select("row", "_doc.doc_id", "_doc.source", "_doc.text"), weights, block).filter(F.col("uses") > 0)
     taken = (pieces.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
              .groupBy("row", "_turn").agg(F.sum("words").alias("_taken"), F.first("size").alias("_size"),
                                           F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts")))
-    # The whole row in one column, so that none of its names meets those used here.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("_doc")).join(taken, "row")
+    rows = numbered.join(taken, "row")
     old = F.col("_doc")["text"]
     words = F.regexp_extract_all(old, F.lit(WORD), F.lit(0))
     part = F.flatten(F.transform("_parts", lambda p: F.slice(F.col("_words"), p["first"].cast("int") + 1, p["words"].cast("int"))))

@@ -37,6 +37,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == sum(r[4] for r in rows)
 
 
+def test_mix_holds_when_the_input_is_split_anew(spark, scratch):
+    documents(spark, [" ".join(words(90, i)) for i in range(60)], sources=["ab"[i % 2] for i in range(60)]).repartition(12).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    expected = sorted(tuple(r) for r in mixing.mixed_documents(docs).collect())
+    mixed = mixing.mixed_documents(docs)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert sorted(tuple(r) for r in mixed.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_archives_return_what_was_written(spark):
     # Made-up pages: equal long ones, equal short ones, null and empty.
     html = ["<p>" + "long " * 40, "short", "<p>" + "long " * 40, "short", None, "", "é" * 60, "<p>" + "long " * 40]
