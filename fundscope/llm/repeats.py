@@ -1,10 +1,10 @@
-"""Repeated word passages across documents, by a compacted De Bruijn graph.
+"""Repeated word passages across documents, by windows grouped under their lowest k-mer.
 
-Nodes of the graph are word k-mers, chosen so that every window of `length` words holds at
-least one, at the same place wherever the window occurs.  An edge leads from one chosen k-mer
-to the next and carries the words around them.  Where all occurrences of a k-mer carry the
-same words, the path does not branch and is settled as a whole; only where paths branch, at
-the ends of shared passages, are single windows compared.
+Every window of `length` words belongs to the word k-mer in it whose hash is lowest, a minimizer,
+which is the same wherever the window occurs.  Neighbouring windows with the same k-mer, here an edge,
+travel together with a hash of all their words.  Where all occurrences of a k-mer have the same
+words around it they are settled as a whole; only elsewhere, as at the ends of shared passages,
+are single windows compared.
 """
 
 import hashlib
@@ -48,7 +48,7 @@ def _edges(length, k, whole):
             chosen = _first_lowest(kmers, length - k + 1)[windows]
             if not len(windows):
                 continue
-            # An edge: neighbouring windows of one document with the same chosen k-mer.
+            # An edge: neighbouring windows of one document with the same lowest k-mer.
             new = np.ones(len(windows), bool)
             new[1:] = (chosen[1:] != chosen[:-1]) | (windows[1:] != windows[:-1] + 1)
             first = np.flatnonzero(new)
