@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage, ensure_checkpoint_dir
 from fundscope.llm import language_id as lang
-from fundscope.llm import html_text, minhash, mixing, packing, quality, repeats, vectors, warc
+from fundscope.llm import fill_middle, html_text, minhash, mixing, packing, quality, repeats, top_k, vectors, warc
 from fundscope.llm import toxicity as tox
 
 
@@ -97,3 +97,16 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).try_cast("long")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "error")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: their form, and hashes of each output and of the text restored from it."""
+    made = fill_middle.restore_texts(fill_middle.rearrange_middle(_read(spark, folder, "documents")))
+    digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       digest("output").alias("output_sha256"), digest("text").alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
+    """The five highest inner products of each embedding whose id is a multiple of `every`, over all others."""
+    return top_k.most_similar(_read(spark, folder, "embeddings"), F.col("vec_id") % every == 0)
