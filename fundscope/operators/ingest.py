@@ -1,108 +1,54 @@
 """Typed project rows from the CSV files inside accepted archives.
 
-Records are split where the archive is read (quotes may hold ';' and line
-breaks), and each field is typed in the same pass: trimmed, '' as NULL,
-amounts with optional '-', '.' thousands groups and ',' decimals, yyyyMMdd
-calendar dates.  The first rule a record fails becomes its `reason`.
-Typing beside the split keeps one pass over the bytes and hands Spark plain
-typed columns.
+Records are split where the archive is read (quotes may hold ';' and line breaks); Spark expressions then
+type the fields: amounts with optional '-', '.' thousands groups and ',' decimals, and yyyyMMdd calendar
+dates; an empty field is NULL.  The first rule a record fails becomes its `reason`.
 """
 
-import datetime as dt
-import re
-from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fundscope import schema
 from fundscope.functions.lineage import cut_lineage
-from fundscope.functions.portable import ship_by_value
 from fundscope.sources import archives as arc
-
-ship_by_value(__name__)
+from fundscope.sources import zip_entries
 
 CSV_COLUMNS = ["project_id"] + [n for n, _ in schema.PROJECT_BODY]
-AMOUNTS = frozenset(schema.AMOUNT_COLUMNS)
-DATES = frozenset(["start_date"] + schema.PHASE_DATE_COLUMNS)
-AMOUNT_PATTERN = re.compile(r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$")
-DATE_PATTERN = re.compile(r"^[0-9]{8}$")
-CENT = Decimal("0.01")
-AMOUNT_LIMIT = Decimal(10) ** 16  # decimal(18,2) holds 16 integer digits
-
-
-def parse_amount(text):
-    """'1.234,56' -> Decimal('1234.56'); None when the text is not an amount."""
-    if not AMOUNT_PATTERN.match(text):
-        return None
-    whole, _, cents = text.replace(".", "").partition(",")
-    if len(whole.lstrip("-0")) > 16:
-        return None
-    value = Decimal(f"{whole}.{cents or 0}").quantize(CENT, ROUND_HALF_UP)
-    return value if abs(value) < AMOUNT_LIMIT else None
-
-
-def parse_date(text):
-    """'20210228' -> date; None for other shapes or days not in the calendar."""
-    if not DATE_PATTERN.match(text):
-        return None
-    try:
-        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
-    except ValueError:
-        return None
-
-
-def type_record(values, n_fields, n_header):
-    """Typed values in CSV_COLUMNS order, then the first failing reason (None when valid)."""
-    out = []
-    bad_amount = bad_date = False
-    for name, raw in zip(CSV_COLUMNS, values):
-        text = raw.strip() if raw is not None else None
-        if not text:
-            out.append(None)
-        elif name in AMOUNTS:
-            v = parse_amount(text)
-            bad_amount |= v is None
-            out.append(v)
-        elif name in DATES:
-            v = parse_date(text)
-            bad_date |= v is None
-            out.append(v)
-        else:
-            out.append(text)
-    if n_fields != n_header:
-        reason = "field_count"
-    elif out[0] is None:
-        reason = "missing_id"
-    elif bad_amount:
-        reason = "bad_amount"
-    elif bad_date:
-        reason = "bad_date"
-    else:
-        reason = None
-    return (*out, reason)
-
-
-def typed_schema(passthrough=()):
-    fields = dict(schema.PROJECT_BODY)
-    return T.StructType(arc.RECORD_HEAD
-                        + [T.StructField("project_id", T.StringType())]
-                        + [T.StructField(n, fields[n]) for n in CSV_COLUMNS[1:]]
-                        + [T.StructField("reason", T.StringType())]
-                        + [T.StructField(c, T.StringType()) for c in passthrough])
-
-
-def typed_records(accepted: DataFrame, passthrough=()) -> DataFrame:
-    """Every non-empty, non-header record of the accepted archives' '.csv' entries, typed."""
-    cols = ["path", "content", *passthrough]
-    return accepted.select(*cols).mapInPandas(
-        arc.records_reader(CSV_COLUMNS, type_record, typed_schema(passthrough), passthrough),
-        typed_schema(passthrough))
+DATE_COLUMNS = ["start_date"] + schema.PHASE_DATE_COLUMNS
+AMOUNT = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$"
+
+
+def amount(text: Column) -> Column:
+    """'1.234,56' as 1234.56, rounded to cents; NULL for other shapes and amounts of over 16 digits before the comma."""
+    return F.when(text.rlike(AMOUNT), F.translate(text, ",.", ".").try_cast("decimal(18,2)"))
+
+
+def calendar_date(text: Column) -> Column:
+    """'20210228' as a date; NULL for other shapes and days that don't exist."""
+    return F.when(text.rlike("^[0-9]{8}$") & (text >= "0001"), F.try_to_date(text, "yyyyMMdd"))
+
+
+def typed_records(unpacked: DataFrame) -> DataFrame:
+    """Unpacked records with their fields as typed columns and the first `reason` to reject them (NULL if valid).
+
+    Rows without record_no, which stand for whole entries, are kept with NULL in all of these.
+    """
+    text = {c: F.col("fields")[i] for i, c in enumerate(CSV_COLUMNS)}
+    parsed = text | {c: amount(text[c]) for c in schema.AMOUNT_COLUMNS} | {c: calendar_date(text[c]) for c in DATE_COLUMNS}
+    rows = unpacked.withColumns(parsed)
+    broken = lambda columns: reduce(or_, (text[c].isNotNull() & F.col(c).isNull() for c in columns))
+    reason = F.when(F.col("record_no").isNotNull(), F.when(F.col("n_fields") != F.col("n_header"), "field_count")
+                    .when(F.col("project_id").isNull(), "missing_id").when(broken(schema.AMOUNT_COLUMNS), "bad_amount")
+                    .when(broken(DATE_COLUMNS), "bad_date"))
+    return rows.withColumn("reason", reason).drop("fields", "n_header")
 
 
 def csv_records(archives: DataFrame) -> DataFrame:
-    return typed_records(arc.accepted_archives(archives))
+    """Every record of the '.csv' entries of accepted archives, typed."""
+    return typed_records(zip_entries.unpack(arc.accepted_archives(archives), CSV_COLUMNS)).filter("record_no IS NOT NULL")
 
 
 LOADED_COLUMNS = ["path", "entry", "record_no"] + CSV_COLUMNS

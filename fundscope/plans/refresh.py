@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 
 from fundscope import schema
 from fundscope.functions.lineage import cut_lineage
+from fundscope.functions.money import sum_or_zero
 from fundscope.operators import ingest, notices, versions
 from fundscope.sources import archives as arc
-from fundscope.sources import http, store
+from fundscope.sources import http, store, zip_entries
 from fundscope.sources.tables import Tables
 
 
@@ -126,27 +127,40 @@ def load_archives(spark: SparkSession, chosen: DataFrame, table_dir: str,
                   empty_rejected: bool = True) -> DataFrame:
     """Audit, unpack and parse the chosen archives (at most one per source) into `table_dir`.
 
-    Every typed record is staged once in a run folder (`_runs/`), so archives
-    are parsed a single time.  Valid rows go to `projects` and failed records
-    to `quarantine`: each chosen source's rows are replaced by this run's, or emptied when its
-    archive held no valid record or, with `empty_rejected`, was rejected; other sources keep theirs.
-    Returns the audit of the chosen archives: source_url, path, accepted, ...
+    `chosen` holds source_url and path, and content if the archives come as rows; others are opened by path, entry
+    by entry, and may be of any size.  Everything is unpacked once, into a run folder (`_runs/`), from which
+    the audit is then drawn.  Valid rows go to `projects` and failed records to `quarantine`: each chosen source's
+    rows are replaced by this run's, or emptied when its archive held no valid record or, with
+    `empty_rejected`, was rejected; other sources keep theirs.
+    Returns the audit of the chosen archives: source_url, path, n_entries, n_unsafe and accepted.
     """
     run_dir = store.new_version(f"{table_dir}/_runs")
-    audited = arc.with_audit(chosen)
-    store.write_snapshot(audited.select("source_url", "path", "accepted", "n_entries", "n_unsafe"),
-                         f"{run_dir}/audit")
-    audit = spark.read.parquet(f"{run_dir}/audit")
-    accepted = audited.filter("accepted").select("source_url", "path", "content")
-    store.write_snapshot(ingest.typed_records(accepted, ["source_url"]), f"{run_dir}/records")
+    store.write_snapshot(ingest.typed_records(zip_entries.unpack(chosen, ingest.CSV_COLUMNS)), f"{run_dir}/records")
     records = spark.read.parquet(f"{run_dir}/records")
+    store.write_snapshot(zip_entries.audit(records), f"{run_dir}/audit")
+    audit = spark.read.parquet(f"{run_dir}/audit")
+    kept = records.filter("record_no IS NOT NULL").join(audit.filter("accepted").select("path"), "path", "left_semi")
     store.replace_sources(audit if empty_rejected else audit.filter("accepted"), {
-        "projects": records.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS),
-        "quarantine": records.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())}, table_dir)
+        "projects": kept.filter(F.col("reason").isNull()).select(*LOADED_COLUMNS),
+        "quarantine": kept.filter(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())}, table_dir)
     store.mark_committed(spark, run_dir)
     return audit
 
 
+def load_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What the last load into `table_dir` found in each CSV file of accepted archives, files without records included.
+
+    source_url, path, entry, n_bytes (unpacked), n_records, n_valid, n_rejected and funding (of valid records).
+    """
+    run_dir = store.latest_committed(spark, f"{table_dir}/_runs")
+    accepted = spark.read.parquet(f"{run_dir}/audit").filter("accepted").select("path")
+    rows = spark.read.parquet(f"{run_dir}/records").filter("entry LIKE '%.csv'").join(accepted, "path", "left_semi")
+    record, valid = F.col("record_no").isNotNull(), F.col("record_no").isNotNull() & F.col("reason").isNull()
+    return rows.groupBy("source_url", "path", "entry").agg(
+        F.max("n_bytes").alias("n_bytes"), F.count_if(record).alias("n_records"), F.count_if(valid).alias("n_valid"),
+        F.count_if(record & ~valid).alias("n_rejected"), sum_or_zero(F.when(valid, F.col("public_funding"))).alias("funding"))
+
+
 def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current loaded project rows: each source's newest committed version."""
     return store.read_sources(spark, table_dir, "projects", LOADED)
@@ -223,7 +237,7 @@ def archive_fetch(spark, folder, mirrors: DataFrame = None):
     """
     t = Tables(spark, folder)
     due = (versions.with_due_reason(t.sources, t.probes, t.source_state, t.archives).filter(F.col("reason").isNotNull())
-           .select("url", "force", F.col("remote_ms").alias("version_ms"), versions.file_name().alias("file_name")))
+           .select("url", F.col("remote_ms").alias("version_ms"), versions.file_name().alias("file_name")))
     return cut_lineage(http.archive_fetch(due if mirrors is None else due.join(mirrors, "url", "left"),
                                           f"{store.work_root(spark)}/fundscope/landing"))
 
@@ -257,7 +271,8 @@ def source_refresh(spark: SparkSession, sources: DataFrame, table_dir: str, firs
     wanted = due.filter(F.col("reason").isNotNull()).withColumns({"version_ms": F.col("remote_ms"), "file_name": versions.file_name()})
     store.write_snapshot(http.archive_fetch(wanted, f"{table_dir}/landing"), f"{run_dir}/fetched")
     fetched = spark.read.parquet(f"{run_dir}/fetched")
-    audit = load_archives(spark, http.landed_archives(fetched), table_dir, empty_rejected=False)
+    landed = fetched.filter(F.col("path").isNotNull()).select(F.col("url").alias("source_url"), "path")
+    audit = load_archives(spark, landed, table_dir, empty_rejected=False)
     counts = read_loaded(spark, table_dir).groupBy(F.col("source_url").alias("url")).agg(F.count("*").alias("_n"))
     loaded = F.coalesce("accepted", F.lit(False))
     report = (due.join(fetched.select("url", "path"), "url", "left")

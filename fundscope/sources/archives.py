@@ -1,13 +1,11 @@
-"""Landed ZIP archives: entry listing, safety audit, line unpacking and CSV records.
+"""Landed ZIP archives: entry listing, safety audit, line unpacking and CSV headers.
 
 Python runs only what Spark has no codec for: reading the ZIP directory,
-decompressing entries and splitting CSV records, inside Arrow-batched pandas
-functions.  Output is yielded in bounded chunks, so one large archive never
-builds one huge batch.  The entry-safety rule is a Spark expression; field
-typing runs beside the record split (see `fundscope.operators.ingest`).
+and decompressing entries, inside Arrow-batched pandas functions.  Output is
+yielded in bounded chunks, so one large archive never builds one huge batch.
+The entry-safety rule is a Spark expression.
 """
 
-import csv
 import io
 import re
 import zipfile
@@ -122,11 +120,6 @@ def archive_explode(archives: DataFrame) -> DataFrame:
 
 # ---- CSV records -------------------------------------------------------------------------
 
-RECORD_HEAD = [
-    T.StructField("path", T.StringType()), T.StructField("entry", T.StringType()),
-    T.StructField("record_no", T.IntegerType()), T.StructField("n_fields", T.IntegerType())]
-
-
 LONE_RETURN = re.compile(r"\r(?!\n)")
 RETURN_MARK = "\U0010ffff"  # a code point that no text may hold
 
@@ -141,52 +134,3 @@ HEADER_RENAMES = {
 def column_for_header(name: str) -> str:
     name = name.strip()
     return HEADER_RENAMES.get(name, name.lower())
-
-
-def records_reader(columns, convert, out_schema, passthrough=()):
-    """mapInPandas body: split the '.csv' entries of archives into records.
-
-    For each record, `convert(values, n_fields, n_header)` receives the raw
-    strings in the order of `columns` (None where the header lacks a column)
-    and returns the record's output values after path, entry, record_no and
-    n_fields.  Columns named in `passthrough` are copied from the archive row.
-    """
-    names = out_schema.fieldNames()
-
-    def read(batches):
-        csv.field_size_limit(1 << 31)  # a field may be as long as its file
-        out = []
-        for pdf in batches:
-            extra_cols = [pdf[c] for c in passthrough]
-            for path, content, *extra in zip(pdf["path"], pdf["content"], *extra_cols):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    for info in z.infolist():
-                        if info.filename.endswith("/") or not info.filename.endswith(".csv"):
-                            continue
-                        with z.open(info) as raw:
-                            text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace",
-                                                    newline="\n")
-                            # The csv module takes a lone carriage return for a line end; here it is text.
-                            lines = (LONE_RETURN.sub(RETURN_MARK, line) for line in text)
-                            rows = csv.reader(lines, delimiter=";", quotechar='"', doublequote=True)
-                            header = None
-                            no = 0
-                            for rec in rows:
-                                if not rec:
-                                    continue
-                                rec = [v.replace(RETURN_MARK, "\r") for v in rec]
-                                if header is None:
-                                    header = [column_for_header(h) for h in rec]
-                                    pos = {c: i for i, c in reversed(list(enumerate(header)))}
-                                    continue
-                                no += 1
-                                vals = [rec[pos[c]] if c in pos and pos[c] < len(rec) else None
-                                        for c in columns]
-                                out.append((path, info.filename, no, len(rec),
-                                            *convert(vals, len(rec), len(header)), *extra))
-                                if len(out) >= CHUNK_ROWS:
-                                    yield pd.DataFrame(out, columns=names)
-                                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
-    return read

@@ -4,14 +4,13 @@ Requests are spread over a set number of tasks by URL hash, each with a timeout.
 `file:` URLs are served from the file system (modification time as Last-Modified).
 A row may name a `location`, such as a mirror, to ask instead of its URL.
 A download is staged under a temporary name and then published by moving it to a path
-keyed by source and version, so a retried or repeated fetch finds the published file.
+keyed by source, version and content, so a retried or repeated fetch adds no second copy.
 """
 
 import datetime as dt
 import email.utils
 import hashlib
 import os
-import re
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -23,14 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundscope import schema
 from fundscope.functions.portable import ship_by_value
+from fundscope.sources.files import file_system
 
 ship_by_value(__name__)
 
 TASKS = 32  # tasks that send requests at the same time
 CHUNK = 1 << 20
-ARCHIVE_COLUMNS = schema.ARCHIVES.fieldNames()
 
 PROBE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("probed_at", T.TimestampType()),
@@ -88,40 +86,41 @@ def source_probe(sources: DataFrame, timeout: float = 10.0, tasks: int = TASKS)
     return _spread(sources, tasks).select("url", "location").mapInPandas(probe_batches(timeout), PROBE_SCHEMA)
 
 
-def _open_folder(path: str):
-    """File system of a path or URI, and the path on it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", path))
+def _length(source):
+    """How many bytes the server announced, or None."""
+    text = source.headers.get("Content-Length") if hasattr(source, "headers") else None
+    return int(text) if text else None
 
 
-def fetch(location: str, folder: str, version: str, name: str, forced: bool, timeout: float):
+def fetch(location: str, folder: str, version: str, name: str, timeout: float):
     """Download a file into `folder`; (path, n_bytes, error).
 
-    A version that is already there is not downloaded again.  A forced download always is, and is
-    published under its own digest, so a file that changed without a new version gets a new path.
+    The path holds the version and the content's digest.  So the same file is published once however often it
+    is fetched, and a file that changed, or came whole after a damaged download, gets a new path.  A
+    download that ends before its announced length is an error.
     """
     staged = None
     try:
-        store, root = _open_folder(folder)
-        target = f"{version}/{name}"
-        found = store.get_file_info(f"{root}/{target}")
-        if forced or found.type == fs.FileType.NotFound:
-            store.create_dir(f"{root}/staged", recursive=True)
-            part, digest = f"{root}/staged/{uuid.uuid4().hex}", hashlib.sha256()
-            source = (open(_local_path(location), "rb") if location.startswith("file:")
-                      else urllib.request.urlopen(location, timeout=timeout))
-            with source, store.open_output_stream(part) as out:
-                staged = part
-                while piece := source.read(CHUNK):
-                    digest.update(piece)
-                    out.write(piece)
-            if forced:
-                target = f"{version}-{digest.hexdigest()}/{name}"
-            if store.get_file_info(f"{root}/{target}").type == fs.FileType.NotFound:
-                store.create_dir(os.path.dirname(f"{root}/{target}"), recursive=True)
-                store.move(part, f"{root}/{target}")
-                staged = None
-            found = store.get_file_info(f"{root}/{target}")
-        return f"{folder}/{target}", found.size, None
+        store, root = file_system(folder)
+        store.create_dir(f"{root}/staged", recursive=True)
+        part, digest, n_bytes = f"{root}/staged/{uuid.uuid4().hex}", hashlib.sha256(), 0
+        source = (open(_local_path(location), "rb") if location.startswith("file:")
+                  else urllib.request.urlopen(location, timeout=timeout))
+        with source, store.open_output_stream(part) as out:
+            staged = part
+            while piece := source.read(CHUNK):
+                digest.update(piece)
+                out.write(piece)
+                n_bytes += len(piece)
+            announced = _length(source)
+        if announced is not None and announced != n_bytes:
+            raise EOFError(f"{n_bytes} of {announced} bytes arrived")
+        target = f"{version}-{digest.hexdigest()}/{name}"
+        if store.get_file_info(f"{root}/{target}").type == fs.FileType.NotFound:
+            store.create_dir(os.path.dirname(f"{root}/{target}"), recursive=True)
+            store.move(part, f"{root}/{target}")
+            staged = None
+        return f"{folder}/{target}", n_bytes, None
     except Exception as e:  # the source stays due and is retried next run
         return None, None, f"{type(e).__name__}: {e}"
     finally:
@@ -132,39 +131,20 @@ def fetch(location: str, folder: str, version: str, name: str, forced: bool, tim
 def fetch_batches(timeout: float):
     def run(batches):
         for pdf in batches:
-            rows = [(r.url, *fetch(r.location, r.folder, r.version, r.name, r.forced, timeout))
+            rows = [(r.url, *fetch(r.location, r.folder, r.version, r.name, timeout))
                     for r in pdf.itertuples(index=False)]
             yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames()).astype({"n_bytes": "Int64"})
     return run
 
 
 def archive_fetch(selected: DataFrame, landing_dir: str, timeout: float = 60.0, tasks: int = TASKS) -> DataFrame:
-    """Download each selected (url, version_ms, file_name, and optionally force and location) into
-    `<landing>/<source key>/<version>/<file name>`, staged and then published.
+    """Download each selected (url, version_ms, file_name and optionally location) into
+    `<landing>/<source key>/<version and digest>/<file name>`, staged and then published.
 
     `landing_dir` is a folder or URI that every executor can write to.
     """
     name = F.when(F.coalesce(F.col("file_name"), F.lit("")) == "", F.lit("archive.zip")).otherwise(F.col("file_name"))
-    forced = F.coalesce("force", F.lit(False)) if "force" in selected.columns else F.lit(False)
     return (_spread(selected, tasks)
             .select("url", "location", F.concat(F.lit(landing_dir.rstrip("/") + "/"), F.sha2("url", 256)).alias("folder"),
-                    F.coalesce(F.col("version_ms").cast("string"), F.lit("0")).alias("version"), name.alias("name"),
-                    # Without a version, only the content tells whether a file is new.
-                    (forced | F.col("version_ms").isNull()).alias("forced"))
+                    F.coalesce(F.col("version_ms").cast("string"), F.lit("0")).alias("version"), name.alias("name"))
             .mapInPandas(fetch_batches(timeout), FETCH_SCHEMA))
-
-
-def _read_files(batches):
-    for pdf in batches:
-        for url, path in zip(pdf["url"], pdf["path"]):
-            store, name = _open_folder(path)
-            with store.open_input_stream(name) as f:
-                content = f.read()
-            yield pd.DataFrame([(path, url, store.get_file_info(name).mtime, len(content), content)],
-                               columns=ARCHIVE_COLUMNS)
-
-
-def landed_archives(fetched: DataFrame, tasks: int = TASKS) -> DataFrame:
-    """The files that `archive_fetch` published, opened by path where they are needed."""
-    return (fetched.filter(F.col("path").isNotNull()).select("url", "path").repartition(tasks, "path")
-            .mapInPandas(_read_files, schema.ARCHIVES))
