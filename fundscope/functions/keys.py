@@ -37,6 +37,27 @@ nfc = _nfc.asNondeterministic()
 nfc.__doc__ = "Unicode NFC form of each string; NULL stays NULL."
 
 
+def _plain_value(value):
+    return "".join(c for c in unicodedata.normalize("NFD", value) if not unicodedata.combining(c))
+
+
+@pandas_udf(StringType())
+def _plain(values: pd.Series) -> pd.Series:
+    return values.map(_plain_value, na_action="ignore")
+
+
+def name_words(key) -> Column:
+    """The distinct words of a name key in order, without accents and marks.
+
+    Dots and apostrophes join ('S.P.A.' is SPA), as do single letters in a row ('S. P. A.');
+    other marks part words.
+    """
+    joined = F.regexp_replace(_plain(key), r"[.'’`]", "")
+    apart = F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " ")
+    whole = F.regexp_replace(apart, r"(?<=\b\p{L}) (?=\p{L}\b)", "")
+    return F.array_sort(F.array_distinct(F.filter(F.split(whole, " "), lambda w: w != "")))
+
+
 def name_key(col) -> Column:
     """NFC, whitespace runs as one space, trimmed, upper-cased ('' stays '')."""
     c = F.col(col) if isinstance(col, str) else col

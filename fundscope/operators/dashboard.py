@@ -75,6 +75,52 @@ def dashboard_indicators(current: DataFrame, as_of) -> DataFrame:
     return out.withColumn("late_rate", ratio("n_late", "n_assessed"))
 
 
+def partial_indicators(current: DataFrame, as_of, precision: int = 14) -> DataFrame:
+    """Indicators per region and sector in a form that can be added up over any choice of both.
+
+    A body active in several places counts once in a sum, so beneficiaries are kept as a sketch of 2^`precision`
+    registers, whose union estimates the distinct ones with a standard error of 1.04 / sqrt(registers): 0.8%.
+    Projects without region or sector are left out.
+    """
+    rows = dl.with_project_delay(
+        current.select(F.upper(F.trim("region")).alias("region"), F.upper(F.trim("sector")).alias("sector"), "beneficiary",
+                       "public_funding", "payments", "public_savings", *PHASE_DATES)
+        .filter("region != '' AND sector != ''"), as_of)
+    d = F.col("delay_days")
+    return (rows.withColumn("_key", F.nullif(name_key("beneficiary"), F.lit(""))).groupBy("region", "sector")
+            .agg(F.count("*").alias("n_projects"), F.hll_sketch_agg("_key", precision).alias("beneficiaries"), *_sums(True),
+                 F.count(d).alias("n_assessed"), F.count_if(d > 0).alias("n_late")))
+
+
+def pick_indicators(partial: DataFrame, choices: DataFrame) -> DataFrame:
+    """Indicators of each choice that some project meets, from the stored partial results alone.
+
+    `choices` holds `regions` and `sectors` (arrays of different values) beside columns that name the choice.
+    """
+    names = [c for c in choices.columns if c not in ("regions", "sectors")]
+    cells = (choices.withColumn("region", F.explode("regions")).withColumn("sector", F.explode("sectors"))
+             .join(partial, ["region", "sector"]))
+    money = [F.sum(c).cast("decimal(28,2)").alias(c) for _, c in MONEY_SUMS]
+    return (cells.groupBy(*names).agg(
+        F.sum("n_projects").alias("n_projects"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("beneficiaries")), F.lit(0)).alias("n_beneficiaries"),
+        *money, F.sum("n_assessed").alias("n_assessed"), F.sum("n_late").alias("n_late"))
+        .withColumn("late_rate", ratio("n_late", "n_assessed")))
+
+
+def pair_choices(partial: DataFrame) -> DataFrame:
+    """Every two different regions with every two different sectors of the partial results.
+
+    Their numbers are those of the values a user can pick, so the lists fit into one row.
+    """
+    def pairs(values):
+        return F.flatten(F.transform(values, lambda a: F.transform(F.filter(values, lambda b: b > a), lambda b: F.array(a, b))))
+    lists = partial.agg(F.collect_set("region").alias("r"), F.collect_set("sector").alias("s"))
+    return (lists.withColumn("regions", F.explode(pairs(F.col("r")))).withColumn("sectors", F.explode(pairs(F.col("s"))))
+            .select(F.col("regions")[0].alias("region_1"), F.col("regions")[1].alias("region_2"),
+                    F.col("sectors")[0].alias("sector_1"), F.col("sectors")[1].alias("sector_2"), "regions", "sectors"))
+
+
 def geo_rollup(current: DataFrame) -> DataFrame:
     """Figures per municipality, province, region and in total (level 0 to 3)."""
     out = (current.rollup("region", "province", "municipality")

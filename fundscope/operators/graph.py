@@ -10,6 +10,7 @@ with reliable checkpoints in the shared checkpoint folder.
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -230,3 +231,20 @@ def subject_name_variants(project_subjects: DataFrame) -> DataFrame:
     return (out.withColumn("n_spellings", F.size("spellings").cast("bigint"))
             .filter(F.col("n_spellings") >= 2)
             .select("name_key", "n_spellings", "n_rows", "spellings"))
+
+
+def partner_groups(project_subjects: DataFrame, least_members: int = 3, least_projects: int = 3) -> DataFrame:
+    """Groups of bodies that are all named together in at least `least_projects` projects.
+
+    Funding authorities (role PROGRAMMER) don't count as partners, and a body in several roles is one body.  A group is listed
+    even if a larger one contains it.  Returns members (name keys in order), size and n_projects.
+    """
+    bodies = (project_subjects.filter(F.upper(F.trim("role")) != "PROGRAMMER")
+              .select("project_id", name_key("subject_name").alias("name")).filter("name != ''"))
+    projects = cut_lineage(bodies.groupBy("project_id").agg(F.collect_set("name").alias("items"))
+                           .filter(F.size("items") >= least_members).select("items"))
+    # Half a project less, as the share is multiplied out again and rounded up.
+    share = min(1.0, (least_projects - 0.5) / max(1, projects.count()))
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(projects).freqItemsets
+    return (found.filter((F.size("items") >= least_members) & (F.col("freq") >= least_projects))
+            .select(F.array_sort("items").alias("members"), F.size("items").alias("size"), F.col("freq").alias("n_projects")))

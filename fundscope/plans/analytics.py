@@ -4,7 +4,7 @@ territories and dashboard tables.  Each takes (spark, folder) and returns a Data
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope import AS_OF
-from fundscope.operators import covid, current, dashboard, finance, phases, quality, territory
+from fundscope.operators import completion, covid, current, dashboard, finance, phases, quality, territory
 from fundscope.sources.tables import Tables
 
 
@@ -220,3 +220,8 @@ def portfolio_history(spark, folder):
     """Funds, payments, savings and delays of each macro-area as known at every extract."""
     t = Tables(spark, folder)
     return territory.portfolio_history(t.projects, t.areas)
+
+
+def phase_completion_times(spark, folder):
+    """Median time that phases and whole projects take per pandemic period, those still under way included."""
+    return completion.completion_times(completion.time_spans(_current(spark, folder), AS_OF))

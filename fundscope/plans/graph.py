@@ -1,8 +1,11 @@
 """Graph jobs over project_subjects (and projects for community profiles)."""
 
+import logging
+
 from fundscope.functions.lineage import cut_lineage
-from fundscope.operators import graph
+from fundscope.operators import graph, matching
 from fundscope.operators.current import current_rows
+from fundscope.sources import store
 from fundscope.sources.tables import Tables
 
 
@@ -72,3 +75,23 @@ def subject_nodes_by_tax_code(spark, folder):
     """Subjects of both programming cycles as graph nodes, spelling variants joined by tax code."""
     t = Tables(spark, folder)
     return graph.subject_nodes_by_tax_code(t.project_subjects, t.earlier_subjects)
+
+
+def partner_groups(spark, folder):
+    """Groups of three or more bodies that carried out at least three projects together."""
+    return graph.partner_groups(Tables(spark, folder).project_subjects)
+
+
+def subject_matching(spark, folder, report_dir: str | None = None):
+    """Every subject name of both programming cycles and the body it was matched to.
+
+    Precision and recall on tax codes held out from learning are logged and, if `report_dir` names
+    a new folder, written there as a one-row table.
+    """
+    t = Tables(spark, folder)
+    matched = cut_lineage(matching.match_names(cut_lineage(matching.subject_names(t.project_subjects, t.earlier_subjects))))
+    report = cut_lineage(matching.matching_quality(matched))
+    logging.getLogger(__name__).info("subject matching: %s", report.first().asDict())
+    if report_dir:
+        store.write_snapshot(report, report_dir)
+    return matched.select("name_key", "body")

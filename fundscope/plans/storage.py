@@ -144,6 +144,14 @@ def dashboard_indicators(spark, folder):
     return spark.read.parquet(path)
 
 
+def multi_filter_indicators(spark, folder):
+    """Indicators for every two regions with every two sectors, answered from stored partial results."""
+    path = f"{store.new_run_dir(spark, 'multi_filter_indicators')}/partial"
+    store.write_snapshot(dashboard.partial_indicators(current_of(Tables(spark, folder).projects), AS_OF), path)
+    partial = spark.read.parquet(path)
+    return dashboard.pick_indicators(partial, dashboard.pair_choices(partial))
+
+
 def source_probe(spark, folder):
     """Version check (HEAD) of every source URL: status, HTTP code and Last-Modified."""
     return http.source_probe(Tables(spark, folder).sources)
