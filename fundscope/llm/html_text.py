@@ -7,17 +7,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = set("head script style template noscript title textarea select option datalist iframe object svg audio video canvas".split())
+_UNSEEN = set("head script style template noscript title datalist iframe object svg audio video canvas".split())
 _BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
               "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tr ul".split())
 _SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 # Open elements that a new one ends, and the elements beyond which it ends nothing.
-_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select", "datalist"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          **{t: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")}}
 _IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 _SCOPE = {"table", "td", "th", "caption", "button", "html"}
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
+_ALIGNED = 40  # longer cells don't widen their column, and no line is indented further
+_TABLES_INSIDE = 8  # tables nested deeper have each cell on a line of its own
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -64,10 +67,11 @@ class _Tree(HTMLParser):
 
 
 class _Page:
-    """Lines of text with the blank lines wanted between blocks."""
+    """Lines of text with the blank lines wanted between blocks and the marks of list items."""
 
-    def __init__(self):
-        self.lines, self.line, self.gap = [], "", 0
+    def __init__(self, depth=0):
+        self.lines, self.line, self.gap, self.depth = [], "", 0, depth
+        self.indent, self.mark = "", None
 
     def text(self, data):
         data = _SPACE.sub(" ", data)
@@ -78,128 +82,205 @@ class _Page:
     def end(self, gap=0):
         if self.line.strip(" "):
             self.put([self.line.strip(" ")])
-        self.line, self.gap = "", max(self.gap, gap)
+        self.line = ""
+        if self.mark is None:  # nothing parts an item's mark from its first line
+            self.gap = max(self.gap, gap)
 
     def put(self, lines):
         if self.lines:
             self.lines += [""] * self.gap
-        self.lines += lines
+        for line in lines:
+            start, self.mark = self.indent if self.mark is None else self.mark, None
+            self.lines.append(start + line if line or start.strip(" ") else "")
         self.gap = 0
 
+    def begin_item(self, mark):
+        """Start a list item; returns what ends it."""
+        self.end()
+        outer = self.indent
+        self.mark = (outer if self.mark is None else self.mark)[-_ALIGNED:] + mark
+        self.indent = (outer + " " * len(mark))[:_ALIGNED]
 
-def _seen(node) -> bool:
-    tag, attrs, _ = node
-    return tag not in _UNSEEN and "hidden" not in attrs and not _HIDDEN.search(attrs.get("style") or "")
+        def end():
+            self.end()
+            if self.mark is not None:
+                self.put([""])
+            self.indent, self.gap = outer, 0
+        return end
 
 
-def _inner(nodes) -> list[str]:
-    page = _Page()
+def _shown(nodes):
+    """The nodes a reader sees, and inside invisible elements those that are made visible again."""
+    waiting = [(iter(nodes), True)]
+    while waiting:
+        found, visible = waiting[-1]
+        x = next(found, None)
+        if x is None:
+            waiting.pop()
+        elif isinstance(x, str):
+            if visible:
+                yield x
+        else:
+            tag, attrs, inside = x
+            style = attrs.get("style") or ""
+            if tag in _UNSEEN or "hidden" in attrs or _NOT_DISPLAYED.search(style) or tag == "dialog" and "open" not in attrs:
+                continue
+            own = _VISIBILITY.search(style)
+            if own.group(1).lower() == "visible" if own else visible:
+                yield x
+            else:
+                waiting.append((iter(inside), False))
+
+
+def _inner(nodes, depth) -> list[str]:
+    page = _Page(depth)
     _render(nodes, page)
     page.end()
     return page.lines
 
 
-def _table(node) -> list[str]:
+def _span(node, name, most) -> int:
+    text = (node[1].get(name) or "").strip()
+    return min(most, max(1, int(text))) if text.isdecimal() else 1
+
+
+def _table(node, depth) -> list[str]:
     """Rows of a table with the cells of each column starting at the same place, after any text outside its cells."""
-    rows, loose, other, waiting = [], [], [], list(reversed(node[2]))
+    rows, loose, other, waiting, taken = [], [], [], list(reversed(list(_shown(node[2])))), {}
     while waiting:
         x = waiting.pop()
         if isinstance(x, str):
-            loose += _inner([x])
-        elif not _seen(x):
-            continue
-        elif x[0] == "tr":
-            loose += [line for c in x[2] if isinstance(c, str) for line in _inner([c])]
-            rows.append([_inner(c[2]) or [""] for c in x[2] if not isinstance(c, str) and _seen(c)])
+            loose += _inner([x], depth)
         elif x[0] in ("thead", "tbody", "tfoot"):
-            waiting += reversed(x[2])
+            waiting += reversed(list(_shown(x[2])))
+        elif x[0] == "tr":
+            row, column = [], 0
+            for c in _shown(x[2]):
+                if isinstance(c, str):
+                    loose += _inner([c], depth)
+                    continue
+                while taken.get(column, 0) > len(rows):  # a cell of an earlier row reaches down to here
+                    column += 1
+                wide, deep = _span(c, "colspan", 1000), _span(c, "rowspan", 65534)
+                row.append((column, wide, _inner(c[2], depth) or [""]))
+                if deep > 1:
+                    taken.update((k, len(rows) + deep) for k in range(column, column + wide))
+                column += wide
+            rows.append(row)
         else:
-            other += _inner([x])
-    widths = [max((len(line) for r in rows if i < len(r) for line in r[i]), default=0)
-              for i in range(max(map(len, rows), default=0))]
-    for r in rows:
-        for i in range(max(map(len, r), default=0)):
-            cells = [(c[i] if i < len(c) else "").ljust(w) for c, w in zip(r, widths)]
-            other.append("  ".join(cells).rstrip(" "))
+            other += _inner([x], depth)
+    widths = {}
+    for row in rows:
+        for column, wide, lines in row:
+            fits = [len(s) for s in lines if wide == 1 and len(s) <= _ALIGNED]
+            widths[column] = max(widths.get(column, 0), *fits, 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = at
+        at += widths[column] + 2
+    for row in rows:
+        for i in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for column, _, lines in row:
+                if i < len(lines) and lines[i]:
+                    line = (line + "  " if line else "").ljust(starts[column]) + lines[i]
+            other.append(line)
     return loose + other
 
 
+def _items(node):
+    """A list's items with their marks, and the text between them as lines."""
+    number = 0
+    for x in _shown(node[2]):
+        if isinstance(x, str):
+            yield "#line", {}, [x]
+        else:
+            number += 1
+            yield "#item", {"mark": f"{number}. " if node[0] == "ol" else "- "}, x[2]
+
+
+def _chosen(node):
+    """What a closed choice shows: its selected options, or else the first."""
+    options = [x for x in _elements(node) if x[0] == "option"]
+    picked = [x for x in options if "selected" in x[1]] or options[:0 if "multiple" in node[1] else 1]
+    return [s for x in picked for s in (*x[2], " ")]
+
+
+def _elements(node):
+    waiting = [node]
+    while waiting:
+        x = waiting.pop()
+        yield x
+        waiting += reversed([c for c in x[2] if not isinstance(c, str)])
+
+
 def _render(nodes, page: _Page):
-    waiting = [iter(nodes)]  # a stack of its own: pages nest deeper than Python may recurse
-    ends = [None]
+    waiting = [(_shown(nodes), lambda: None)]  # a stack of its own: pages nest deeper than Python may recurse
     while waiting:
-        x = next(waiting[-1], None)
+        x = next(waiting[-1][0], None)
         if x is None:
-            waiting.pop()
-            gap = ends.pop()
-            if gap is not None:
-                page.end(gap)
-        elif isinstance(x, str):
+            waiting.pop()[1]()
+            continue
+        if isinstance(x, str):
             page.text(x)
-        elif not _seen(x):
             continue
-        elif x[0] == "br":
+        tag, attrs, inside = x
+        if tag == "br":
             if page.line.strip(" "):
                 page.end()
             else:
                 page.put([""])
-        elif x[0] == "table":
+        elif tag == "table" and page.depth < _TABLES_INSIDE:
             page.end(1)
-            page.put(_table(x))
+            page.put(_table(x, page.depth + 1))
             page.end(1)
-        elif x[0] == "pre":
+        elif tag == "pre":
             page.end(1)
             page.put("".join(_strings(x)).strip("\n").split("\n"))
             page.end(1)
-        elif x[0] in ("ul", "ol", "menu"):
-            page.end(0 if len(waiting) > 1 and ends[-1] == 0 else 1)
-            number = 0
-            for item in x[2]:
-                if isinstance(item, str):
-                    if lines := _inner([item]):
-                        page.put(lines)
-                    continue
-                if not _seen(item):
-                    continue
-                number += 1
-                mark = f"{number}. " if x[0] == "ol" else "- "
-                lines = _inner(item[2]) or [""]
-                page.put([mark + lines[0], *(" " * len(mark) + s if s else s for s in lines[1:])])
-            page.end(1)
+        elif tag in ("ul", "ol", "menu"):
+            gap = int(not page.indent)
+            page.end(gap)
+            waiting.append((_items(x), lambda gap=gap: page.end(gap)))
+        elif tag == "#item":
+            waiting.append((_shown(inside), page.begin_item(attrs["mark"])))
+        elif tag == "select":
+            page.text(" ")
+            waiting.append((iter(_chosen(x)), lambda: None))
+        elif tag == "details" and "open" not in attrs:
+            page.end()
+            waiting.append((_shown([c for c in inside if not isinstance(c, str) and c[0] == "summary"][:1]), page.end))
+        elif tag in _BLOCKS or tag in ("td", "th", "#line"):
+            gap = int(tag in _SPACED)
+            page.end(gap)
+            waiting.append((_shown(inside), lambda gap=gap: page.end(gap)))
         else:
-            gap = None if x[0] not in _BLOCKS else int(x[0] in _SPACED)
-            if gap is not None:
-                page.end(gap)
-            waiting.append(iter(x[2]))
-            ends.append(gap)
+            waiting.append((_shown(inside), lambda: None))
 
 
 def _strings(node):
-    for x in node[2]:
-        if isinstance(x, str):
+    waiting = [_shown(node[2])]
+    while waiting:
+        x = next(waiting[-1], None)
+        if x is None:
+            waiting.pop()
+        elif isinstance(x, str):
             yield x
         elif x[0] == "br":
             yield "\n"
-        elif _seen(x):
-            yield from _strings(x)
+        else:
+            waiting.append(_shown(x[2]))
 
 
 def page_text(html: str | None) -> str:
-    """All visible text of a page: blocks on lines of their own, list items marked, table cells aligned."""
+    """All visible text of a page: blocks on lines of their own, list items marked, table cells aligned.
+
+    Cells of over 40 characters don't widen their column, so the text stays near the size of the page.
+    """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    try:
-        return "\n".join(_inner(tree.root[2])).strip("\n")
-    except RecursionError:  # lists or tables nested hundreds deep: their text without layout
-        words, waiting = [], [tree.root]
-        while waiting:
-            x = waiting.pop()
-            if isinstance(x, str):
-                words.append(x)
-            elif _seen(x):
-                waiting += reversed(x[2])
-        return _SPACE.sub(" ", " ".join(words)).strip(" ")
+    return "\n".join(_inner(tree.root[2], 0)).strip("\n")
 
 
 def _extract(batches):

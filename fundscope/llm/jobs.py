@@ -52,14 +52,16 @@ def toxicity(spark: SparkSession, folder: str, max_labelled: int = 20_000) -> Da
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, whether fixed rules fail it and whether it is no outlier."""
-    return quality.quality_verdicts(_read(spark, folder, "documents")).drop("lang", "source")
+    found = quality.quality_verdicts(_read(spark, folder, "documents")).drop("lang", "source")
+    return found.select(*(c for c in found.columns if c != "distance"), "distance")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     pieces = mixing.mixed_pieces(_read(spark, folder, "documents"))
     return (pieces.groupBy("row", "doc_id", "source", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken")).drop("row"))
+            .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source"))
 
 
 def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Mixing sources to target weights, with DataFrame functions only.
 
 The words of a source's documents, in a fixed random order, are packed into blocks of
-equal length.  The mix is a row of slots, each filled with one block.
+equal length.  The mix is a row of slots, each filled with one block; so many slots make a shard.
 """
 
 import uuid
@@ -35,22 +35,27 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), most: int = 3) -> DataFr
     over is shared by weight among the others.  Takes `sizes` with source and size.
     """
     total = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (rank % len(weights) + 1).cast("int"))
+    total = total.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("_rank") % len(weights) + 1).cast("int"))
     rows = total.withColumn("_weight", weight).withColumn("_full", most * F.col("source_size") / F.col("_weight"))
     # Sources fill up in the order of _full.  If those before this one are full, the others
     # share the rest; the first source that this share doesn't fill sets the final share.
-    order = Window.orderBy("_full", F.col("source").asc_nulls_last())
+    order = Window.orderBy("_full", "_rank")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     share = ((F.sum("source_size").over(everything) - F.coalesce(most * F.sum("source_size").over(before), F.lit(0)))
              / F.sum("_weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
     rows = rows.withColumn("_share", share)
-    final = F.min(F.when(F.col("_share") <= F.col("_full"), F.struct("_full", "_share"))).over(everything)["_share"]
+    final = F.min(F.when(F.col("_share") <= F.col("_full"), F.struct("_full", "_rank", "_share"))).over(everything)["_share"]
     return rows.select("source", "source_size", F.least(
         most * F.col("source_size").cast("double"), final * F.col("_weight")).alias("target"))
 
 
+def _block_words(block: int) -> Column:
+    """The length of a source's blocks: `block` words, or less for a small source, so that it has 64 of them."""
+    return F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("source_size") / 64))).cast("long")
+
+
 def _offsets(sizes: DataFrame) -> DataFrame:
     """Add `start`, the words of the document's source before it in a fixed random order.
 
@@ -78,7 +83,7 @@ def mixed_slots(targets: DataFrame, block: int = 128, shard: int = 1024) -> Data
     targets.  A source's slots go through all its blocks in random order before any comes
     again, in a new order.
     """
-    blocks = F.ceil(F.col("source_size") / block)
+    blocks = F.ceil(F.col("source_size") / _block_words(block))
     # A source's last block may be short; the mean length keeps the words drawn near the target.
     slots = F.least(F.ceil(F.col("target") / F.col("source_size")) * blocks,
                     F.round(F.col("target") * blocks / F.col("source_size")).cast("long"))
@@ -105,8 +110,8 @@ def mixed_pieces(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> DataFr
     """How often the mix takes each part of each document.
 
     One row per document and block: row (a number of its own), doc_id, source, size (words),
-    source_size, target, first (the part's first word, from 0), words and uses.  A document without
-    words has one row with null parts and no uses.  Equal input gives an equal mix.
+    source_size, target, first (the part's first word, from 0), words, shards (one for each use) and uses.
+    A document without words has one row with null parts and no uses.  Equal input gives an equal mix.
     """
     return _pieces(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, block)
 
@@ -118,23 +123,25 @@ def _pieces(numbered: DataFrame, weights, block: int) -> DataFrame:
     targets = cut_lineage(source_targets(sizes, weights))
     t = targets.withColumnRenamed("source", "_s")
     rows = _offsets(sizes).join(F.broadcast(t) if t.count() < 10_000 else t, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-    end = F.col("start") + F.col("size")
-    here = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block)))
+    end, long = F.col("start") + F.col("size"), _block_words(block)
+    here = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / long), F.floor((end - 1) / long)))
     pieces = rows.withColumn("_block", F.explode_outer(here))
-    first = F.greatest(F.col("start"), F.col("_block") * block)
+    first = F.greatest(F.col("start"), F.col("_block") * long)
     pieces = pieces.withColumns({"first": first - F.col("start"),
-                                 "words": F.least(end, (F.col("_block") + 1) * block) - first})
+                                 "words": F.least(end, (F.col("_block") + 1) * long) - first})
+    # A block is used a few times at most: as often as its source's target exceeds its size.
     uses = (mixed_slots(targets, block).groupBy(F.col("source").alias("_s"), F.col("block").alias("_b"))
-            .agg(F.count("*").alias("uses")).hint("merge"))  # grows with the corpus, though made from a short table
+            .agg(F.sort_array(F.collect_list("shard")).alias("shards")).hint("merge"))  # grows with the corpus, though made from a short table
     return (pieces.join(uses, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_b")), "left")
             .select("row", "doc_id", "source", "size", "source_size", "target", "first", "words",
-                    F.coalesce("uses", F.lit(0)).alias("uses")))
+                    F.coalesce("shards", F.array().cast("array<long>")).alias("shards"))
+            .withColumn("uses", F.size("shards")))
 
 
 def mixed_documents(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> DataFrame:
     """The mix as documents: those columns of `docs`, with `text` cut to the words taken.
 
-    A document whose parts are taken several times comes as several rows.  A text taken whole stays
+    A document stands in the shard that drew its first part; one whose parts are taken several times comes as several rows.  A text taken whole stays
     as it is; otherwise its words are joined by spaces.  Documents of which nothing is taken are left out.
     `n_chars`, if there, is counted anew.
     """
@@ -145,9 +152,10 @@ def mixed_documents(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> Dat
     # The whole row in one column, so that none of its names meets those used here.
     docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("_doc")).write.parquet(home)
     numbered = spark.read.parquet(home)
-    pieces = _pieces(numbered.select("row", "_doc.doc_id", "_doc.source", "_doc.text"), weights, block).filter(F.col("uses") > 0)
-    taken = (pieces.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
+    pieces = _pieces(numbered.select("row", "_doc.doc_id", "_doc.source", "_doc.text"), weights, block)
+    taken = (pieces.select("row", "size", "first", "words", F.posexplode("shards").alias("_turn", "_shard"))
              .groupBy("row", "_turn").agg(F.sum("words").alias("_taken"), F.first("size").alias("_size"),
+                                          F.min_by("_shard", "first").alias("_shard"),
                                           F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts")))
     rows = numbered.join(taken, "row")
     old = F.col("_doc")["text"]
@@ -156,4 +164,6 @@ def mixed_documents(docs: DataFrame, weights=(5, 2, 1), block: int = 128) -> Dat
     rows = rows.withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words)).withColumn(
         "_new", F.when(F.col("_taken") < F.col("_size"), F.array_join(part, " ")).otherwise(old))
     changed = {"text": F.col("_new"), "n_chars": F.length("_new").cast("long")}
-    return rows.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
+    # Each shard's documents go to one task, so whatever reads them task by task meets the sources as drawn.
+    return (rows.select("_shard", *(changed.get(c, F.col("_doc")[c]).alias(f"_{i}") for i, c in enumerate(docs.columns)))
+            .repartition("_shard").select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns))))

@@ -5,6 +5,7 @@ sequences, so packing needs no shuffle and its memory does not grow with the inp
 """
 
 import base64
+import re
 import zlib
 
 import numpy as np
@@ -67,6 +68,24 @@ def _encoder(ranks: bytes, special: dict):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
 
 
+# White space this long would exceed the stack of the pattern matcher.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{20000,}")
+
+
+def token_ids(encoder, text: str, special) -> list[int]:
+    """The encoder's ids for any text: long runs of white space are merged on their own.
+
+    As in SPLIT, the last space of a run belongs to what follows it, if anything does.
+    """
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        last = run.end() == len(text) or text.startswith(tuple(special), run.end())
+        end = run.end() if last else run.end() - 1
+        ids += encoder.encode(text[start:run.start()], allowed_special="all") + encoder._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + encoder.encode(text[start:], allowed_special="all")
+
+
 def _pack(ranks, special, end, capacity, limit, with_ids):
     def pack(batches):
         encoder = _encoder(ranks.value, special)
@@ -75,7 +94,7 @@ def _pack(ranks, special, end, capacity, limit, with_ids):
         for batch in ta.slices(batches):
             pieces = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end], np.uint32)
+                ids = np.array([*token_ids(encoder, text or "", special), end], np.uint32)
                 pieces += [(size, doc, i, at, ids[at:at + size]) for i, (at, size) in enumerate(cut(len(ids), capacity))]
             pieces.sort(key=lambda p: -p[0])  # long pieces first leave fewer gaps
             places = [bins.place(p[0]) for p in pieces]

@@ -22,6 +22,27 @@ def test_targets_share_by_weight_up_to_three_times(spark):
     assert [got["b"], got["c"], got[None]] == pytest.approx([992, 496, 992])
 
 
+def test_sources_that_tie_share_everything(spark):
+    sizes = spark.createDataFrame([(f"s{i:02}", 80) for i in range(24)], "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert [got[f"s{i:02}"] for i in range(24)] == pytest.approx([150, 60, 30] * 8)
+
+
+def test_small_sources_give_near_their_targets(spark):
+    docs = documents(spark, [" ".join(words(8, i)) for i in range(240)], sources=[f"s{i % 24:02}" for i in range(240)])
+    taken = mixing.mixed_pieces(docs).groupBy("source").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 2 for r in taken.collect())
+
+
+def test_shards_hold_what_was_drawn_for_them(spark):
+    targets = spark.createDataFrame([("a", 128_000, 64_000.0), ("b", 64_000, 128_000.0)], "source string, source_size long, target double")
+    slots = mixing.mixed_slots(targets, shard=100)
+    counts = {(r.shard, r.source): r["count"] for r in slots.groupBy("shard", "source").count().collect()}
+    drawn = [counts.get((s, "a"), 0) for s in range(15)]
+    assert sum(drawn) == 500 and all(counts[s, "b"] == 100 - drawn[s] for s in range(15)) and 15 < min(drawn) < max(drawn) < 52
+    assert slots.groupBy("source", "block").count().agg(F.max("count")).first()[0] == 2
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = documents(spark, [*ODD, *(" ".join(words(90, i)) for i in range(120))], sources=["ab"[i % 2] for i in range(len(ODD) + 120)])
     take = lambda: sorted(tuple(r) for r in mixing.mixed_pieces(docs).groupBy("doc_id", "source", "size", "target").agg(
@@ -81,14 +102,35 @@ def test_damaged_archive_gives_an_error_row(spark):
     ("<head><style>p {}</style><noscript>no</noscript></head><body>a", "a"),
     ("<ul>Intro<li>a</li>more</ul>", "Intro\n- a\nmore"), ("<ol> <li>a</li> x <li>b</ol>", "1. a\nx\n2. b"),
     ("<table>Note<tr><td>x</table>", "Note\nx"), ("<table><caption>c</caption><tbody>one<tr>two<td>x</td> </tr></table>", "one\ntwo\nc\nx"),
+    ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a     b\nc  d  e"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+    ("<dialog>no</dialog><details><summary>s</summary>no</details><details open>yes</details>", "s\nyes"),
+    ("<textarea>t</textarea><select><option>a<option selected>b</select> <select><option>c<option>d</select>", "t b c"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</div>", "yes"), ("s<b>p</b>lit", "split"),
+    ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>", "- a\n  - b\n  - c\n- d"),
     ("<div style='display: none'>no</div>a<br>b &amp; c", "a\nb & c"), ("<pre>a\n  b</pre>", "a\n  b"),
 ])
 def test_page_text(html, text):
     assert html_text.page_text(html) == text
 
 
-def test_deep_nesting_keeps_all_text():
-    assert "end" in html_text.page_text("<div>" * 5000 + "end") and "end" in html_text.page_text("<ul><li>" * 3000 + "end")
+def test_deep_nesting_keeps_text_and_layout():
+    for tags in ("<div>", "<ul><li>", "<table><tr><td>", "<pre><b>"):
+        assert tags == "<pre><b>" or page_lines(tags * 3000 + "s<i>p</i>lit<p>end")[-1] == "end"
+        assert "split" in html_text.page_text(tags * 3000 + "s<i>p</i>lit<p>end")
+
+
+def page_lines(html):
+    return [line.strip(" -") for line in html_text.page_text(html).split("\n") if line.strip(" -")]
+
+
+def test_text_stays_near_the_size_of_its_page():
+    row = "<tr><td>a<td>b<td>c"
+    for cell in ("x" * 50_000, "x y " * 10_000):
+        page = "<table>" + row * 5000 + f"<tr><td>{cell}" * 3 + row * 5000
+        assert len(html_text.page_text(page)) < len(page)
+    nested = "".join(f"<ul><li>{i}" for i in range(5000))
+    assert len(html_text.page_text(nested)) < 10 * len(nested)
 
 
 def test_pipeline_runs_all_stages(spark, scratch):

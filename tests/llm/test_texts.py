@@ -92,6 +92,17 @@ def test_packed_pieces_are_the_tokenizers_ids(spark):
         assert sum(r.length for r in own) <= 64
 
 
+def test_long_white_space_keeps_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+    home, special = os.environ["TOKENIZER_DIR"], {"<|endoftext|>": 50256}
+    reference = Tokenizer.from_file(os.path.join(home, "byte_bpe_50k.json"))
+    with open(os.path.join(home, "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoder = packing._encoder(f.read(), special)
+    long = " " * 25_000
+    for text in (long, f"a{long}b", f"a{long}\nb \n{long}!", f"a\n{long}<|endoftext|>{long}\u00a0\u3000b", "\t \n" * 9000 + "1", " " * 2_000_000 + "x"):
+        assert packing.token_ids(encoder, text, special) == reference.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("length,most,pieces", [(1, 4, [(0, 1)]), (4, 4, [(0, 4)]), (9, 4, [(0, 1), (1, 4), (5, 4)])])
 def test_only_the_first_piece_is_short(length, most, pieces):
     assert packing.cut(length, most) == pieces
