@@ -28,7 +28,8 @@ def _latest_base(spark: SparkSession, table_dir: str):
     return best
 
 
-def _stored(spark: SparkSession, table_dir: str, upto: int = None) -> DataFrame:
+def stored_rows(spark: SparkSession, table_dir: str, upto: int = None) -> DataFrame:
+    """All rows that count for the table, several per project, of batches up to `upto`."""
     base, covered = _latest_base(spark, table_dir)
     rows = store.read_batches(spark, table_dir, schema.PROJECTS, after=covered, upto=upto)
     if base is not None:
@@ -37,7 +38,7 @@ def _stored(spark: SparkSession, table_dir: str, upto: int = None) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    return current_rows(_stored(spark, table_dir)).select(*schema.PROJECT_COLUMNS)
+    return current_rows(stored_rows(spark, table_dir)).select(*schema.PROJECT_COLUMNS)
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
@@ -46,7 +47,7 @@ def compact(spark: SparkSession, table_dir: str) -> None:
     if not ids or _latest_base(spark, table_dir)[1] >= ids[-1]:
         return
     path = f"{table_dir}/base_{ids[-1]:012d}_{store.version_stamp()}"
-    resolved = current_rows(_stored(spark, table_dir, upto=ids[-1])).select(*schema.PROJECT_COLUMNS)
+    resolved = current_rows(stored_rows(spark, table_dir, upto=ids[-1])).select(*schema.PROJECT_COLUMNS)
     store.write_snapshot(resolved, path)
     store.mark_committed(spark, path)
 
@@ -65,5 +66,5 @@ def upsert_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     if store.batch_committed(spark, table_dir, batch_id):
         return
     # An earlier attempt at this batch may have written its rows without finishing: don't compare with those.
-    stored = _stored(spark, table_dir, upto=batch_id - 1).select("project_id", "extracted_at")
+    stored = stored_rows(spark, table_dir, upto=batch_id - 1).select("project_id", "extracted_at")
     store.commit_batch(winning_rows(batch, stored), table_dir, batch_id)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundscope import AS_OF
 from fundscope.operators import completion, covid, current, dashboard, finance, phases, quality, territory
+from fundscope.operators import trend_breaks as breaks
 from fundscope.sources.tables import Tables
 
 
@@ -225,3 +226,8 @@ def portfolio_history(spark, folder):
 def phase_completion_times(spark, folder):
     """Median time that phases and whole projects take per pandemic period, those still under way included."""
     return completion.completion_times(completion.time_spans(_current(spark, folder), AS_OF))
+
+
+def trend_breaks(spark, folder):
+    """Months in which a sector's activations or funding left their previous trend."""
+    return breaks.trend_breaks(_current(spark, folder))

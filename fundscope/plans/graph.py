@@ -3,7 +3,7 @@
 import logging
 
 from fundscope.functions.lineage import cut_lineage
-from fundscope.operators import graph, matching
+from fundscope.operators import graph, matching, reach
 from fundscope.operators.current import current_rows
 from fundscope.sources import store
 from fundscope.sources.tables import Tables
@@ -95,3 +95,8 @@ def subject_matching(spark, folder, report_dir: str | None = None):
     if report_dir:
         store.write_snapshot(report, report_dir)
     return matched.select("name_key", "body")
+
+
+def reach_centrality(spark, folder):
+    """Harmonic centrality of every node: high where the whole network is few steps away."""
+    return reach.reach_centrality(*_graph(spark, folder))

@@ -2,7 +2,7 @@
 
 from fundscope import AS_OF
 from fundscope.functions.lineage import cut_lineage
-from fundscope.operators import prediction
+from fundscope.operators import like_for_like, prediction
 from fundscope.operators.current import current_rows
 from fundscope.sources import store
 from fundscope.sources.tables import Tables
@@ -33,15 +33,20 @@ def delay_cross_period_eval(spark, folder):
     return prediction.delay_cross_period_eval(_features(spark, folder))
 
 
-def ongoing_delay_forecast(spark, folder):
+def ongoing_delay_forecast(spark, folder, report_dir: str | None = None):
     """Chance that each unfinished project not yet late will become late.
 
     The area under the ROC curve of each period's classifier on held-out projects is
-    stored beside it as the table `model_quality`.
+    written to `report_dir`, if it names a new folder.
     """
     current = current_rows(Tables(spark, folder).projects)
     features = cut_lineage(prediction.delay_features(current, AS_OF))
     models = prediction.fit_periods(features)
-    store.write_snapshot(prediction.roc_auc(prediction.score_tests(features, models), "period"),
-                         f"{store.new_run_dir(spark, 'ongoing_delay_forecast')}/model_quality")
+    if report_dir:
+        store.write_snapshot(prediction.roc_auc(prediction.score_tests(features, models), "period"), report_dir)
     return prediction.ongoing_delay_forecast(current, models, AS_OF)
+
+
+def covid_like_for_like(spark, folder):
+    """How the pandemic changed the late rate when projects of the same kind are compared."""
+    return like_for_like.covid_like_for_like(_features(spark, folder))
