@@ -1,10 +1,10 @@
 """Late rates of the pandemic periods against earlier projects of the same kind.
 
 Later projects differ from earlier ones in region, sector, size and so on, and these traits alone shift the late rate.  The
-earlier projects are therefore weighted until each trait is spread among them as in the later period (iterative
-proportional fitting, Deming and Stephan, 1940).  Labels play no part in the weights.
+earlier projects are therefore weighted until each trait is spread among them as in the later period.  Labels play no part in the weights.
 """
 
+import json
 from functools import reduce
 from operator import mul
 
@@ -26,36 +26,40 @@ def _kinds(features: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum("label").alias("late"))
 
 
-def _shares(kinds: DataFrame, trait: str, weight: Column) -> dict:
-    sums = {r[0]: r[1] for r in kinds.groupBy(trait).agg(F.sum(weight)).collect()}
-    total = sum(sums.values())
-    return {v: s / total for v, s in sums.items()} if total else {}
+def _shares(kinds: DataFrame, weight: Column) -> dict[str, dict[str, float]]:
+    """For each trait the share of every value, in one pass."""
+    pairs = F.array(*(F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS))
+    sums = kinds.select(weight.alias("_w"), F.inline(pairs)).groupBy("trait", "value").agg(F.sum("_w").alias("w")).collect()
+    total = sum(r["w"] for r in sums) / len(TRAITS)
+    return {t: {r["value"]: r["w"] / total if total else 0.0 for r in sums if r["trait"] == t} for t in TRAITS}
 
 
 def _weight(factors: dict) -> Column:
     """Weight of a combination: its examples times a factor for each of its traits' values."""
-    look_up = lambda t: F.element_at(F.create_map(*(F.lit(x) for pair in factors[t].items() for x in pair)), F.col(t))
-    return reduce(mul, (look_up(t) for t in TRAITS if factors[t]), F.col("n").cast("double"))
+    look_up = lambda t: F.element_at(F.from_json(F.lit(json.dumps(factors[t])), "map<string,double>"), F.col(t))
+    return reduce(mul, map(look_up, factors), F.col("n").cast("double"))
 
 
-def balance(before: DataFrame, after: DataFrame, rounds: int = 50, close: float = 1e-4) -> tuple[Column, float]:
+def balance(before: DataFrame, after: DataFrame, rounds: int = 100, close: float = 1e-3) -> tuple[Column, float]:
     """The weight that gives `before` the traits of `after`, and the largest difference left between their shares.
 
+    Every round scales all traits at once, by smaller steps if the last round did not help; with the smallest step the
+    rounds surely converge (generalised iterative scaling, Darroch and Ratcliff, 1972).
     The values of a trait are those of a classification or a few steps, so their shares are held here, never the examples'.
     """
-    wanted = {t: _shares(after, t, F.col("n")) for t in TRAITS}
-    factors = {t: {} for t in TRAITS}
+    wanted, factors, step, last = _shares(after, F.col("n").cast("double")), {}, 1.0, float("inf")
     for _ in range(rounds):
-        gap = 0.0
-        for t in TRAITS:
-            found = _shares(before, t, _weight(factors))
-            gap = max([gap, *(abs(wanted[t].get(v, 0) - found.get(v, 0)) for v in {*wanted[t], *found})])
-            factors[t] = {v: factors[t].get(v, 1.0) * (wanted[t].get(v, 0) / s if s else 0.0) for v, s in found.items()}
-        if gap <= close:
+        weight = _weight(factors)
+        found = _shares(before, weight)
+        gap = max(abs(wanted[t].get(v, 0) - found[t].get(v, 0)) for t in TRAITS for v in {*wanted[t], *found[t]})
+        if gap <= close or step == 1 / len(TRAITS) and last - gap < close / 100:
             break
-    weight = _weight(factors)
-    last = {t: _shares(before, t, weight) for t in TRAITS}
-    return weight, max(abs(wanted[t].get(v, 0) - last[t].get(v, 0)) for t in TRAITS for v in {*wanted[t], *last[t]})
+        if gap > last / 2:
+            step = max(step / 2, 1 / len(TRAITS))
+        last = gap
+        factors = {t: {v: factors.get(t, {}).get(v, 1.0) * ((wanted[t].get(v, 0) / s) ** step if s else 0.0)
+                       for v, s in found[t].items()} for t in TRAITS}
+    return weight, gap
 
 
 def covid_like_for_like(features: DataFrame) -> DataFrame:

@@ -62,6 +62,8 @@ def _breaks(series: pd.DataFrame) -> pd.DataFrame:
     for measure in ("n_projects", "funding"):
         y = pd.Series(series[measure].to_numpy(float), months).reindex(whole, fill_value=0.0).to_numpy()
         cuts = find_cuts(y)
+        if not cuts:
+            continue
         lines = [np.polyfit(np.arange(a, b) - a, y[a:b], 1) for a, b in zip([0, *cuts], [*cuts, len(y)])]
         for i, cut in enumerate(cuts):
             (old, old_start), (new, new_start) = lines[i], lines[i + 1]

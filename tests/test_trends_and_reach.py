@@ -54,7 +54,7 @@ FEATURES = ("project_id string, period string, label int, split string, region s
 
 def test_a_different_mix_alone_has_no_effect(spark):
     """Road projects are late and others aren't; the later period has more roads."""
-    rows = [(str(i), p, int(i % 10 < roads), "train", f"R{i % 7}", "Roads" if i % 10 < roads else None, "t", "n", None, float(i % 5), 400 * (i % 3))
+    rows = [(str(i), p, int(i % 10 < roads), "train", f"R{i // 10 % 7}", "Roads" if i % 10 < roads else None, "t", "n", None, float(i // 10 % 5), 400 * (i // 10 % 3))
             for p, roads in (("PRE", 2), ("DURING", 6)) for i in range(1000)]
     (r,) = like_for_like.covid_like_for_like(spark.createDataFrame(rows, FEATURES)).collect()
     assert (r.period, r.n, r.late_rate, r.pre_late_rate) == ("DURING", 1000, 0.6, 0.2)
