@@ -63,20 +63,29 @@ def project_rejects(archives: DataFrame) -> DataFrame:
             .select("path", "entry", "record_no", "n_fields", "reason"))
 
 
-def project_master(projects: DataFrame, archives: DataFrame) -> DataFrame:
-    """Every project of the extract or of a source's newest archive, as its latest record has it.
+def merged_projects(projects: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every project of the extract or of the loaded archives, as its latest record has it.
 
-    An archive's records date from its modification time.  At equal times the extract's row
-    wins, then the greatest path, entry and record number.
+    `landed` holds loaded rows with source_url and extracted_at.  At equal times the extract's row wins, then the
+    greatest path, entry and record number.  `in_extract` tells whether the extract has the project at all.
     """
-    newest = newest_archives(archives)
-    stamps = newest.select("path", "source_url", F.col("modification_time").alias("extracted_at"))
-    landed = project_load(newest).join(stamps, "path")
     rows = projects.drop("loaded_at").unionByName(landed, allowMissingColumns=True)
-    latest = Window.partitionBy("project_id").orderBy(
+    project = Window.partitionBy("project_id")
+    latest = project.orderBy(
         F.col("extracted_at").desc(), F.col("path").desc_nulls_first(), F.col("entry").desc(), F.col("record_no").desc())
-    return (rows.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
-            .select("project_id", "extracted_at", "source_url", *CSV_COLUMNS[1:]))
+    return (rows.withColumns({"_rank": F.row_number().over(latest), "in_extract": F.bool_or(F.col("path").isNull()).over(project)})
+            .filter("_rank = 1").select("project_id", "extracted_at", "source_url", *CSV_COLUMNS[1:], "in_extract"))
+
+
+def landing_times(archives: DataFrame) -> DataFrame:
+    """When each archive's records date from: its modification time."""
+    return archives.select("path", "source_url", F.col("modification_time").alias("extracted_at"))
+
+
+def project_master(projects: DataFrame, archives: DataFrame) -> DataFrame:
+    """The extract merged with the newest archive of every source."""
+    newest = newest_archives(archives)
+    return merged_projects(projects, project_load(newest).join(landing_times(newest), "path")).drop("in_extract")
 
 
 def newest_archives(archives: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:

@@ -59,6 +59,30 @@ def territory_comparison(current: DataFrame, areas: DataFrame, as_of) -> DataFra
                                       "n_assessed", "n_late", "late_rate", "intensity")
 
 
+def refresh_impact(current: DataFrame, merged: DataFrame, areas: DataFrame, as_of) -> DataFrame:
+    """The territorial comparison before and after refreshed records came in, side by side.
+
+    `merged` also has source_url, NULL for rows of the extract, and `in_extract`.  n_added counts projects that
+    the extract doesn't have, n_updated those whose row now comes from an archive.  A project that
+    moved counts in its old area before and in its new one after.
+    """
+    columns = ["region", "public_funding", "public_savings", *PHASE_DATES]
+    both = current.select(*columns, F.lit("before").alias("_side")).unionByName(
+        merged.select(*columns, "source_url", "in_extract", F.lit("after").alias("_side")), allowMissingColumns=True)
+    rows = dl.with_project_delay(with_macro_area(both, areas), as_of)
+    on = lambda side, value: F.when(F.col("_side") == side, F.col(value))
+    late = lambda side: (F.col("_side") == side) & (F.col("delay_days") > 0)
+    pair = lambda name, figure: [figure(side).alias(f"{name}_{side}") for side in ("before", "after")]
+    return rows.groupBy("macro_area").agg(
+        *pair("n_projects", lambda side: F.count_if(F.col("_side") == side)),
+        *pair("funding", lambda side: F.sum(on(side, "public_funding"))),
+        *pair("savings", lambda side: F.sum(on(side, "public_savings"))),
+        *pair("late_rate", lambda side: ratio(F.count_if(late(side)), F.count(on(side, "delay_days")))),
+        *pair("intensity", lambda side: F.avg(F.when(late(side), F.col("delay_days")))),
+        F.count_if(~F.col("in_extract")).alias("n_added"),
+        F.count_if(F.col("in_extract") & F.col("source_url").isNotNull()).alias("n_updated"))
+
+
 def portfolio_history(projects: DataFrame, areas: DataFrame) -> DataFrame:
     """The territorial comparison as it stood at every extract, delays counted up to the extract's day.
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundscope import schema
+from fundscope import AS_OF, schema
 from fundscope.functions.lineage import cut_lineage
 from fundscope.functions.money import sum_or_zero
-from fundscope.operators import ingest, notices, versions
+from fundscope.operators import ingest, notices, territory, versions
+from fundscope.operators.current import current_rows
 from fundscope.sources import archives as arc
 from fundscope.sources import http, store, zip_entries
 from fundscope.sources.tables import Tables
@@ -182,6 +183,19 @@ def archive_ingest(spark, folder):
                               store.new_run_dir(spark, "archive_ingest"))
 
 
+def refresh_impact(spark, folder):
+    """How landed archives change the figures of North, Centre and South.
+
+    The newest archives are loaded with their quarantine, and the merged projects are stored beside them.
+    """
+    t, run = Tables(spark, folder), store.new_run_dir(spark, "refresh_impact")
+    landed = archive_ingest_job(spark, t.archives, f"{run}/tables").drop("source_url").join(
+        ingest.landing_times(t.archives), "path")
+    store.write_snapshot(ingest.merged_projects(t.projects, landed), f"{run}/projects")
+    store.mark_committed(spark, run)
+    return territory.refresh_impact(current_rows(t.projects), spark.read.parquet(f"{run}/projects"), t.areas, AS_OF)
+
+
 def incremental_refresh_job(spark: SparkSession, sources, probes, state, archives,
                             table_dir: str, run_dir: str) -> DataFrame:
     """One refresh run: due sources load their newest archive; state advances after the data.
