@@ -84,32 +84,38 @@ def read_snapshot(spark: SparkSession, path: str, schema, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
+SOURCE_BUCKETS = 256  # fixed: a table's sources keep their buckets
+
+
 def replace_sources(sources: DataFrame, tables: dict, table_dir: str) -> None:
     """Replace what `tables` (name to rows) hold of the given source_url values, all in one commit.
 
-    Each run appends its rows and the sources it replaced, emptied ones included; readers join
-    the two, so nothing is done per source outside Spark.
+    Sources are hashed into buckets.  Only the buckets of the given sources get a new version, to which their other
+    sources' rows are copied; all other buckets stay as they are, and readers open each bucket's newest version
+    alone.  Only one such load may run on a table at a time.
     """
-    stamp = version_stamp()
-    for name, rows in {**tables, "sources": sources.select("source_url").distinct()}.items():
-        write_snapshot(rows, f"{table_dir}/{name}/version={stamp}")
-    mark_committed(sources.sparkSession, f"{table_dir}/_commits/{stamp}")
+    spark, stamp = sources.sparkSession, version_stamp()
+    bucket = F.pmod(F.xxhash64("source_url"), F.lit(SOURCE_BUCKETS)).cast("string").alias("bucket")
+    touched = [r.bucket for r in sources.select(bucket).distinct().collect()]  # at most SOURCE_BUCKETS
+    if not touched:
+        return
+    # A row without source opens each bucket, so that one without rows has a new version too.
+    opening = spark.createDataFrame([(b,) for b in touched], "bucket string")
+    for name, rows in tables.items():
+        others = read_sources(spark, table_dir, name, rows.schema, touched).join(sources, "source_url", "left_anti")
+        _append_version(rows.unionByName(others).select("*", bucket).unionByName(opening, allowMissingColumns=True),
+                        f"{table_dir}/{name}", "bucket", stamp)
+    mark_committed(spark, f"{table_dir}/_commits/{stamp}")
 
 
-def read_sources(spark: SparkSession, table_dir: str, name: str, schema) -> DataFrame:
-    """Rows of table `name`, each source's from the newest committed run that replaced it."""
-    runs = _list_dirs(spark, f"{table_dir}/_commits")
-    if not runs:
-        return spark.createDataFrame([], schema)
+def read_sources(spark: SparkSession, table_dir: str, name: str, schema, buckets=None) -> DataFrame:
+    """Rows of table `name` as the last load of each source left them, of the given buckets or all."""
+    rows = read_partition_versions(spark, f"{table_dir}/{name}", schema, "bucket", f"{table_dir}/_commits", buckets)
+    return rows.filter("source_url IS NOT NULL").select(*schema.fieldNames())
 
-    def read(table, fields):
-        full = T.StructType([*fields, T.StructField("version", T.StringType())])
-        return (spark.read.schema(full).option("basePath", f"{table_dir}/{table}")
-                .parquet(*(f"{table_dir}/{table}/version={r}" for r in runs)))
 
-    newest = read("sources", [T.StructField("source_url", T.StringType())]).groupBy("source_url").agg(
-        F.max("version").alias("version"))
-    return read(name, schema.fields).join(newest, ["source_url", "version"]).select(*schema.fieldNames())
+def _append_version(df: DataFrame, table_dir: str, by: str, stamp: str) -> None:
+    df.withColumn("version", F.lit(stamp)).write.mode("append").partitionBy(by, "version").parquet(table_dir)
 
 
 def write_partition_versions(df: DataFrame, table_dir: str, by: str) -> str:
@@ -120,20 +126,20 @@ def write_partition_versions(df: DataFrame, table_dir: str, by: str) -> str:
     current version, so replacing one partition writes only that partition;
     nothing is copied or deleted.  Returns the committed stamp.
     """
-    spark = df.sparkSession
     stamp = version_stamp()
-    (df.withColumn("version", F.lit(stamp))
-     .write.mode("append").partitionBy(by, "version").parquet(table_dir))
-    mark_committed(spark, f"{table_dir}/_commits/{stamp}")
+    _append_version(df, table_dir, by, stamp)
+    mark_committed(df.sparkSession, f"{table_dir}/_commits/{stamp}")
     return stamp
 
 
-def read_partition_versions(spark: SparkSession, table_dir: str, schema, by: str) -> DataFrame:
-    """Each partition's newest committed version, read with the declared schema."""
-    committed = set(_list_dirs(spark, f"{table_dir}/_commits"))
+def read_partition_versions(spark: SparkSession, table_dir: str, schema, by: str, commits_dir: str = None,
+                            values=None) -> DataFrame:
+    """Each partition's newest committed version, read with the declared schema; `values` names the partitions wanted."""
+    committed = set(_list_dirs(spark, commits_dir or f"{table_dir}/_commits"))
+    wanted = None if values is None else {f"{by}={v}" for v in values}
     paths = []
     for part in _list_dirs(spark, table_dir):
-        if not part.startswith(f"{by}="):
+        if not part.startswith(f"{by}=") or (wanted is not None and part not in wanted):
             continue
         versions = [v for v in _list_dirs(spark, f"{table_dir}/{part}")
                     if v.startswith("version=") and v[len("version="):] in committed]
