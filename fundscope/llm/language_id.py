@@ -6,6 +6,7 @@ letter; texts that no model predicts well are marked as rejected.
 """
 
 import pickle
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +26,15 @@ _SHIFT = np.uint64(_BITS)
 
 
 def letter_table() -> np.ndarray:
-    """For each character code below 2^17: its lower-case letter, or 0 if it is no letter."""
-    fold = np.zeros(1 << 17, np.uint32)
+    """For each character code: its lower-case letter in 16 bits (never 0), or 0 if it is no letter.
+
+    Letters beyond the first 65,536 codes share their number with another one.
+    """
+    fold = np.zeros(sys.maxunicode + 1, np.uint16)
     for i in range(len(fold)):
         c = chr(i)
         if c.isalpha():
-            fold[i] = ord(c.lower()[0])
+            fold[i] = ord(c.lower()[0]) & 0xFFFF or 0xFFFF
     return fold
 
 
@@ -44,8 +48,7 @@ def _grams(texts: pa.Array, fold: np.ndarray):
     starts = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=starts[1:])
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    letters = np.where(codes < len(fold), fold[np.minimum(codes, len(fold) - 1)], codes).astype(np.uint64)
-    letters &= np.uint64((1 << _BITS) - 1)
+    letters = fold[codes].astype(np.uint64)
     kept = letters != 0
     kept[1:] |= letters[:-1] != 0
     ends = np.zeros(len(codes) + 1, np.int64)

@@ -79,13 +79,27 @@ def _count(batches):
                                          names=["feature", "bad", "total"])
 
 
+_NEAR = 400
+
+
 def _swaps(text: str, terms: dict, pattern) -> list[tuple[str, str]]:
-    """Each sentence of `text` that names a group, with copies that name the others instead."""
+    """Each sentence of `text` that names a group, with copies that name the others instead.
+
+    Of long sentences only the words within `_NEAR` characters of a term's first mention are copied, so that the
+    copies of any text stay in proportion to its length.
+    """
     pairs = []
     for sentence in re.split(r"[.!?\n]+", text):
+        first = {}
         for m in pattern.finditer(sentence):
-            pairs += [(sentence, sentence[:m.start()] + other + sentence[m.end():])
-                      for other in terms[m[0]] if other != m[0]]
+            first.setdefault(m[0], m)
+        for term, m in first.items():
+            before, after = sentence[max(0, m.start() - _NEAR):m.start()], sentence[m.end():m.end() + _NEAR]
+            if m.start() > _NEAR:  # no part of a word at the cuts
+                before = re.sub(r"^\w+", "", before)
+            if m.end() + _NEAR < len(sentence):
+                after = re.sub(r"\w+$", "", after)
+            pairs += [(before + term + after, before + other + after) for other in terms[term] if other != term]
     return pairs
 
 

@@ -40,6 +40,23 @@ def test_naming_a_group_is_not_toxic(spark):
     assert score[2] == score[3] < 0.5
 
 
+def test_letters_of_all_planes_count_and_symbols_do_not(spark):
+    learn = documents(spark, [" ".join(words(60, i)) for i in range(60)], ["xa"] * 60)
+    england = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"  # a flag made of tag characters
+    docs = documents(spark, [england, "\U00020000", "\U00010000\U0001d400"]).select("doc_id", "text")
+    assert {r.doc_id: r.letters > 0 for r in language_id.identify(docs, learn).collect()} == {0: False, 1: True, 2: True}
+
+
+def test_swapped_copies_stay_in_proportion_to_the_text():
+    terms = {t: ["women", "men"] for t in ("women", "men")}
+    pattern = re.compile(r"\b(women|men)\b")
+    assert toxicity._swaps("so men read. none", terms, pattern) == [("so men read", "so women read")]
+    long = " ".join(["some women and men met"] * 50_000)  # one sentence of over a megabyte
+    pairs = toxicity._swaps(long, terms, pattern)
+    assert len(pairs) == 2 and sum(len(s) for p in pairs for s in p) < 4000
+    assert all(set(s.split()) <= {"some", "women", "and", "men", "met"} for p in pairs for s in p)
+
+
 def _statistics(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen, lines = set(), 0
