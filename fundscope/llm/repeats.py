@@ -1,10 +1,13 @@
-"""Repeated word passages across documents, by windows grouped under their lowest k-mer.
+"""Repeated word passages across documents, by a De Bruijn graph of word windows.
 
-Every window of `length` words belongs to the word k-mer in it whose hash is lowest, a minimizer,
-which is the same wherever the window occurs.  Neighbouring windows with the same k-mer, here an edge,
-travel together with a hash of all their words.  Where all occurrences of a k-mer have the same
-words around it they are settled as a whole; only elsewhere, as at the ends of shared passages,
-are single windows compared.
+Each run of `length` words is an edge of the graph, from its first `length - 1` words to its last ones,
+so the edges of a text follow each other.  A path without branches is a passage that stands the same way wherever
+one of its edges does, so it needs one comparison, with the earliest document that holds it.
+
+The graph is built in parts: an edge belongs to the word k-mer in it whose hash is lowest, a minimizer, and
+neighbouring edges with the same one travel together as a stretch.  Only minimizers of several documents are looked at.
+Where a minimizer has the same words around it everywhere, its stretch is a path already.  Elsewhere joins
+find which edges branch and compact the others.  Paths end with their stretch.
 """
 
 import hashlib
@@ -12,7 +15,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.lineage import cut_lineage
@@ -34,7 +37,7 @@ def _first_lowest(rank, width):
     return at
 
 
-def _edges(length, k, whole):
+def _stretches(length, k, whole):
     def run(batches):
         for batch in ta.slices(batches):
             data, bounds = ta.utf8(batch.column("text"))
@@ -48,7 +51,7 @@ def _edges(length, k, whole):
             chosen = _first_lowest(kmers, length - k + 1)[windows]
             if not len(windows):
                 continue
-            # An edge: neighbouring windows of one document with the same lowest k-mer.
+            # A stretch: neighbouring windows of one document with the same lowest k-mer.
             new = np.ones(len(windows), bool)
             new[1:] = (chosen[1:] != chosen[:-1]) | (windows[1:] != windows[:-1] + 1)
             first = np.flatnonzero(new)
@@ -69,7 +72,30 @@ def _edges(length, k, whole):
     return run
 
 
-_EDGE = "node long, doc_id long, around long"
+_STRETCH = "node long, doc_id long, around long"
+
+
+def _paths(stretches: DataFrame) -> DataFrame:
+    """Compact the edges that several documents hold into paths without branches.
+
+    Takes distinct stretches: `around`, their edges in order (`windows`), the first place that holds them (_own) and
+    the largest doc_id that does (_last).  Gives for each path in each stretch its first and last edge
+    (_begin and _end, counted from 0) and the first place of all that holds the path (_from).
+    """
+    beside = lambda step: F.coalesce(F.get("windows", F.col("_at") + step), F.lit(0)).alias("before" if step < 0 else "after")
+    edges = (stretches.select("around", "_own", "_last", "windows", F.posexplode("windows").alias("_at", "edge"))
+             .select("around", "_last", "_at", "edge", beside(-1), beside(1),
+                     F.struct("_own.doc_id", "_own._text", (F.col("_own.start") + F.col("_at")).alias("start")).alias("_place")))
+    graph = cut_lineage(edges.groupBy("edge").agg(
+        F.min("_place").alias("_from"), F.max("_last").alias("_last"),
+        (F.min("before") == F.max("before")).alias("one_before"), (F.min("after") == F.max("after")).alias("one_after"))
+        .filter("_from.doc_id < _last").drop("_last"))
+    along = Window.partitionBy("around").orderBy("_at")
+    follows = F.col("one_before") & F.lag("one_after").over(along) & (F.lag("_at").over(along) == F.col("_at") - 1)
+    return (edges.select("around", "_at", "edge").join(graph, "edge")
+            .withColumn("_new", F.when(follows, 0).otherwise(1)).withColumn("_path", F.sum("_new").over(along))
+            .groupBy("around", "_path").agg(F.min("_at").alias("_begin"), F.max("_at").alias("_end"), F.min("_from").alias("_from"))
+            .drop("_path"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
@@ -81,13 +107,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
     and after it.  Documents without any are left out, as are rows with a null doc_id.
     """
     texts = _texts(docs)
-    brief = texts.select("doc_id", "text").mapInArrow(_edges(length, k, False), _EDGE)
+    brief = texts.select("doc_id", "text").mapInArrow(_stretches(length, k, False), _STRETCH)
     nodes = cut_lineage(brief.groupBy("node").agg(
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"),
         (F.min("around") != F.max("around")).alias("branches")).filter("_first < _last").drop("_last"))
     # Only documents with a shared k-mer are read again for their windows.
     holders = marked(brief, nodes, "node").select("doc_id").distinct()
-    edges = marked(texts, holders, "doc_id").mapInArrow(_edges(length, k, True), _EDGE + ", _text long, start int, windows array<long>")
+    edges = marked(texts, holders, "doc_id").mapInArrow(_stretches(length, k, True), _STRETCH + ", _text long, start int, windows array<long>")
     shared = cut_lineage(marked(edges, nodes, "node").join(nodes, "node").withColumns({
         "last": F.col("start") + F.size("windows") - 1, "windows": F.when(F.col("branches"), F.col("windows"))}))
     place = F.struct("doc_id", "_text", "start")
@@ -95,15 +121,12 @@ def repeated_spans(docs: DataFrame, length: int = 50, k: int = 10) -> DataFrame:
     origins = cut_lineage(settled.filter("doc_id = _first").groupBy("node").agg(F.min(place).alias("_from")))
     whole = (settled.filter("doc_id > _first").join(origins, "node")
              .select("doc_id", "_text", F.col("start").alias("first"), "last", "_from"))
-    # Equal surroundings need one comparison only, made for the smallest doc_id that has them.
+    # Stretches with equal words give the graph their edges once.
     branching = shared.filter("branches")
-    kinds = branching.groupBy("node", "around").agg(F.min(place).alias("_own"), F.first("windows").alias("windows"))
-    single = kinds.select("node", "_own.*", F.posexplode("windows").alias("_at", "window"))
-    source = single.withColumn("start", F.col("start") + F.col("_at")).groupBy("node", "window").agg(F.min(place).alias("_from"))
-    at = F.col("start") + F.col("_at")
-    found = (branching.select("node", "doc_id", "_text", "start", F.posexplode("windows").alias("_at", "window"))
-             .join(source, ["node", "window"]).filter("doc_id > _from.doc_id")
-             .select("doc_id", "_text", at.alias("first"), at.alias("last"), "_from"))
+    kinds = branching.groupBy("around").agg(F.min(place).alias("_own"), F.max("doc_id").alias("_last"), F.first("windows").alias("windows"))
+    found = (branching.select("around", "doc_id", "_text", "start").join(cut_lineage(_paths(kinds)), "around")
+             .filter("doc_id > _from.doc_id")
+             .select("doc_id", "_text", (F.col("start") + F.col("_begin")).alias("first"), (F.col("start") + F.col("_end")).alias("last"), "_from"))
     begin = F.col("_from.start")
     return (whole.unionByName(found)
             .groupBy("doc_id", "_text", F.col("_from.doc_id").alias("_source"), F.col("_from._text").alias("_source_text"),
@@ -120,7 +143,7 @@ def _texts(docs):
 
 
 def _blocks(length):
-    """Cut texts into blocks of words, each long enough to hold all words of an edge that starts in it."""
+    """Cut texts into blocks of words, each long enough to hold all words of a stretch that starts in it."""
     def run(batches):
         for batch in ta.slices(batches):
             which, block, words = [], [], []
