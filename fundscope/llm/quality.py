@@ -119,11 +119,21 @@ def _fit(rows: DataFrame) -> DataFrame:
         [*(f"{c} string" for c in _STRATUM), *(f"{c} double" for c in names)]))
 
 
+def _beside(rows: DataFrame, strata: DataFrame, most: int = 50_000) -> DataFrame:
+    """Join each row with the one row of its stratum.
+
+    Up to `most` strata (some 15 MB) are broadcast.  More are joined by a shuffle, between stored tables, so that
+    adaptive execution can split a stratum that holds many of the rows.
+    """
+    strata = cut_lineage(strata)
+    return rows.join(F.broadcast(strata) if strata.count() <= most else strata, _STRATUM)
+
+
 def _with_distance(rows: DataFrame, fit: DataFrame) -> DataFrame:
     """Add `distance`, the squared Mahalanobis distance from the row's stratum."""
     d = sum((1 if a == b else 2) * F.col(f"p_{a}_{b}") * (F.col(a) - F.col(f"m_{a}")) * (F.col(b) - F.col(f"m_{b}"))
             for a, b in _PAIRS)
-    return rows.join(fit, _STRATUM).select(*rows.columns, d.alias("distance"))
+    return _beside(rows, fit).select(*rows.columns, d.alias("distance"))
 
 
 def _strata(rows: DataFrame, least: int) -> DataFrame:
@@ -133,24 +143,24 @@ def _strata(rows: DataFrame, least: int) -> DataFrame:
     rows = rows.withColumns({"by_lang": name("lang"), "by_source": name("source")})
     for whole in ("by_source", "by_lang"):
         sizes = rows.groupBy(*_STRATUM).agg(F.count("*").alias("_rows"))
-        rows = (rows.join(sizes, _STRATUM)
+        rows = (_beside(rows, sizes)
                 .withColumn(whole, F.when(F.col("_rows") < least, "other").otherwise(F.col(whole))).drop("_rows"))
     return rows
 
 
 def _judged(rows: DataFrame, least: int, core: float, steps: int) -> DataFrame:
     """Add `distance` from a robust fit of the row's stratum; null in strata of under `least` rows."""
-    fit = cut_lineage(_fit(rows))
+    fit = _fit(rows)
     for _ in range(steps):
         near = _with_distance(rows, fit)
         cuts = near.groupBy(*_STRATUM).agg(F.percentile_approx("distance", core, 1000).alias("_cut"))
-        near = near.join(cuts, _STRATUM).filter(F.col("distance") <= F.col("_cut"))
-        fit = cut_lineage(_fit(near))
+        near = _beside(near, cuts).filter(F.col("distance") <= F.col("_cut"))
+        fit = _fit(near)
     near = _with_distance(rows, fit)
     scale = near.groupBy(*_STRATUM).agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / _CHI2_MEDIAN).alias("_scale"),
         F.count("*").alias("_rows"))
-    return (near.join(scale, _STRATUM)
+    return (_beside(near, scale)
             .withColumn("distance", F.when(F.col("_rows") >= least, F.col("distance") / F.col("_scale"))))
 
 
