@@ -64,16 +64,16 @@ def polytope_codes(x: np.ndarray, tables: int, functions: int) -> tuple[np.ndarr
     return np.stack(best, 1), np.stack(second, 1)
 
 
-def functions_for(rows: int, dims: int) -> int:
-    """How many rotations a bucket joins so that `rows` unrelated vectors seldom meet in one: 64 buckets a row at least."""
+def functions_for(dims: int) -> int:
+    """How many rotations a bucket joins: enough for 2**28 buckets, but 4 at most, as more would part similar vectors.
+
+    Vectors meet or miss each other whatever else is compared, so the number doesn't depend on the rows.
+    """
     axes = 2 << max(1, (dims - 1).bit_length())
-    functions = 2
-    while axes ** functions < 64 * rows:
-        functions += 1
-    return functions
+    return next((n for n in (2, 3) if axes ** n >= 1 << 28), 4)
 
 
-def _hash(tables, functions, rows):
+def _hash(tables, functions):
     def run(batches):
         for batch in batches:
             lists = batch.column("embedding")
@@ -81,7 +81,7 @@ def _hash(tables, functions, rows):
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
                 x = np.stack(own.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)
-                codes = polytope_codes(x, tables, functions or functions_for(rows, int(size)))
+                codes = polytope_codes(x, tables, functions or functions_for(int(size)))
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns, *(pa.array(list(c), pa.list_(pa.int64())) for c in codes)],
                     names=[*own.schema.names, "best", "second"])
@@ -124,17 +124,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tables:
     label or vec_id, link with nothing.  A row that repeats another isn't linked with it.  No pair below the threshold is linked; a pair above it is missed
     only if its hashes differ in all tables.
 
-    Buckets grow in number with the rows of the largest label (see `functions_for`), so that comparisons per row don't
-    grow, unless `functions` sets it.  Equal vectors are compared once for all.  A bucket with over `part_rows` vectors is compared
+    Whether two vectors are linked depends on them alone, not on the other rows.  There are so many buckets (see
+    `functions_for`, unless `functions` sets it) that unrelated vectors seldom meet.  Equal vectors are compared once for all.  A bucket with over `part_rows` vectors is compared
     part by part in several tasks, which return counts and never pairs.
     """
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda v: v != 0)
     rows = vectors.select("vec_id", "label", "embedding").filter(usable)
     classes = rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count_distinct("vec_id").alias("copies"))
-    largest = vectors.filter(F.col("label").isNotNull()).groupBy("label").count().agg(F.max("count")).first()[0] or 0
     hashed = cut_lineage(classes.mapInArrow(
-        _hash(tables, functions, largest),
+        _hash(tables, functions),
         ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema) + ", best array<long>, second array<long>"))
     keys = ["label", "dims", "table", "bucket"]
     places = (hashed.select("rep", "label", F.size("embedding").alias("dims"),

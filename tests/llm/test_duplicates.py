@@ -141,7 +141,7 @@ def test_paths_end_where_edges_branch(spark):
 
 
 def test_buckets_grow_with_the_rows_and_still_find_near_vectors():
-    assert [vectors.functions_for(n, 64) for n in (0, 200, 5000, 50_000, 10**7)] == [2, 2, 3, 4, 5]
+    assert [vectors.functions_for(d) for d in (2, 24, 64, 256, 768)] == [4, 4, 4, 4, 3]
     r = np.random.default_rng(2)
     x, z = r.normal(size=(2, 1000, 64))
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -150,3 +150,18 @@ def test_buckets_grow_with_the_rows_and_still_find_near_vectors():
     for functions in (2, 3, 4, 5):
         (a, b), (c, d) = (vectors.polytope_codes(v, 8, functions) for v in (x, y))
         assert ((a == c) | (a == d) | (b == c) | (b == d)).any(axis=1).mean() > 0.98
+
+
+def test_links_do_not_depend_on_the_number_of_other_vectors(spark):
+    r = np.random.default_rng(3)
+    x, z = r.normal(size=(2, 120, 64))
+    near = x + 0.19 * z * (np.linalg.norm(x, axis=1) / np.linalg.norm(z, axis=1))[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, near]))]
+    others = [(1000 + i, v.tolist(), 1) for i, v in enumerate(r.normal(size=(400, 64)))]
+
+    def links(data):  # one table of hashes, so that some pairs are missed
+        table = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
+        return {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table, tables=1).collect() if r.vec_id < 1000}
+
+    alone = links(rows)
+    assert 0 < sum(alone.values()) and alone == links(rows + others)
