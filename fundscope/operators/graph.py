@@ -10,7 +10,6 @@ with reliable checkpoints in the shared checkpoint folder.
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -238,13 +237,31 @@ def partner_groups(project_subjects: DataFrame, least_members: int = 3, least_pr
 
     Funding authorities (role PROGRAMMER) don't count as partners, and a body in several roles is one body.  A group is listed
     even if a larger one contains it.  Returns members (name keys in order), size and n_projects.
+
+    Groups grow by one body per step, and only those with enough projects grow on.  Each step is a join and an
+    aggregation, so no task holds the groups of all projects.
     """
     bodies = (project_subjects.filter(F.upper(F.trim("role")) != "PROGRAMMER")
               .select("project_id", name_key("subject_name").alias("name")).filter("name != ''"))
-    projects = cut_lineage(bodies.groupBy("project_id").agg(F.collect_set("name").alias("items"))
-                           .filter(F.size("items") >= least_members).select("items"))
-    # Half a project less, as the share is multiplied out again and rounded up.
-    share = min(1.0, (least_projects - 0.5) / max(1, projects.count()))
-    found = FPGrowth(itemsCol="items", minSupport=share).fit(projects).freqItemsets
-    return (found.filter((F.size("items") >= least_members) & (F.col("freq") >= least_projects))
-            .select(F.array_sort("items").alias("members"), F.size("items").alias("size"), F.col("freq").alias("n_projects")))
+    # Projects that name the same bodies are followed as one team.
+    teams = (bodies.groupBy("project_id").agg(F.sort_array(F.collect_set("name")).alias("more"))
+             .groupBy("more").agg(F.count("*").alias("n")))
+    large_enough = F.size("group") + F.size("more") >= least_members
+    # Each row is a group found in a team, and the later bodies of the team that may join it.
+    rows = cut_lineage(teams.select(F.monotonically_increasing_id().alias("team"), "n",
+                                    F.array().cast("array<string>").alias("group"), "more").filter(large_enough))
+    levels = []
+    while not levels or not rows.isEmpty():
+        joined = rows.select("team", "n", "group", F.explode("more").alias("body"))
+        levels.append(cut_lineage(joined.groupBy("group", "body").agg(F.sum("n").alias("n_projects"))
+                                  .filter(F.col("n_projects") >= least_projects)))
+        rows = cut_lineage(
+            joined.join(levels[-1].select("group", "body"), ["group", "body"])
+            .groupBy("team", "n", "group").agg(F.sort_array(F.collect_list("body")).alias("_bodies"))
+            .select("team", "n", "group", "_bodies", F.posexplode("_bodies").alias("_at", "_body"))
+            .select("team", "n", F.concat("group", F.array("_body")).alias("group"),
+                    F.slice("_bodies", F.col("_at") + 2, F.size("_bodies")).alias("more"))
+            .filter(large_enough & (F.size("more") > 0)))
+    return (reduce(DataFrame.unionByName, levels)
+            .select(F.concat("group", F.array("body")).alias("members"), (F.size("group") + 1).alias("size"), "n_projects")
+            .filter(F.col("size") >= least_members))
