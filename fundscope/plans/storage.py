@@ -70,11 +70,12 @@ def upsert_in_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n
     def apply(plan):
         edges = [None, *plan["bounds"], None]
         for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+            # Comparing the column itself lets the scan skip files and row groups of other load times.
             cond = F.lit(True)
             if lo is not None:
-                cond = cond & (micros > lo)
+                cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(lo)))
             if hi is not None:
-                cond = cond & (micros <= hi)
+                cond = cond & (F.col("loaded_at") <= F.timestamp_micros(F.lit(hi)))
             current_table.upsert_batch(extract.filter(cond), table_dir, plan["first_batch"] + i)
         return plan["first_batch"] + len(edges) - 1
 

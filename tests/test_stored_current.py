@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fundscope import schema
 from fundscope.operators import current_table
 from fundscope.plans.storage import upsert_in_batches
 from fundscope.sources import store
@@ -30,3 +33,26 @@ def test_replay_after_a_stop_between_the_marks_keeps_the_rows(spark, scratch):
     store.mark_committed(spark, folder)
     current_table.upsert_batch(rows, table, 0)
     assert current_table.read_current(spark, table).count() == 2
+
+
+def test_batches_skip_stored_files_of_other_load_times(spark, scratch, monkeypatch):
+    store.write_snapshot(_extract(spark, 8), f"{scratch}/extract")
+    plans, upsert = [], current_table.upsert_batch
+
+    def noted(batch, *args):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        upsert(batch, *args)
+
+    monkeypatch.setattr(current_table, "upsert_batch", noted)
+    extract = store.read_snapshot(spark, f"{scratch}/extract", schema.PROJECTS)
+    assert upsert_in_batches(spark, extract, f"{scratch}/current").count() == 8
+    assert len(plans) == 4
+    assert all("LessThanOrEqual(loaded_at," in p for p in plans[:-1]) and all("GreaterThan(loaded_at," in p for p in plans[1:])
+
+
+def test_rows_without_load_time_stay_out_and_those_on_a_bound_come_in_once(spark, scratch):
+    on = lambda i, day: {"project_id": f"p{i}", "extracted_at": dt.datetime(2024, 1, 1), "loaded_at": dt.datetime(2024, 1, day)}
+    rows = projects(spark, [on(i, 1 + i // 4) for i in range(12)]).unionByName(
+        projects(spark, [on(i, 1) for i in (90, 91)]).withColumn("loaded_at", F.lit(None).cast("timestamp")))
+    found = [r.project_id for r in upsert_in_batches(spark, rows, f"{scratch}/current").collect()]
+    assert sorted(found) == sorted(f"p{i}" for i in range(12))
