project_snapshot_merge: bounds and size of the extract come from one read

Symptom: before its first batch the job read the whole extract twice.
Evidence: the load-time quantiles were one scan and the count with the latest load time another, 645,353 rows each.
Fix: one aggregation gives all three; its quantiles have the same 1% rank error. A single batch, which failed for want of a quantile, works now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 505 -> 586 s, shuffle 3.39 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.70 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 1958 -> 1877 s, shuffle 20.63 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 10.24 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 511 -> 565 s, shuffle 3.37 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -47,12 +47,11 @@ def _plan_batches(spark: SparkSession, extract: DataFrame, table_dir: str, n_bat
     """Store the loaded_at bounds of new batches and what the extract held when they were drawn."""
     micros = F.unix_micros("loaded_at")
     # Bounds only need to be roughly even: a 1% rank error keeps the sketch small.
-    bounds = extract.select(micros.alias("t")).approxQuantile(
-        "t", [i / n_batches for i in range(1, n_batches)], 0.01)
-    n_rows, latest = extract.agg(F.count("*"), F.max(micros)).first()
+    ends = [i / n_batches for i in range(1, n_batches + 1)]
+    n_rows, latest, bounds = extract.agg(F.count("*"), F.max(micros), F.percentile_approx(micros, ends, 100)).first()
     path = f"{table_dir}/_plans/{first_batch:012d}_{store.version_stamp()}"
     store.write_snapshot(spark.createDataFrame(
-        [(first_batch, n_rows, latest, sorted(set(int(b) for b in bounds)))], PLAN), path)
+        [(first_batch, n_rows, latest, sorted(set((bounds or [])[:-1])))], PLAN), path)  # the last batch has no upper bound
     store.mark_committed(spark, path)
     return path
 

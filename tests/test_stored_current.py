@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fundscope import schema
 from fundscope.operators import current_table
+from fundscope.plans import storage
 from fundscope.plans.storage import upsert_in_batches
 from fundscope.sources import store
 from helpers import projects
@@ -56,3 +57,22 @@ def test_rows_without_load_time_stay_out_and_those_on_a_bound_come_in_once(spark
         projects(spark, [on(i, 1) for i in (90, 91)]).withColumn("loaded_at", F.lit(None).cast("timestamp")))
     found = [r.project_id for r in upsert_in_batches(spark, rows, f"{scratch}/current").collect()]
     assert sorted(found) == sorted(f"p{i}" for i in range(12))
+
+
+def test_bounds_and_size_of_an_extract_come_from_one_read(spark, scratch):
+    rows, read = _extract(spark, 8), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    path = storage._plan_batches(spark, rows.mapInPandas(counted, rows.schema), f"{scratch}/current", 4, 0)
+    plan = store.read_snapshot(spark, path, storage.PLAN).first()
+    assert read.value == plan.n_rows == 8 and len(plan.bounds) == 3 and plan.bounds[-1] < plan.latest
+
+
+def test_one_batch_and_no_rows(spark, scratch):
+    assert upsert_in_batches(spark, _extract(spark, 8), f"{scratch}/one", n_batches=1).count() == 8
+    assert store.committed_batch_ids(spark, f"{scratch}/one") == [0]
+    assert upsert_in_batches(spark, _extract(spark, 8).limit(0), f"{scratch}/none").count() == 0
