dashboard_indicators: add projects up before repeating them per choice

Symptom: 211 MB were shuffled for 67 MB of projects, most of it in the count of distinct beneficiaries.
Evidence: each project was repeated for every choice of region, sector and subject, up to twelve times, before the first aggregation; 1,603,730 rows left that stage.
Fix: projects are first added up per region, sector, subject and beneficiary. Only these totals are repeated for the choices, and one of them per beneficiary counts it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 366 -> 422 s, shuffle 1.60 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 226 MB; at 6 GB of input CPU 1338 -> 901 s, shuffle 10.26 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.92 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 487 -> 268 MB; with hot keys, at 1 GB of input CPU 369 -> 347 s, shuffle 1.57 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 386 -> 226 MB.

@@ -60,19 +60,36 @@ def dashboard_indicators(current: DataFrame, as_of) -> DataFrame:
         F.nullif(name_key("beneficiary"), F.lit("")).alias("_key"),
         F.nullif(name_key("implementer"), F.lit("")).alias("_other"),
         "delay_days", "public_funding", "payments", "public_savings")
-    choice = lambda picked, value: F.struct(F.lit(picked).alias("picked"), value.cast("string").alias("value"))
-    left_open = F.array(choice(False, F.lit(None)))
-    subjects = F.array_distinct(F.array_compact(F.array("_key", "_other")))
-    rows = (rows.withColumn("_r", F.explode(F.concat(left_open, F.array(choice(True, F.col("_region"))))))
-            .withColumn("_s", F.explode(F.concat(left_open, F.array(choice(True, F.col("_sector"))))))
-            .withColumn("_b", F.explode(F.concat(left_open, F.transform(subjects, lambda k: choice(True, k))))))
+    # A project has a row for its beneficiary, even if NULL, and one for another implementer.  The first also counts
+    # where the subject is left open.
+    rows = rows.withColumn("_subject", F.explode(F.array_distinct(F.array("_key", F.coalesce("_other", "_key")))))
     d = F.col("delay_days")
-    out = rows.groupBy(
-        F.col("_r.picked").alias("by_region"), F.col("_s.picked").alias("by_sector"), F.col("_b.picked").alias("by_subject"),
-        F.col("_r.value").alias("region"), F.col("_s.value").alias("sector"), F.col("_b.value").alias("subject")).agg(
-        F.count("*").alias("n_projects"), F.count_distinct("_key").alias("n_beneficiaries"), *_sums(True),
-        F.count(d).alias("n_assessed"), F.count_if(d > 0).alias("n_late"))
-    return out.withColumn("late_rate", ratio("n_late", "n_assessed"))
+    cells = rows.groupBy("_region", "_sector", "_subject", "_key").agg(
+        F.count("*").alias("n_projects"), *_sums(True), F.count(d).alias("n_assessed"), F.count_if(d > 0).alias("n_late"))
+
+    # Where a place is left open, one cell of each beneficiary counts it.
+    first = lambda *places: F.row_number().over(
+        Window.partitionBy("_subject", "_key", *places).orderBy("_region", "_sector")) == 1
+    cells = (cells.withColumn("_first", first()).withColumn("_first_in_region", first("_region"))
+             .withColumn("_first_in_sector", first("_sector")))
+    left_open = F.lit(None).cast("string")
+    places = [(True, True, F.lit(True)), (True, False, F.col("_first_in_region")),
+              (False, True, F.col("_first_in_sector")), (False, False, F.col("_first"))]
+    by_place = F.array(*[F.struct(
+        F.lit(r).alias("by_region"), F.lit(s).alias("by_sector"), (F.col("_region") if r else left_open).alias("region"),
+        (F.col("_sector") if s else left_open).alias("sector"), once.alias("_once")) for r, s, once in places])
+    choice = lambda picked, value: F.struct(F.lit(picked).alias("by_subject"), value.alias("subject"))
+    key, subject = F.col("_key"), F.col("_subject")
+    by_subject = F.array_compact(F.array(F.when(subject.eqNullSafe(key), choice(False, left_open)),
+                                         F.when(subject.isNotNull(), choice(True, subject))))
+    counts = [F.sum(c).alias(c) for c in ("n_projects", "n_assessed", "n_late")]
+    money = [F.sum(c).cast("decimal(28,2)").alias(c) for _, c in MONEY_SUMS]
+    out = (cells.select("*", F.inline(by_place)).select("*", F.inline(by_subject))
+           .groupBy("by_region", "by_sector", "by_subject", "region", "sector", "subject")
+           .agg(F.count_if(F.col("_once") & key.isNotNull()).alias("n_beneficiaries"), *counts, *money))
+    return out.withColumn("late_rate", ratio("n_late", "n_assessed")).select(
+        "by_region", "by_sector", "by_subject", "region", "sector", "subject", "n_projects", "n_beneficiaries",
+        *[c for _, c in MONEY_SUMS], "n_assessed", "n_late", "late_rate")
 
 
 def partial_indicators(current: DataFrame, as_of, precision: int = 14) -> DataFrame:

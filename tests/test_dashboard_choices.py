@@ -1,6 +1,8 @@
 """Indicators for several regions and sectors at once, added up from partial results."""
 
+import datetime as dt
 import itertools
+import random
 
 import pytest
 
@@ -45,3 +47,47 @@ def test_any_number_of_regions_and_sectors(spark):
                                     "choice string, regions array<string>, sectors array<string>")
     found = {r.choice: (r.n_projects, r.n_beneficiaries, int(r.funding)) for r in dashboard.pick_indicators(partial, choices).collect()}
     assert found == {"all": (4, 2, 40), "one": (2, 1, 20)}
+
+
+def test_every_choice_matches_counts_over_the_projects(spark):
+    r, rows = random.Random(5), []
+    names = ["Alfa", " alfa", "Beta", "Gamma", "", None]  # made up: spelling variants and missing names
+    for i in range(150):
+        rows.append({"project_id": f"p{i}", "region": r.choice(["North", "north ", "South", "", None]), "sector": r.choice(["Roads", "Rail", None]),
+                     "beneficiary": r.choice(names), "implementer": r.choice(names), "public_funding": r.choice([None, money("10.25")]),
+                     "execution_planned_end": r.choice([None, dt.date(2024, 1, 1)]), "execution_actual_end": r.choice([dt.date(2023, 12, 1), dt.date(2024, 3, 1)])})
+    table = projects(spark, rows)
+    late = {x.project_id: x.delay_days for x in dl.with_project_delay(table, AS_OF).select("project_id", "delay_days").collect()}
+    clean = lambda text: None if text is None else text.strip().upper()
+    met = {}
+    for x in rows:
+        subjects = {clean(x[c]) for c in ("beneficiary", "implementer")} - {None, ""}
+        for place in itertools.product([(False, None), (True, clean(x["region"]))], [(False, None), (True, clean(x["sector"]))],
+                                       [(False, None), *((True, k) for k in subjects)]):
+            met.setdefault(place, []).append(x)
+    expected = {}
+    for place, xs in met.items():
+        known = [late[x["project_id"]] for x in xs if late[x["project_id"]] is not None]
+        expected[place] = (len(xs), len({clean(x["beneficiary"]) for x in xs} - {None, ""}), sum(x["public_funding"] or 0 for x in xs),
+                           len(known), sum(k > 0 for k in known))
+    found = {((x.by_region, x.region), (x.by_sector, x.sector), (x.by_subject, x.subject)):
+             (x.n_projects, x.n_beneficiaries, x.funding, x.n_assessed, x.n_late) for x in dashboard.dashboard_indicators(table, AS_OF).collect()}
+    assert found == expected and any(v[4] for v in found.values())
+
+
+def test_projects_are_not_multiplied_before_they_are_added_up(spark):
+    """Only totals are repeated for every choice, so fewer rows are shuffled."""
+    row = lambda i: {"project_id": f"p{i}", "region": f"r{i}", "sector": "Rail", "beneficiary": f"Body {i}", "implementer": f"Body {i}"}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = dashboard.dashboard_indicators(projects(spark, [row(i) for i in range(200)]), AS_OF)
+        assert len(found.collect()) == 2 + 2 * 200 + 4 * 200
+        plans, written = [found._jdf.queryExecution().executedPlan()], []
+        while plans:
+            plan = plans.pop()
+            if plan.nodeName() == "Exchange":
+                written.append(plan.metrics().apply("shuffleRecordsWritten").value())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(written) < 12 * 200
