partner_groups: leave out early what can't become a group

Symptom: 72 MB were shuffled for 8 MB of subjects.
Evidence: projects with fewer than three bodies were merged into teams before they were dropped (226,974 rows shuffled, 106,087 without them), and groups with a single body left to join were joined again although they can't grow on (119,457 rows, 45,131 without them).
Fix: small projects are dropped before teams are formed, and only groups with at least two bodies left are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 339 -> 309 s, shuffle 0.82 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 42 MB; at 6 GB of input CPU 1073 -> 1020 s, shuffle 5.27 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 304 -> 237 MB; with hot keys, at 1 GB of input CPU 331 -> 330 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 110 -> 42 MB.

@@ -245,18 +245,19 @@ def partner_groups(project_subjects: DataFrame, least_members: int = 3, least_pr
               .select("project_id", name_key("subject_name").alias("name")).filter("name != ''"))
     # Projects that name the same bodies are followed as one team.
     teams = (bodies.groupBy("project_id").agg(F.sort_array(F.collect_set("name")).alias("more"))
-             .groupBy("more").agg(F.count("*").alias("n")))
+             .filter(F.size("more") >= least_members).groupBy("more").agg(F.count("*").alias("n")))
     large_enough = F.size("group") + F.size("more") >= least_members
     # Each row is a group found in a team, and the later bodies of the team that may join it.
     rows = cut_lineage(teams.select(F.monotonically_increasing_id().alias("team"), "n",
-                                    F.array().cast("array<string>").alias("group"), "more").filter(large_enough))
+                                    F.array().cast("array<string>").alias("group"), "more"))
+    with_body = lambda rows: rows.select("team", "n", "group", F.explode("more").alias("body"))
     levels = []
     while not levels or not rows.isEmpty():
-        joined = rows.select("team", "n", "group", F.explode("more").alias("body"))
-        levels.append(cut_lineage(joined.groupBy("group", "body").agg(F.sum("n").alias("n_projects"))
+        levels.append(cut_lineage(with_body(rows).groupBy("group", "body").agg(F.sum("n").alias("n_projects"))
                                   .filter(F.col("n_projects") >= least_projects)))
+        # With one body left to join, a group is counted but can't grow on.
         rows = cut_lineage(
-            joined.join(levels[-1].select("group", "body"), ["group", "body"])
+            with_body(rows.filter(F.size("more") > 1)).join(levels[-1].select("group", "body"), ["group", "body"])
             .groupBy("team", "n", "group").agg(F.sort_array(F.collect_list("body")).alias("_bodies"))
             .select("team", "n", "group", "_bodies", F.posexplode("_bodies").alias("_at", "_body"))
             .select("team", "n", F.concat("group", F.array("_body")).alias("group"),

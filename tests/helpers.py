@@ -44,3 +44,22 @@ def zip_bytes(entries):
         for name, data in entries.items():
             z.writestr(zipfile.ZipInfo(name), data)
     return buf.getvalue()
+
+
+def shuffled_rows(df):
+    """Rows that each exchange of the query writes, the last exchange first; runs the query without adaptive changes."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ran = df.select("*")
+        ran.collect()
+        plans, written = [ran._jdf.queryExecution().executedPlan()], []
+        while plans:
+            plan = plans.pop(0)
+            if plan.nodeName() == "Exchange":
+                written.append(plan.metrics().apply("shuffleRecordsWritten").value())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        return written
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)

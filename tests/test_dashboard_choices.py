@@ -13,7 +13,7 @@ from fundscope.operators import dashboard
 from fundscope.operators.current import current_rows
 from fundscope.plans import storage
 from fundscope.sources.tables import read_table
-from helpers import folder, money, projects
+from helpers import folder, money, projects, shuffled_rows
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
@@ -78,16 +78,6 @@ def test_every_choice_matches_counts_over_the_projects(spark):
 def test_projects_are_not_multiplied_before_they_are_added_up(spark):
     """Only totals are repeated for every choice, so fewer rows are shuffled."""
     row = lambda i: {"project_id": f"p{i}", "region": f"r{i}", "sector": "Rail", "beneficiary": f"Body {i}", "implementer": f"Body {i}"}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        found = dashboard.dashboard_indicators(projects(spark, [row(i) for i in range(200)]), AS_OF)
-        assert len(found.collect()) == 2 + 2 * 200 + 4 * 200
-        plans, written = [found._jdf.queryExecution().executedPlan()], []
-        while plans:
-            plan = plans.pop()
-            if plan.nodeName() == "Exchange":
-                written.append(plan.metrics().apply("shuffleRecordsWritten").value())
-            plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert sum(written) < 12 * 200
+    found = dashboard.dashboard_indicators(projects(spark, [row(i) for i in range(200)]), AS_OF)
+    assert found.count() == 2 + 2 * 200 + 4 * 200
+    assert sum(shuffled_rows(found)) < 12 * 200

@@ -8,7 +8,7 @@ from fundscope import schema
 from fundscope.operators import graph, matching
 from fundscope.plans import graph as jobs
 from fundscope.sources.tables import read_table
-from helpers import folder
+from helpers import folder, shuffled_rows
 
 SYLLABLES = ["bor", "tan", "vel", "mir", "sol", "dra", "pen", "lug", "fos", "cri", "nal", "wex"]
 
@@ -80,6 +80,29 @@ def test_partner_groups_match_brute_force(spark):
     assert graph.partner_groups(table.limit(0)).count() == 0
 
 
+def test_projects_that_form_no_group_are_not_followed(spark, monkeypatch):
+    teams = [["A", "B", f"X{i}"] for i in range(20) for _ in range(3)] + [["A", f"Y{i}"] for i in range(50)]
+    rows = [(f"p{i}", "BENEFICIARY", n, None, None) for i, team in enumerate(teams) for n in team]
+    steps, kept = [], graph.cut_lineage
+
+    def noted(df):
+        steps.append(shuffled_rows(df))
+        return kept(df)
+
+    monkeypatch.setattr(graph, "cut_lineage", noted)
+    assert graph.partner_groups(spark.createDataFrame(rows, schema.PROJECT_SUBJECTS)).count() == 20
+    assert steps[0][0] <= 60  # no project of two bodies
+    assert sum(steps[-1]) <= 20  # only the groups found: none of them can grow
+
+
+def test_odd_rows_add_no_partners(spark):
+    """Missing names and roles, empty names and repeated rows."""
+    team = [(p, "BENEFICIARY", n, None, None) for p in ("p1", "p2", "p3", None) for n in ("A", "b", "C ")]
+    odd = [(p, role, n, None, None) for p in ("p1", "p2", "p3") for role, n in [("BENEFICIARY", None), ("BENEFICIARY", " "), (None, "D")]]
+    found = graph.partner_groups(spark.createDataFrame(team * 2 + odd, "project_id string, role string, subject_name string, tax_code string, x string"))
+    assert [(r.members, r.size, r.n_projects) for r in found.collect()] == [(["A", "B", "C"], 3, 4)]
+
+
 def test_matching_report_is_written_where_asked(spark, scratch):
     assert jobs.subject_matching(spark, folder("sf0.001"), f"{scratch}/report").columns == ["name_key", "body"]
     assert spark.read.parquet(f"{scratch}/report").count() == 1
