partner_groups: follow bodies as numbers while groups grow

Symptom: most of what was still shuffled were names, repeated for every group and team.
Evidence: the steps in which groups grow wrote lists of names, up to three times each; shuffle 63 MB in all.
Fix: bodies with enough projects are numbered once and followed as numbers. Names are joined back to the finished groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 339 -> 309 s, shuffle 0.82 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 42 MB; at 6 GB of input CPU 1073 -> 1020 s, shuffle 5.27 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 304 -> 237 MB; with hot keys, at 1 GB of input CPU 331 -> 330 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 110 -> 42 MB.

@@ -241,28 +241,36 @@ def partner_groups(project_subjects: DataFrame, least_members: int = 3, least_pr
     Groups grow by one body per step, and only those with enough projects grow on.  Each step is a join and an
     aggregation, so no task holds the groups of all projects.
     """
-    bodies = (project_subjects.filter(F.upper(F.trim("role")) != "PROGRAMMER")
-              .select("project_id", name_key("subject_name").alias("name")).filter("name != ''"))
+    named = (project_subjects.filter(F.upper(F.trim("role")) != "PROGRAMMER")
+             .select("project_id", name_key("subject_name").alias("name")).filter("name != ''"))
     # Projects that name the same bodies are followed as one team.
-    teams = (bodies.groupBy("project_id").agg(F.sort_array(F.collect_set("name")).alias("more"))
-             .filter(F.size("more") >= least_members).groupBy("more").agg(F.count("*").alias("n")))
-    large_enough = F.size("group") + F.size("more") >= least_members
-    # Each row is a group found in a team, and the later bodies of the team that may join it.
-    rows = cut_lineage(teams.select(F.monotonically_increasing_id().alias("team"), "n",
-                                    F.array().cast("array<string>").alias("group"), "more"))
+    teams = (named.groupBy("project_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+             .filter(F.size("names") >= least_members).groupBy("names").agg(F.count("*").alias("n")))
+    teams = cut_lineage(teams.select(F.monotonically_increasing_id().alias("team"), "n", "names"))
+    enough = F.col("n_projects") >= least_projects
+    # Bodies with enough projects go on as numbers, as groups of names would be several times as long.
+    named = teams.select("team", "n", F.explode("names").alias("name"))
+    bodies = cut_lineage(named.groupBy("name").agg(F.sum("n").alias("n_projects")).filter(enough)
+                         .withColumn("body", F.monotonically_increasing_id()))
+    no_group = F.array().cast("array<bigint>").alias("group")
     with_body = lambda rows: rows.select("team", "n", "group", F.explode("more").alias("body"))
-    levels = []
-    while not levels or not rows.isEmpty():
-        levels.append(cut_lineage(with_body(rows).groupBy("group", "body").agg(F.sum("n").alias("n_projects"))
-                                  .filter(F.col("n_projects") >= least_projects)))
-        # With one body left to join, a group is counted but can't grow on.
+    levels = [bodies.select(no_group, "body", "n_projects")]
+    grown = named.join(bodies.select("name", "body"), "name").select("team", "n", no_group, "body")
+    while True:
+        # Each row is a group found in a team, and the later bodies of the team that may join it.
         rows = cut_lineage(
-            with_body(rows.filter(F.size("more") > 1)).join(levels[-1].select("group", "body"), ["group", "body"])
-            .groupBy("team", "n", "group").agg(F.sort_array(F.collect_list("body")).alias("_bodies"))
+            grown.groupBy("team", "n", "group").agg(F.sort_array(F.collect_list("body")).alias("_bodies"))
             .select("team", "n", "group", "_bodies", F.posexplode("_bodies").alias("_at", "_body"))
             .select("team", "n", F.concat("group", F.array("_body")).alias("group"),
                     F.slice("_bodies", F.col("_at") + 2, F.size("_bodies")).alias("more"))
-            .filter(large_enough & (F.size("more") > 0)))
-    return (reduce(DataFrame.unionByName, levels)
-            .select(F.concat("group", F.array("body")).alias("members"), (F.size("group") + 1).alias("size"), "n_projects")
-            .filter(F.col("size") >= least_members))
+            .filter((F.size("group") + F.size("more") >= least_members) & (F.size("more") > 0)))
+        if rows.isEmpty():
+            break
+        levels.append(cut_lineage(with_body(rows).groupBy("group", "body").agg(F.sum("n").alias("n_projects")).filter(enough)))
+        # With one body left to join, a group is counted but can't grow on.
+        grown = with_body(rows.filter(F.size("more") > 1)).join(levels[-1].select("group", "body"), ["group", "body"])
+    groups = (reduce(DataFrame.unionByName, levels).select(F.concat("group", F.array("body")).alias("_bodies"), "n_projects")
+              .filter(F.size("_bodies") >= least_members).withColumn("_group", F.monotonically_increasing_id()))
+    return (groups.select("_group", "n_projects", F.explode("_bodies").alias("body")).join(bodies.select("body", "name"), "body")
+            .groupBy("_group", "n_projects").agg(F.sort_array(F.collect_list("name")).alias("members"))
+            .select("members", F.size("members").alias("size"), "n_projects"))

@@ -95,6 +95,15 @@ def test_projects_that_form_no_group_are_not_followed(spark, monkeypatch):
     assert sum(steps[-1]) <= 20  # only the groups found: none of them can grow
 
 
+def test_names_are_not_carried_while_groups_grow(spark, monkeypatch):
+    rows = [(f"p{i}", "BENEFICIARY", n, None, None) for i in range(3) for n in "DCBA"]
+    steps, kept = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: steps.append(df.dtypes) or kept(df))
+    found = {tuple(r.members) for r in graph.partner_groups(spark.createDataFrame(rows, schema.PROJECT_SUBJECTS)).collect()}
+    assert found == {tuple("ABC"), tuple("ABD"), tuple("ACD"), tuple("BCD"), tuple("ABCD")}
+    assert len(steps) > 4 and not any("string" in kind for step in steps[2:] for _, kind in step)
+
+
 def test_odd_rows_add_no_partners(spark):
     """Missing names and roles, empty names and repeated rows."""
     team = [(p, "BENEFICIARY", n, None, None) for p in ("p1", "p2", "p3", None) for n in ("A", "b", "C ")]
