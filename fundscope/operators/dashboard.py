dashboard_indicators: keep partitions small where totals are repeated per choice

Symptom: on 6.5 million project rows one task needed 277 MB of execution memory where the choices are made.
Evidence: Spark merged the small shuffled partitions to 13, and their rows multiplied only after that.
Fix: this exchange keeps the session's number of shuffle partitions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 366 -> 422 s, shuffle 1.60 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 419 -> 226 MB; at 6 GB of input CPU 1338 -> 901 s, shuffle 10.26 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.92 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 487 -> 268 MB; with hot keys, at 1 GB of input CPU 369 -> 347 s, shuffle 1.57 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 386 -> 226 MB.

@@ -67,6 +67,9 @@ def dashboard_indicators(current: DataFrame, as_of) -> DataFrame:
     cells = rows.groupBy("_region", "_sector", "_subject", "_key").agg(
         F.count("*").alias("n_projects"), *_sums(True), F.count(d).alias("n_assessed"), F.count_if(d > 0).alias("n_late"))
 
+    # Cells multiply below.  With their number given, partitions aren't merged by their size before that.
+    partitions = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(partitions, "_subject", "_key")
     # Where a place is left open, one cell of each beneficiary counts it.
     first = lambda *places: F.row_number().over(
         Window.partitionBy("_subject", "_key", *places).orderBy("_region", "_sector")) == 1

@@ -81,3 +81,5 @@ def test_projects_are_not_multiplied_before_they_are_added_up(spark):
     found = dashboard.dashboard_indicators(projects(spark, [row(i) for i in range(200)]), AS_OF)
     assert found.count() == 2 + 2 * 200 + 4 * 200
     assert sum(shuffled_rows(found)) < 12 * 200
+    # Partitions whose rows multiply keep their number.
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
